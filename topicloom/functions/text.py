@@ -104,12 +104,16 @@ def ngrams(toks: Column, lo: int = 1, hi: int = 3) -> Column:
             continue
         parts.append(F.when(
             F.size(toks) >= n,
-            F.transform(F.sequence(F.lit(1), F.size(toks) - n + 1),
-                        lambda i, n=n: F.array_join(F.slice(toks, i, n), " "))
+            F.transform(F.sequence(F.lit(1), F.size(toks) - n + 1), _joiner(toks, n))
         ).otherwise(F.array().cast("array<string>")))
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
+def _joiner(toks: Column, n: int):
+    """One-argument lambda for ``transform``: the n tokens starting at i."""
+    return lambda i: F.array_join(F.slice(toks, i, n), " ")
+
+
 def non_ascii_chars(c: Column) -> Column:
     """Distinct characters above U+007F, sorted by code point.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from topicloom.functions import WS_CLASS, clean_text, is_blank, non_ascii_chars, strip_ws
+from topicloom.functions import clean_text, is_blank, non_ascii_chars, strip_ws
 from topicloom.session import bounded_broadcast
 
 
@@ -83,7 +83,7 @@ def text_audit(posts: DataFrame, text_col: str = "text") -> DataFrame:
         F.count("*").alias("rows"),
         F.count_if(is_blank(t)).alias("blank"),
         F.count_if(F.coalesce(t.rlike(r"[^\x{00}-\x{7F}]"), F.lit(False))).alias("non_ascii"),
-        F.count_if(F.coalesce(F.instr(t, "�") > 0, F.lit(False))).alias("replacement"))
+        F.count_if(F.coalesce(F.instr(t, "\ufffd") > 0, F.lit(False))).alias("replacement"))
 
 
 def non_ascii_rows(posts: DataFrame, id_col: str = "post_id",

@@ -25,9 +25,9 @@ VOCAB_BROADCAST_MAX = 2_000_000
 def extract_ngrams(docs: DataFrame, key_cols: list[str], text_col: str = "cleaned_text",
                    ngram_range: tuple[int, int] = (1, 3)) -> DataFrame:
     """``(key..., n_tokens, ngrams)``: the n-grams of each cleaned text."""
-    toks = tokens(F.col(text_col))
-    return docs.select(*key_cols, F.size(toks).cast("int").alias("n_tokens"),
-                       ngrams(toks, *ngram_range).alias("ngrams"))
+    d = docs.select(*key_cols, tokens(F.col(text_col)).alias("_toks"))
+    return d.select(*key_cols, F.size("_toks").cast("int").alias("n_tokens"),
+                    ngrams(F.col("_toks"), *ngram_range).alias("ngrams"))
 
 
 def doc_terms(docs: DataFrame, key_cols: list[str], text_col: str = "cleaned_text",
@@ -39,8 +39,8 @@ def doc_terms(docs: DataFrame, key_cols: list[str], text_col: str = "cleaned_tex
     windows need no further exchange.
     """
     d = docs.select(*key_cols, text_col).repartition(*key_cols)
-    toks = tokens(F.col(text_col))
-    e = d.select(*key_cols, F.explode(ngrams(toks, *ngram_range)).alias("term"))
+    d = d.select(*key_cols, tokens(F.col(text_col)).alias("_toks"))
+    e = d.select(*key_cols, F.explode(ngrams(F.col("_toks"), *ngram_range)).alias("term"))
     return e.groupBy(*key_cols, "term").agg(F.count("*").alias("tf"))
 
 

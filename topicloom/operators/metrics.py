@@ -63,8 +63,10 @@ def classification_report(scored: DataFrame, truth: str = "truth",
         F.struct(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
                  F.col("mr").alias("recall"), F.col("mf").alias("f1"),
                  F.col("n").alias("support")),
-        F.struct(F.lit("weighted avg").alias("label"), _ratio(F.col("wp"), F.col("n")),
-                 _ratio(F.col("wr"), F.col("n")), _ratio(F.col("wf"), F.col("n")),
+        F.struct(F.lit("weighted avg").alias("label"),
+                 _ratio(F.col("wp"), F.col("n")).alias("precision"),
+                 _ratio(F.col("wr"), F.col("n")).alias("recall"),
+                 _ratio(F.col("wf"), F.col("n")).alias("f1"),
                  F.col("n").alias("support")))).alias("r")).select(
         F.col("r.label").alias("label"), F.col("r.precision").alias("precision"),
         F.col("r.recall").alias("recall"), F.col("r.f1").alias("f1"),

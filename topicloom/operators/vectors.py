@@ -104,6 +104,8 @@ def build_blocks(df: DataFrame, kind: str, label_col: str = "y"):
     per-partition state of an iterative optimiser, the one place this package
     leaves the DataFrame API.
     """
+    from topicloom.session import ship_package
+    ship_package(df.sparkSession)
     cols = ["idx", "val", label_col] if kind == "sparse" else ["x", label_col]
 
     def make(pid, rows):
@@ -139,7 +141,9 @@ def linear_scores(df: DataFrame, W: np.ndarray, b: np.ndarray, link: str,
     scored in Arrow batches by a pandas UDF, with no shuffle.
     """
     from topicloom.operators.linear import link_fn
+    from topicloom.session import ship_package
 
+    ship_package(df.sparkSession)
     sc = df.sparkSession.sparkContext
     bc = sc.broadcast((np.asarray(W, dtype=float), np.asarray(b, dtype=float), link,
                        None if platt is None else np.asarray(platt, dtype=float)))

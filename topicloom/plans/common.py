@@ -60,7 +60,10 @@ def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """
     root = base or checkpoint_dir(spark)
     if not root:
-        raise ValueError("no output folder: pass one or set spark.checkpoint.dir")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("no output folder: pass one or set spark.checkpoint.dir")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="topicloom-")
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     if "://" not in path:
         os.makedirs(path, exist_ok=True)

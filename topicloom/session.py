@@ -83,3 +83,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     if columns:
         df = df.select(*columns)
     return df
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Code that runs Python on the executors (pandas UDFs, gradient jobs)
+    calls this first. If the executors can already import the package (it is
+    installed there), nothing is shipped; otherwise a zip of it is added with
+    ``addPyFile``, Spark's standard way to distribute Python modules.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="topicloom-pyfiles-")
+    path = os.path.join(out_dir, "topicloom.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
