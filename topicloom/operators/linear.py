@@ -157,6 +157,9 @@ class Solver:
     loss_epochs: tuple = ()   # epochs after which to record the training loss
 
 
+SMALL_WEIGHTS = 20000
+
+
 class GradientTrainer:
     """Runs a fixed number of full-batch (or per-epoch averaged mini-batch)
     steps of one objective over cached blocks."""
@@ -176,32 +179,41 @@ class GradientTrainer:
     def release(self):
         self.blocks.unpersist()
 
+    def _ship(self, value, size: int):
+        """Small weights travel inside the task closure; large ones as a
+        broadcast variable fetched once per executor."""
+        if size <= SMALL_WEIGHTS:
+            return None, value
+        return self.sc.broadcast(value), None
+
     def _full_gradient(self, W, b, obj: Objective):
-        bc = self.sc.broadcast((W, b))
+        bc, local = self._ship((W, b), W.size)
         o = obj
 
         def grad(it):
-            Wb = bc.value
+            Wb = local if bc is None else bc.value
             for blk in it:
                 yield _block_gradient(blk, Wb[0], Wb[1], o.loss, o.n_out, o.wpos, o.wneg,
                                       o.wclass, o.data_scale)
 
         res = self.blocks.mapPartitions(grad).treeReduce(
             lambda a, c: (a[0] + c[0], a[1] + c[1]))
-        bc.unpersist()
+        if bc is not None:
+            bc.unpersist()
         return res
 
     def loss(self, W, b, obj: Objective) -> float:
-        bc = self.sc.broadcast((W, b))
+        bc, local = self._ship((W, b), W.size)
         o = obj
 
         def part(it):
-            Wb = bc.value
+            Wb = local if bc is None else bc.value
             for blk in it:
                 yield _block_loss(blk, Wb[0], Wb[1], o.loss, o.n_out)
 
         total = self.blocks.mapPartitions(part).sum()
-        bc.unpersist()
+        if bc is not None:
+            bc.unpersist()
         return total / self.n + float((W * W).sum()) * obj.reg / (2 * self.n)
 
     def fit(self, obj: Objective, solver: Solver) -> tuple[np.ndarray, np.ndarray, list]:
