@@ -158,3 +158,106 @@ def correct_examples(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
     w = Window.partitionBy("truth").orderBy("post_id")
     return (s.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= n).select("truth", "rank", "post_id", "text"))
+
+
+# Voting members scored on the requests -------------------------------------
+
+def _request_members(spark, data_dir):
+    cf = corpus_features(spark, data_dir)
+    counts = cf.class_counts()
+    nb = fit_nb(cf)
+    ovr = fit_ovr_logistic(cf.rows, cf.classes, cf.featurizer.size, counts)
+    rows = request_rows(spark, data_dir, cf)
+    scored = score(ovr, score(nb, rows, "p_nb"), "p_lr")
+    return cf, materialize(scored.select("request_id", "p_nb", "p_lr"))
+
+
+def one_vs_rest_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced one-vs-rest logistic models; normalised request scores."""
+    cf = corpus_features(spark, data_dir)
+    ovr = fit_ovr_logistic(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts())
+    s = score(ovr, request_rows(spark, data_dir, cf))
+    return s.select("request_id", class_of(cf.classes, F.col("probability")).alias("prediction"),
+                    "probability")
+
+
+def softmax_corpus(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Multinomial logistic regression by mini-batch Adam; request scores."""
+    cf = corpus_features(spark, data_dir)
+    sm = fit_softmax(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts(), seed=seed)
+    s = score(sm, request_rows(spark, data_dir, cf))
+    return s.select("request_id", class_of(cf.classes, F.col("probability")).alias("prediction"),
+                    "probability")
+
+
+def training_loss_history(spark: SparkSession, data_dir: str, epochs: int = 100,
+                          seed: int = 42) -> DataFrame:
+    """Softmax training loss after epoch 1, every tenth epoch and the last."""
+    cf = corpus_features(spark, data_dir)
+    marks = tuple(sorted({1, epochs} | set(range(10, epochs + 1, 10))))
+    sm = fit_softmax(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts(),
+                     epochs=epochs, seed=seed, loss_epochs=marks)
+    return spark.createDataFrame([(int(e), float(v)) for e, v in sm.history],
+                                 "epoch int, loss double")
+
+
+def weighted_vote(members: list, weights: list[float]):
+    """Weighted mean of probability-array columns; weights scaled to sum 1."""
+    total = float(sum(weights))
+    if total == 0:
+        raise ValueError("vote weights sum to zero")
+    w = [x / total for x in weights]
+    out = F.transform(members[0], lambda x: x * F.lit(w[0]))
+    for m, wi in zip(members[1:], w[1:]):
+        out = F.zip_with(out, m, _adder(wi))
+    return out
+
+
+def _adder(wi: float):
+    return lambda a, x: a + x * F.lit(wi)
+
+
+def soft_vote(spark: SparkSession, data_dir: str, weights: list[float] = (1.0, 1.0)
+              ) -> DataFrame:
+    """Weighted mean of NB and one-vs-rest logistic probabilities."""
+    cf, s = _request_members(spark, data_dir)
+    p = weighted_vote([F.col("p_nb"), F.col("p_lr")], list(weights))
+    return s.select("request_id", class_of(cf.classes, p).alias("prediction"),
+                    p.alias("probability"))
+
+
+def check_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Width and row-sum checks of NB, one-vs-rest and their vote."""
+    cf, s = _request_members(spark, data_dir)
+    vote = weighted_vote([F.col("p_nb"), F.col("p_lr")], [1.0, 1.0])
+    return metrics.check_probabilities({
+        "naive_bayes": s.select(F.col("p_nb").alias("probability")),
+        "one_vs_rest_logistic": s.select(F.col("p_lr").alias("probability")),
+        "soft_vote": s.select(vote.alias("probability"))}, len(cf.classes))
+
+
+def search_vote_weights(spark: SparkSession, data_dir: str,
+                        candidates: list = ((1, 0), (0, 1), (1, 1), (1, 2), (2, 1), (1, 3),
+                                            (3, 1))) -> DataFrame:
+    """Accuracy and macro F1 of each NB/logistic weighting on the noisy feed,
+    scoring every candidate from the same probability rows."""
+    for a, b in candidates:
+        if a + b == 0:
+            raise ValueError("vote weights sum to zero")
+    cf = corpus_features(spark, data_dir)
+    nb = fit_nb(cf)
+    ovr = fit_ovr_logistic(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts())
+    rows = noisy_rows(spark, data_dir, cf)
+    s = materialize(score(ovr, score(nb, rows, "p_nb"), "p_lr").select("post_id", "truth",
+                                                                       "p_nb", "p_lr"))
+    cand = spark.createDataFrame(
+        [(i, float(a), float(b)) for i, (a, b) in enumerate(candidates)],
+        "position int, w_nb double, w_lr double")
+    j = s.crossJoin(F.broadcast(cand))
+    tot = F.col("w_nb") + F.col("w_lr")
+    p = F.zip_with("p_nb", "p_lr", lambda x, y: (x * F.col("w_nb") + y * F.col("w_lr")) / tot)
+    j = j.withColumn("prediction", class_of(cf.classes, p))
+    g = metrics.grouped_scores(j, ["position"])
+    out = cand.join(g, "position", "left")
+    best = Window.orderBy(F.desc("macro_f1"), F.col("position"))
+    return out.withColumn("best", F.row_number().over(best) == 1).orderBy("position")
