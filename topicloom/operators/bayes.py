@@ -27,10 +27,25 @@ def fit_multinomial_nb(rows: DataFrame, n_classes: int, n_features: int,
     Prior ``ln(n_c / n)`` (unsmoothed); likelihood
     ``ln((S_cj + alpha) / sum_j (S_cj + alpha))`` with ``S`` the summed values.
     """
-    e = rows.select(F.col(label_col).alias("c"),
-                    F.explode(F.arrays_zip("idx", "val")).alias("e"))
-    sums = (e.groupBy("c", F.col("e.idx").alias("j"))
-            .agg(F.sum("e.val").alias("s")))
+    S, nc = nb_statistics(rows, n_classes, n_features, label_col)
+    return nb_from_statistics(S, nc, alpha, classes)
+
+
+def nb_statistics(rows: DataFrame, n_classes: int, n_features: int, label_col: str = "y",
+                  kind: str = "sparse", col: str = "x") -> tuple[np.ndarray, np.ndarray]:
+    """Summed feature values per (class, feature) and rows per class.
+
+    One partial-plus-final aggregate; the result (classes x features) is the
+    model's size, not the data's.
+    """
+    if kind == "sparse":
+        e = rows.select(F.col(label_col).alias("c"),
+                        F.explode(F.arrays_zip("idx", "val")).alias("e"))
+        sums = (e.groupBy("c", F.col("e.idx").alias("j"))
+                .agg(F.sum("e.val").alias("s")))
+    else:
+        e = rows.select(F.col(label_col).alias("c"), F.posexplode(col).alias("j", "v"))
+        sums = e.groupBy("c", "j").agg(F.sum("v").alias("s"))
     counts = rows.groupBy(F.col(label_col).alias("c")).agg(F.count("*").alias("n"))
     S = np.zeros((n_classes, n_features))
     for r in sums.collect():
@@ -38,7 +53,24 @@ def fit_multinomial_nb(rows: DataFrame, n_classes: int, n_features: int,
     nc = np.zeros(n_classes)
     for r in counts.collect():
         nc[r["c"]] = r["n"]
-    return nb_from_statistics(S, nc, alpha, classes)
+    return S, nc
+
+
+def binary_nb_stages(S: np.ndarray, nc: np.ndarray, order: list[int], alpha: float
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """Cascade stages as binary NB: stage i separates class ``order[i]`` from
+    the classes after it. Returns (W, b) with the positive-class log-odds
+    ``W x + b`` per stage, derived from the class statistics alone."""
+    W, b = [], []
+    for i in range(len(order) - 1):
+        pos, rest = order[i], order[i + 1:]
+        s_pos, s_neg = S[pos], S[rest].sum(axis=0)
+        n_pos, n_neg = nc[pos], nc[rest].sum()
+        ll_pos = np.log((s_pos + alpha) / (s_pos + alpha).sum())
+        ll_neg = np.log((s_neg + alpha) / (s_neg + alpha).sum())
+        W.append(ll_pos - ll_neg)
+        b.append(np.log(n_pos) - np.log(n_neg))
+    return np.array(W), np.array(b)
 
 
 def nb_from_statistics(S: np.ndarray, nc: np.ndarray, alpha: float,

@@ -78,10 +78,15 @@ def link_fn(link: str, Z: np.ndarray, platt=None) -> np.ndarray:
     raise ValueError(f"unknown link {link}")
 
 
-def _targets(blk: Block, loss: str, n_out: int) -> np.ndarray:
-    """Y matrix for the block: 0/1 (logistic, softmax) or -1/+1 (hinge)."""
+def _targets(blk: Block, loss: str, n_out: int, pos_class=None) -> np.ndarray:
+    """Y matrix for the block: 0/1 (logistic, softmax) or -1/+1 (hinge).
+
+    Output k is positive for class ``pos_class[k]`` when given, else for
+    class k (or class 1 with a single output)."""
     y = blk.y
-    if n_out == 1 and loss != "softmax":
+    if pos_class is not None:
+        Y = (y[:, None] == np.asarray(pos_class)[None, :]).astype(float)
+    elif n_out == 1 and loss != "softmax":
         Y = (y == 1).astype(float)[:, None]
     else:
         Y = (y[:, None] == np.arange(n_out)[None, :]).astype(float)
@@ -90,22 +95,27 @@ def _targets(blk: Block, loss: str, n_out: int) -> np.ndarray:
     return Y
 
 
-def _sample_weights(blk: Block, loss: str, n_out: int, wpos, wneg, wclass):
+def _sample_weights(blk: Block, loss: str, n_out: int, wpos, wneg, wclass, pos_class=None):
     y = blk.y
     if loss == "softmax":
         if wclass is None:
-            return np.ones((len(y), 1))
-        return np.asarray(wclass)[y][:, None]
-    if wpos is None:
-        return np.ones((len(y), n_out))
-    Y01 = (y == 1)[:, None] if n_out == 1 else (y[:, None] == np.arange(n_out)[None, :])
-    return np.where(Y01, np.asarray(wpos)[None, :], np.asarray(wneg)[None, :])
+            S = np.ones((len(y), 1))
+        else:
+            S = np.asarray(wclass)[y][:, None]
+    elif wpos is None:
+        S = np.ones((len(y), n_out))
+    else:
+        Y01 = _targets(blk, "logistic", n_out, pos_class) > 0
+        S = np.where(Y01, np.asarray(wpos)[None, :], np.asarray(wneg)[None, :])
+    if blk.M is not None:
+        S = S * blk.M
+    return S
 
 
-def _residual(blk, W, b, loss, n_out, wpos, wneg, wclass, data_scale):
+def _residual(blk, W, b, loss, n_out, wpos, wneg, wclass, data_scale, pos_class=None):
     Z = margins(blk, W, b)
-    Y = _targets(blk, loss, n_out)
-    S = _sample_weights(blk, loss, n_out, wpos, wneg, wclass)
+    Y = _targets(blk, loss, n_out, pos_class)
+    S = _sample_weights(blk, loss, n_out, wpos, wneg, wclass, pos_class)
     if loss == "logistic":
         R = S * (_sigmoid(Z) - Y)
     elif loss == "softmax":
@@ -115,8 +125,9 @@ def _residual(blk, W, b, loss, n_out, wpos, wneg, wclass, data_scale):
     return data_scale * R, Z, Y
 
 
-def _block_gradient(blk: Block, W, b, loss, n_out, wpos, wneg, wclass, data_scale):
-    R, Z, Y = _residual(blk, W, b, loss, n_out, wpos, wneg, wclass, data_scale)
+def _block_gradient(blk: Block, W, b, loss, n_out, wpos, wneg, wclass, data_scale,
+                    pos_class=None):
+    R, Z, Y = _residual(blk, W, b, loss, n_out, wpos, wneg, wclass, data_scale, pos_class)
     gW = blk.transpose_times(R, W.shape[1])
     return gW, R.sum(axis=0)
 
@@ -142,6 +153,7 @@ class Objective:
     wpos: list | None = None  # per-output weights of positives (logistic/hinge)
     wneg: list | None = None
     wclass: list | None = None  # per-class weights (softmax)
+    pos_class: list | None = None  # positive class of each output (cascade stages)
 
 
 @dataclass
@@ -164,21 +176,61 @@ class GradientTrainer:
     """Runs a fixed number of full-batch (or per-epoch averaged mini-batch)
     steps of one objective over cached blocks."""
 
-    def __init__(self, blocks, n_rows: int, n_features: int):
+    def __init__(self, blocks, n_rows, n_features: int):
         self.blocks = blocks
-        self.n = n_rows
+        self.n = n_rows  # a number, or one row count per output when masked
         self.d = n_features
         self.sc = blocks.context
 
     @classmethod
     def from_frame(cls, df: DataFrame, kind: str, n_features: int,
-                   label_col: str = "y") -> "GradientTrainer":
-        blocks, n = build_blocks(df, kind, label_col)
+                   label_col: str = "y", mask_col: str | None = None) -> "GradientTrainer":
+        """Cache ``df`` as blocks. With ``mask_col`` (an array of 0/1 per
+        output), each output trains on its own rows and is normalised by its
+        own row count."""
+        blocks, n = build_blocks(df, kind, label_col, mask_col)
+        if mask_col:
+            n = blocks.map(lambda b: b.M.sum(axis=0)).reduce(lambda a, c: a + c)
+            n = np.maximum(np.asarray(n, dtype=float), 1.0)[:, None]
         return cls(blocks, n, n_features)
 
     def release(self):
         self.blocks.unpersist()
 
+    def masked_sums(self, pos_class: list) -> tuple[np.ndarray, ...]:
+        """Per output: summed features and row counts of its positive and
+        negative rows (within the mask) - binary naive Bayes statistics."""
+        d = self.d
+
+        def part(it):
+            for blk in it:
+                Y = _targets(blk, "logistic", len(pos_class), pos_class)
+                M = blk.M if blk.M is not None else np.ones_like(Y)
+                yield (blk.transpose_times(M * Y, d), blk.transpose_times(M * (1 - Y), d),
+                       (M * Y).sum(axis=0), (M * (1 - Y)).sum(axis=0))
+
+        return self.blocks.mapPartitions(part).treeReduce(
+            lambda a, c: tuple(x + y for x, y in zip(a, c)))
+
+    def stage_counts(self, models: list, pos_class: list) -> list:
+        """Per model (W, b, threshold-on-margin), per output: tp, fp, fn over
+        the masked rows. A row is positive when its margin is >= the model's
+        threshold."""
+        ms = models
+
+        def part(it):
+            for blk in it:
+                Y = _targets(blk, "logistic", len(pos_class), pos_class) > 0
+                M = (blk.M if blk.M is not None else np.ones(Y.shape)) > 0
+                out = []
+                for W, b, thr in ms:
+                    P = margins(blk, W, b) >= thr
+                    out.append(np.stack([(P & Y & M).sum(0), (P & ~Y & M).sum(0),
+                                         (~P & Y & M).sum(0)]))
+                yield np.stack(out)
+
+        return self.blocks.mapPartitions(part).treeReduce(lambda a, c: a + c)
+
     def _ship(self, value, size: int):
         """Small weights travel inside the task closure; large ones as a
         broadcast variable fetched once per executor."""
@@ -194,7 +246,7 @@ class GradientTrainer:
             Wb = local if bc is None else bc.value
             for blk in it:
                 yield _block_gradient(blk, Wb[0], Wb[1], o.loss, o.n_out, o.wpos, o.wneg,
-                                      o.wclass, o.data_scale)
+                                      o.wclass, o.data_scale, o.pos_class)
 
         res = self.blocks.mapPartitions(grad).treeReduce(
             lambda a, c: (a[0] + c[0], a[1] + c[1]))
@@ -227,8 +279,9 @@ class GradientTrainer:
             return self._fit_minibatch(obj, s)
         for t in range(1, s.epochs + 1):
             gW, gb = self._full_gradient(W, b, obj)
-            gW = gW / self.n + obj.reg * W / self.n
-            gb = gb / self.n
+            nn = self.n
+            gW = gW / nn + obj.reg * W / nn
+            gb = gb / (nn[:, 0] if isinstance(nn, np.ndarray) else nn)
             if s.kind == "gd":
                 W -= s.lr * gW
                 b -= s.lr * gb

@@ -18,10 +18,11 @@ NNZ_CHUNK = 400_000
 
 
 class Block:
-    def __init__(self, y, indptr=None, indices=None, data=None, X=None, tag=0):
+    def __init__(self, y, indptr=None, indices=None, data=None, X=None, tag=0, M=None):
         self.y = np.asarray(y, dtype=np.int64) if y is not None else None
         self.indptr, self.indices, self.data, self.X = indptr, indices, data, X
         self.tag = tag
+        self.M = M  # optional (rows x outputs) 0/1 mask of the rows each output uses
 
     @property
     def sparse(self) -> bool:
@@ -49,8 +50,9 @@ class Block:
 
     def take(self, sel: np.ndarray) -> "Block":
         y = self.y[sel] if self.y is not None else None
+        M = self.M[sel] if self.M is not None else None
         if not self.sparse:
-            return Block(y, X=self.X[sel], tag=self.tag)
+            return Block(y, X=self.X[sel], tag=self.tag, M=M)
         starts, ends = self.indptr[sel], self.indptr[sel + 1]
         lens = ends - starts
         indptr = np.zeros(len(sel) + 1, dtype=np.int64)
@@ -59,7 +61,7 @@ class Block:
             pos = np.concatenate([np.arange(s, e) for s, e in zip(starts, ends)])
         else:
             pos = np.zeros(0, dtype=np.int64)
-        return Block(y, indptr, self.indices[pos], self.data[pos], tag=self.tag)
+        return Block(y, indptr, self.indices[pos], self.data[pos], tag=self.tag, M=M)
 
     def row_ids(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff(self.indptr))
@@ -96,7 +98,7 @@ def margins(blk: Block, W: np.ndarray, b: np.ndarray) -> np.ndarray:
     return Z
 
 
-def build_blocks(df: DataFrame, kind: str, label_col: str = "y"):
+def build_blocks(df: DataFrame, kind: str, label_col: str = "y", mask_col: str | None = None):
     """Cache the rows of ``df`` as NumPy blocks per partition.
 
     ``kind`` is 'sparse' (columns ``idx``, ``val``) or 'dense' (column ``x``).
@@ -107,6 +109,9 @@ def build_blocks(df: DataFrame, kind: str, label_col: str = "y"):
     from topicloom.session import ship_package
     ship_package(df.sparkSession)
     cols = ["idx", "val", label_col] if kind == "sparse" else ["x", label_col]
+    if mask_col:
+        cols.append(mask_col)
+    has_mask = bool(mask_col)
 
     def make(pid, rows):
         buf = []
@@ -114,22 +119,27 @@ def build_blocks(df: DataFrame, kind: str, label_col: str = "y"):
         for r in rows:
             buf.append(r)
             if len(buf) >= BLOCK_ROWS:
-                yield _to_block(buf, kind, pid * 1000 + part)
+                yield _to_block(buf, kind, pid * 1000 + part, has_mask)
                 part += 1
                 buf = []
         if buf:
-            yield _to_block(buf, kind, pid * 1000 + part)
+            yield _to_block(buf, kind, pid * 1000 + part, has_mask)
 
     blocks = df.select(*cols).rdd.mapPartitionsWithIndex(make).cache()
     n = blocks.map(len).sum()
     return blocks, int(n)
 
 
-def _to_block(rows, kind, tag):
-    y = [r[-1] for r in rows]
+def _to_block(rows, kind, tag, has_mask=False):
+    yi = -2 if has_mask else -1
+    y = [r[yi] for r in rows]
     if kind == "sparse":
-        return Block.from_sparse([r[0] for r in rows], [r[1] for r in rows], y, tag)
-    return Block.from_dense([r[0] for r in rows], y, tag)
+        blk = Block.from_sparse([r[0] for r in rows], [r[1] for r in rows], y, tag)
+    else:
+        blk = Block.from_dense([r[0] for r in rows], y, tag)
+    if has_mask:
+        blk.M = np.asarray([np.asarray(r[-1], dtype=float) for r in rows])
+    return blk
 
 
 def linear_scores(df: DataFrame, W: np.ndarray, b: np.ndarray, link: str,
