@@ -19,6 +19,7 @@ def write_corpus_csv(df: DataFrame, path: str, columns: list[str],
     newlines intact; white space is written as is."""
     (df.select(*columns).write.mode("overwrite")
      .option("header", True).option("quoteAll", False).option("escape", '"')
+     .option("emptyValue", '""').option("nullValue", "")
      .option("encoding", encoding)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -27,8 +28,13 @@ def write_corpus_csv(df: DataFrame, path: str, columns: list[str],
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,
              encoding: str = "UTF-8") -> DataFrame:
-    """Headered, quoted, multi-line CSV with a declared schema."""
+    """Headered, quoted, multi-line CSV with a declared schema.
+
+    An unquoted empty field reads as null and a quoted empty field as '',
+    the inverse of ``write_corpus_csv``.
+    """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("nullValue", "\u0000")
             .option("escape", '"').option("encoding", encoding).option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
@@ -56,3 +62,87 @@ def list_files(path: str, suffix: str) -> list[str]:
 
 def count_lines(spark: SparkSession, path: str) -> int:
     return spark.read.text(path).filter(F.length("value") > 0).count()
+
+
+def write_json_arrays(df: DataFrame, path: str) -> str:
+    """Write each partition as one file holding a single JSON array.
+
+    Rows are rendered with ``to_json`` in the JVM; a per-partition map only
+    adds the brackets and commas, so every file is one JSON value and no
+    partition waits for another.
+    """
+    import pandas as pd
+
+    from topicloom.session import ship_package
+    ship_package(df.sparkSession)
+    lines = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+                      .alias("value"))
+
+    def wrap(batches):
+        first = True
+        yield pd.DataFrame({"value": ["["]})
+        for b in batches:
+            vals = b["value"].tolist()
+            out = []
+            for v in vals:
+                out.append(v if first else "," + v)
+                first = False
+            if out:
+                yield pd.DataFrame({"value": out})
+        yield pd.DataFrame({"value": ["]"]})
+
+    lines.mapInPandas(wrap, "value string").write.mode("overwrite").text(path)
+    return path
+
+
+def read_articles(spark: SparkSession, path: str, schema: StructType,
+                  required: list[str]) -> DataFrame:
+    """Read article files by extension: .jsonl, .json or .csv.
+
+    For .json, JSON lines are tried first, then each file as one JSON value
+    (an array of records). Other extensions, and files lacking a required
+    column, are rejected with a ValueError naming the problem.
+    """
+    p = path.rstrip("/")
+    ext = os.path.splitext(p)[1].lower()
+    if ext not in (".jsonl", ".json", ".csv"):
+        raise ValueError(f"unsupported file extension {ext or '(none)'!r} for {path}")
+    if ext == ".csv":
+        found = spark.read.option("header", True).csv(p).columns
+        df = read_csv(spark, p, schema)
+    else:
+        lines = spark.read.option("mode", "PERMISSIVE").json(p)
+        multi = ext == ".json" and "_corrupt_record" in lines.columns
+        raw = spark.read.option("multiLine", True).json(p) if multi else lines
+        found = [c for c in raw.columns if c != "_corrupt_record"]
+        df = (spark.read.schema(schema).option("multiLine", multi)
+              .option("mode", "FAILFAST").json(p))
+    missing = [c for c in required if c not in found]
+    if missing:
+        raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
+    return df
+
+
+def write_word_vectors(df: DataFrame, path: str) -> str:
+    """One line per word: the word, then its values, single-space separated.
+
+    Floats are written with Java's shortest round-trip representation, so
+    reading the text back gives the same float values.
+    """
+    line = F.concat_ws(" ", F.col("word"),
+                       F.array_join(F.transform("vector", lambda x: x.cast("string")), " "))
+    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    return path
+
+
+def read_word_vectors(spark: SparkSession, path: str, dim: int) -> DataFrame:
+    """Parse word-vector text; a line without exactly ``dim`` values fails."""
+    parts = F.split(F.col("value"), " ")
+    t = spark.read.text(path).filter(F.length("value") > 0).withColumn("_p", parts)
+    checked = t.withColumn("_ok", F.when(
+        F.size("_p") == dim + 1, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(f"word-vector line without {dim} values: "),
+                               F.substring("value", 1, 80)))))
+    return checked.select(F.element_at("_p", 1).alias("word"),
+                          F.slice("_p", 2, dim).cast("array<float>").alias("vector"),
+                          "_ok").drop("_ok")
