@@ -53,8 +53,10 @@ def dense_index(df: DataFrame, order_col: str, out_col: str = "idx") -> DataFram
     """
     s = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
     s = s.withColumn("_mid", F.monotonically_increasing_id())
-    s = s.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    # the id depends on the physical partitioning: fix it once, then count and
+    # join against the same materialised rows
+    s = materialize(s.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = s.groupBy("_pid").agg(F.count("*").alias("_n"))
     cw = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offs = counts.select("_pid", F.coalesce(F.sum("_n").over(cw), F.lit(0)).alias("_off"))

@@ -154,6 +154,7 @@ class Objective:
     wneg: list | None = None
     wclass: list | None = None  # per-class weights (softmax)
     pos_class: list | None = None  # positive class of each output (cascade stages)
+    diagonal: bool = False    # output k sees only feature k (per-class Platt fits)
 
 
 @dataclass
@@ -281,6 +282,8 @@ class GradientTrainer:
             gW, gb = self._full_gradient(W, b, obj)
             nn = self.n
             gW = gW / nn + obj.reg * W / nn
+            if obj.diagonal:
+                gW = gW * np.eye(W.shape[0], W.shape[1])
             gb = gb / (nn[:, 0] if isinstance(nn, np.ndarray) else nn)
             if s.kind == "gd":
                 W -= s.lr * gW

@@ -35,7 +35,8 @@ def _n_blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
-def _sparse_block_topk(q: pd.DataFrame, b: pd.DataFrame, k: int) -> pd.DataFrame:
+def _sparse_block_topk(q: pd.DataFrame, b: pd.DataFrame, k: int,
+                       exclude_self: bool = False) -> pd.DataFrame:
     """Top-k cosine neighbours of each query row among the base rows."""
     cols = ["qid", "source", "record_id", "label", "sim"]
     if q.empty or b.empty:
@@ -77,16 +78,58 @@ def _sparse_block_topk(q: pd.DataFrame, b: pd.DataFrame, k: int) -> pd.DataFrame
                                 minlength=m * nb).reshape(m, nb)
             else:
                 S = np.zeros((m, nb))
+        if exclude_self:
+            S[qids[s:s + m, None] == b["record_id"].to_numpy()[None, :]] = -np.inf
         top = np.argsort(-S, axis=1, kind="stable")[:, :kk]
-        out_q.append(np.repeat(qids[s:s + m], kk))
-        out_b.append(top.reshape(-1))
-        out_s.append(np.take_along_axis(S, top, axis=1).reshape(-1))
+        sims = np.take_along_axis(S, top, axis=1)
+        keep = np.isfinite(sims).reshape(-1)
+        out_q.append(np.repeat(qids[s:s + m], kk)[keep])
+        out_b.append(top.reshape(-1)[keep])
+        out_s.append(sims.reshape(-1)[keep])
     bi = np.concatenate(out_b)
     return pd.DataFrame({"qid": np.concatenate(out_q), "source": b["source"].to_numpy()[bi],
                          "record_id": b["record_id"].to_numpy()[bi],
                          "label": b["label"].to_numpy()[bi], "sim": np.concatenate(out_s)})
 
 
+def sparse_knn_within_class(rows: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS
+                            ) -> DataFrame:
+    """Top-k cosine neighbours of each row among the other rows of its class.
+
+    ``rows``: (rid long, label, idx, val), L2-normalised. For unit vectors the
+    cosine order is the Euclidean order. Returns (rid, rank, neighbor_id, sim).
+    Blocks are cut per class, so a large class spreads over many tasks.
+    """
+    ship_package(rows.sparkSession)
+    counts = rows.groupBy("label").agg(F.count("*").alias("_n"))
+    nbk = counts.select("label", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows))
+                        .cast("int").alias("_nb"))
+    r = rows.join(bounded_broadcast(nbk, 100_000, "class blocks"), "label")
+    blk = F.pmod(F.xxhash64("rid"), F.col("_nb")).cast("int")
+    q = (r.withColumn("qb", blk)
+         .withColumn("bb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
+         .select("label", "qb", "bb", F.col("rid").alias("qid"), "idx", "val"))
+    b = (r.select(*[F.col(c).alias(c) for c in r.columns])
+         .withColumn("bb", F.pmod(F.xxhash64("rid"), F.col("_nb")).cast("int"))
+         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
+         .select("label", "qb", "bb", F.lit("").alias("source"),
+                 F.col("rid").alias("record_id"), F.col("label").cast("string").alias("lbl"),
+                 "idx", "val"))
+    schema = "qid long, source string, record_id long, label string, sim double"
+
+    def fn(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
+        bdf = bdf.drop(columns=["label"]).rename(columns={"lbl": "label"})
+        return _sparse_block_topk(qdf, bdf, k, exclude_self=True)
+
+    cand = (q.groupBy("label", "qb", "bb").cogroup(b.groupBy("label", "qb", "bb"))
+            .applyInPandas(fn, schema))
+    w = Window.partitionBy("qid").orderBy(F.desc("sim"), "record_id")
+    return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= k)
+            .select(F.col("qid").alias("rid"), "rank", F.col("record_id").alias("neighbor_id"),
+                    "sim"))
+
+
 def sparse_knn(queries: DataFrame, base: DataFrame, k: int = 5,
                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Top-k cosine neighbours of every query among the base documents.
