@@ -107,6 +107,8 @@ def _sample_weights(blk: Block, loss: str, n_out: int, wpos, wneg, wclass, pos_c
     else:
         Y01 = _targets(blk, "logistic", n_out, pos_class) > 0
         S = np.where(Y01, np.asarray(wpos)[None, :], np.asarray(wneg)[None, :])
+    if loss != "softmax" and wclass is not None:
+        S = S * np.asarray(wclass)[y][:, None]
     if blk.M is not None:
         S = S * blk.M
     return S
@@ -148,7 +150,7 @@ def _block_loss(blk: Block, W, b, loss, n_out):
 class Objective:
     loss: str                 # logistic | softmax | hinge
     n_out: int
-    reg: float = 0.0          # gradient penalty: reg * W / n
+    reg: float = 0.0          # gradient penalty: reg * W / n (or one value per output)
     data_scale: float = 1.0   # multiplies the data term (C for the GD SVM)
     wpos: list | None = None  # per-output weights of positives (logistic/hinge)
     wneg: list | None = None
@@ -168,6 +170,7 @@ class Solver:
     batch_size: int | None = None
     seed: int = 42
     loss_epochs: tuple = ()   # epochs after which to record the training loss
+    snapshots: tuple = ()     # epochs after which to keep a copy of the weights
 
 
 SMALL_WEIGHTS = 20000
@@ -182,6 +185,7 @@ class GradientTrainer:
         self.n = n_rows  # a number, or one row count per output when masked
         self.d = n_features
         self.sc = blocks.context
+        self.snapshots: dict = {}
 
     @classmethod
     def from_frame(cls, df: DataFrame, kind: str, n_features: int,
@@ -213,6 +217,24 @@ class GradientTrainer:
         return self.blocks.mapPartitions(part).treeReduce(
             lambda a, c: tuple(x + y for x, y in zip(a, c)))
 
+    def confusions(self, models: list, n_classes: int) -> np.ndarray:
+        """Confusion matrices (models x truth x prediction) of multiclass
+        linear models ``(W, b)`` over the cached rows, in one pass; the
+        prediction is the first largest margin (the argmax of softmax or of
+        normalised one-vs-rest sigmoids alike)."""
+        ms = models
+
+        def part(it):
+            for blk in it:
+                out = np.zeros((len(ms), n_classes, n_classes))
+                for i, m in enumerate(ms):
+                    Z = m(blk) if callable(m) else margins(blk, m[0], m[1])
+                    pred = np.argmax(Z, axis=1)
+                    np.add.at(out[i], (blk.y, pred), 1)
+                yield out
+
+        return self.blocks.mapPartitions(part).treeReduce(lambda a, c: a + c)
+
     def stage_counts(self, models: list, pos_class: list) -> list:
         """Per model (W, b, threshold-on-margin), per output: tp, fp, fn over
         the masked rows. A row is positive when its margin is >= the model's
@@ -281,7 +303,8 @@ class GradientTrainer:
         for t in range(1, s.epochs + 1):
             gW, gb = self._full_gradient(W, b, obj)
             nn = self.n
-            gW = gW / nn + obj.reg * W / nn
+            reg = np.asarray(obj.reg)[:, None] if np.ndim(obj.reg) else obj.reg
+            gW = gW / nn + reg * W / nn
             if obj.diagonal:
                 gW = gW * np.eye(W.shape[0], W.shape[1])
             gb = gb / (nn[:, 0] if isinstance(nn, np.ndarray) else nn)
@@ -298,6 +321,8 @@ class GradientTrainer:
                 b -= s.lr * (mb / c1) / (np.sqrt(vb / c2) + s.eps)
             if t in s.loss_epochs:
                 history.append((t, self.loss(W, b, obj)))
+            if t in s.snapshots:
+                self.snapshots[t] = (W.copy(), b.copy())
         return W, b, history
 
     def _fit_minibatch(self, obj: Objective, s: Solver):
@@ -347,6 +372,8 @@ class GradientTrainer:
                      tot[5] / r, state[6] + int(round(tot[7] / r)))
             if epoch in s.loss_epochs:
                 history.append((epoch, self.loss(state[0], state[1], obj)))
+            if epoch in s.snapshots:
+                self.snapshots[epoch] = (state[0].copy(), state[1].copy())
         return state[0], state[1], history
 
 

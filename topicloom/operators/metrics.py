@@ -179,3 +179,19 @@ def check_probabilities(members: dict[str, DataFrame], k: int,
                    F.count_if(F.exists(p, lambda x: x < 0)).alias("negative"))
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def macro_f1_from_confusion(cm) -> tuple[float, float]:
+    """(accuracy, macro F1) of a truth x prediction count matrix, over the
+    labels seen in truth or prediction."""
+    import numpy as np
+    cm = np.asarray(cm, dtype=float)
+    tp = np.diag(cm)
+    fp = cm.sum(axis=0) - tp
+    fn = cm.sum(axis=1) - tp
+    seen = (cm.sum(axis=0) + cm.sum(axis=1)) > 0
+    den = 2 * tp + fp + fn
+    f1 = np.where(den > 0, 2 * tp / np.where(den > 0, den, 1), 0.0)
+    n = cm.sum()
+    acc = float(tp.sum() / n) if n else 0.0
+    return acc, float(f1[seen].mean()) if seen.any() else 0.0
