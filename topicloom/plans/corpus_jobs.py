@@ -171,3 +171,132 @@ def compare_distributions(spark: SparkSession, data_dir: str, cap: int | None =
     """Class counts before and after the per-class cap."""
     full = corpus(spark, data_dir)
     return audit.compare_distributions(full, sampling.cap_per_class(full, cap, seed))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+from topicloom.plans.reference_sql import (
+    CORPUS_CTE, clean_sql, hash52_sql, quota_cte)
+
+UNION_SOURCES_SQL = f"WITH {CORPUS_CTE} SELECT source, record_id, text_raw, category FROM corpus"
+
+LABEL_DISTRIBUTION_SQL = f"""WITH {CORPUS_CTE}
+SELECT category, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share,
+       CAST(count(*) OVER () AS INTEGER) AS classes
+FROM corpus GROUP BY category"""
+
+TOP_LABELS_SQL = f"""WITH {CORPUS_CTE},
+d AS (SELECT category, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+      FROM corpus GROUP BY category),
+r AS (SELECT CAST(row_number() OVER (ORDER BY rows DESC, category) AS INTEGER) AS rank, *
+      FROM d)
+SELECT rank, category, rows, share,
+       sum(share) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS cumulative_share
+FROM r WHERE rank <= 2"""
+
+INDEX_LABELS_SQL = f"""WITH {CORPUS_CTE}
+SELECT category AS label, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS label_index,
+       count(*) AS rows
+FROM corpus GROUP BY category"""
+
+ENCODE_TARGETS_SQL = f"""WITH {CORPUS_CTE},
+idx AS (SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS i,
+               count(*) OVER () AS k FROM (SELECT DISTINCT category FROM corpus))
+SELECT c.source, c.record_id, idx.i AS label_index,
+       list_transform(range(idx.k), lambda j: CAST(CASE WHEN j = idx.i THEN 1 ELSE 0 END AS INTEGER))
+         AS onehot,
+       list_transform(range(idx.k), lambda j: CAST(CASE WHEN j = idx.i THEN 1 ELSE -1 END AS INTEGER))
+         AS signed
+FROM corpus c JOIN idx USING (category)"""
+
+FILTER_LABELS_SQL = f"""WITH {CORPUS_CTE}
+SELECT source, record_id, category FROM corpus
+WHERE category NOT IN ('Politics', 'Science & Tech')"""
+
+MAP_LABELS_SQL = """
+SELECT n.article_id, n.category, m.label
+FROM news_articles n JOIN label_map m ON m.source = 'news_feed' AND m.raw_label = n.category"""
+
+UNMAPPED_LABELS_SQL = """
+WITH raw AS (
+  SELECT 'news_feed' AS source, category AS raw_label FROM news_articles
+  UNION ALL SELECT 'full_articles', type FROM full_articles
+  UNION ALL SELECT 'topic_feed', feed FROM topic_articles
+  UNION ALL SELECT 'noisy_feed', label FROM noisy_posts)
+SELECT r.source, r.raw_label, count(*) AS rows FROM raw r
+WHERE NOT EXISTS (SELECT 1 FROM label_map m
+                  WHERE m.source = r.source AND m.raw_label = r.raw_label)
+GROUP BY r.source, r.raw_label"""
+
+CLEAN_TEXT_SQL = f"""WITH {CORPUS_CTE}
+SELECT source, record_id, {clean_sql('text_raw')} AS cleaned_text FROM corpus"""
+
+_WORDS = f"""words AS (
+  SELECT category, CAST(CASE WHEN c = '' THEN 0 ELSE len(string_split(c, ' ')) END AS BIGINT)
+           AS words
+  FROM (SELECT category, {clean_sql('text_raw')} AS c FROM corpus))"""
+
+LENGTH_STATS_SQL = f"""WITH {CORPUS_CTE}, {_WORDS}
+SELECT category, count(*) AS rows, avg(words) AS mean_words, max(words) AS max_words
+FROM words GROUP BY ROLLUP (category)"""
+
+LENGTH_HISTOGRAM_SQL = f"""WITH {CORPUS_CTE}, {_WORDS},
+rng AS (SELECT min(words) AS lo, max(words) AS hi FROM words),
+b AS (SELECT CAST(CASE WHEN hi = lo THEN 0 ELSE least(((words - lo) * 50) // (hi - lo), 49) END
+                  AS INTEGER) AS bin FROM words, rng),
+c AS (SELECT bin, count(*) AS rows FROM b GROUP BY bin)
+SELECT CAST(g.range AS INTEGER) AS bin, lo + g.range * ((hi - lo) / 50.0) AS lower,
+       lo + (g.range + 1) * ((hi - lo) / 50.0) AS upper, coalesce(c.rows, 0) AS rows
+FROM range(50) g CROSS JOIN rng LEFT JOIN c ON c.bin = g.range"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {CORPUS_CTE},
+c AS (SELECT category, count(*) AS rows FROM corpus GROUP BY category),
+t AS (SELECT *, sum(rows) OVER () AS n, count(*) OVER () AS k FROM c)
+SELECT category, rows, n / (k * rows) AS weight, n / (2 * rows) AS ovr_positive,
+       CASE WHEN n - rows > 0 THEN n / (2 * (n - rows)) END AS ovr_negative FROM t"""
+
+def _ranked(purpose: str) -> str:
+    return f"""ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category
+           ORDER BY {hash52_sql(42, purpose, 'source', 'record_id')}, source, record_id) AS rk
+  FROM corpus)"""
+
+CAP_PER_CLASS_SQL = f"""WITH {CORPUS_CTE}, {_ranked('cap')}
+SELECT source, record_id, category FROM ranked WHERE rk <= 20000"""
+
+CAP_CLASSES_SQL = f"""WITH {CORPUS_CTE}, {_ranked('cap')}
+SELECT source, record_id, category FROM ranked
+WHERE rk <= CASE category WHEN 'Politics' THEN 75000 WHEN 'Science & Tech' THEN 75000 END
+   OR category NOT IN ('Politics', 'Science & Tech')"""
+
+BUILD_CORPUS_SQL = f"""WITH {CORPUS_CTE}, {_ranked('cap')}
+SELECT source, record_id, text_raw, category FROM ranked WHERE rk <= 20000"""
+
+COMPARE_DISTRIBUTIONS_SQL = f"""WITH {CORPUS_CTE}, {_ranked('cap')}
+SELECT category, count(*) AS before, count_if(rk <= 20000) AS after,
+       count(*) - count_if(rk <= 20000) AS removed
+FROM ranked GROUP BY category"""
+
+STRATIFIED_SPLIT_SQL = f"""WITH {CORPUS_CTE}, {quota_cte('ceil(n * 0.2)')}, {_ranked('split')}
+SELECT r.source, r.record_id, r.category,
+       CASE WHEN r.rk <= q.quota THEN 'test' ELSE 'train' END AS split
+FROM ranked r JOIN quotas q USING (category)"""
+
+STRATIFIED_SAMPLE_SQL = f"""WITH {CORPUS_CTE}, {quota_cte('least(10000, n)')}, {_ranked('sample')}
+SELECT r.source, r.record_id, r.category FROM ranked r JOIN quotas q USING (category)
+WHERE r.rk <= q.quota"""
+
+STRATIFIED_FOLDS_SQL = f"""WITH {CORPUS_CTE}, {_ranked('fold')},
+c AS (SELECT category, count(*) AS n_c FROM corpus GROUP BY category),
+o AS (SELECT category, coalesce(sum(n_c) OVER (ORDER BY category ROWS BETWEEN UNBOUNDED
+        PRECEDING AND 1 PRECEDING), 0) % 3 AS start FROM c)
+SELECT r.source, r.record_id, r.category, CAST((r.rk - 1 + o.start) % 3 AS INTEGER) AS fold
+FROM ranked r JOIN o USING (category)"""
+
+SHUFFLE_ROWS_SQL = f"""WITH {CORPUS_CTE}
+SELECT source, record_id,
+       row_number() OVER (ORDER BY {hash52_sql(42, 'shuffle', 'source', 'record_id')},
+                          source, record_id) - 1 AS position
+FROM corpus"""
+

@@ -261,3 +261,114 @@ def search_vote_weights(spark: SparkSession, data_dir: str,
     out = cand.join(g, "position", "left")
     best = Window.orderBy(F.desc("macro_f1"), F.col("position"))
     return out.withColumn("best", F.row_number().over(best) == 1).orderBy("position")
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+from topicloom.plans.feature_jobs import _NGRAMS
+from topicloom.plans.reference_sql import CORPUS_CTE, blank_sql, clean_sql
+
+
+def _score_sql(docs: str, key: str) -> str:
+    """CTEs scoring ``docs`` (``key``, ``c`` = cleaned text) with the corpus NB
+    model (alpha 0.1): ``pr`` holds (key, category, ci, p)."""
+    return f"""
+tfidf AS (SELECT source, record_id, idx, w / sqrt(sum(w * w) OVER (PARTITION BY source, record_id))
+                 AS x
+          FROM (SELECT d.source, d.record_id, v.idx, (1 + ln(d.tf)) * v.idf AS w
+                FROM doc_terms d JOIN vocab v USING (term))),
+classes AS (SELECT category, row_number() OVER (ORDER BY category) AS ci, n_c
+            FROM (SELECT category, count(*) AS n_c FROM corpus GROUP BY category)),
+s AS (SELECT c.category, t.idx, sum(t.x) AS s
+      FROM tfidf t JOIN corpus c USING (source, record_id) GROUP BY ALL),
+denom AS (SELECT c.category, coalesce(sum(s.s), 0) + (SELECT count(*) FROM vocab) * 0.1 AS d
+          FROM classes c LEFT JOIN s USING (category) GROUP BY c.category),
+loglik AS (SELECT c.category, v.idx, ln((coalesce(s.s, 0) + 0.1) / dn.d) AS ll
+           FROM classes c CROSS JOIN vocab v
+           LEFT JOIN s ON s.category = c.category AND s.idx = v.idx
+           JOIN denom dn ON dn.category = c.category),
+prior AS (SELECT category, ci, ln(n_c / (SELECT count(*) FROM corpus)) AS lp FROM classes),
+q_toks AS (SELECT {key}, list_filter(string_split(c, ' '), lambda t: length(t) >= 2) AS tk
+           FROM {docs}),
+q_grams AS (
+  SELECT {key}, unnest(tk) AS term FROM q_toks
+  UNION ALL SELECT {key}, unnest(list_transform(range(1, len(tk)),
+                                                lambda i: tk[i] || ' ' || tk[i + 1]))
+  FROM q_toks WHERE len(tk) >= 2
+  UNION ALL SELECT {key}, unnest(list_transform(range(1, len(tk) - 1),
+                                 lambda i: tk[i] || ' ' || tk[i + 1] || ' ' || tk[i + 2]))
+  FROM q_toks WHERE len(tk) >= 3),
+q_w AS (SELECT g.{key}, v.idx, (1 + ln(count(*))) * any_value(v.idf) AS w
+        FROM q_grams g JOIN vocab v USING (term) GROUP BY g.{key}, v.idx),
+q_x AS (SELECT {key}, idx, w / sqrt(sum(w * w) OVER (PARTITION BY {key})) AS x FROM q_w),
+joint AS (SELECT q.{key}, p.category, p.ci, p.lp + coalesce(sum(q_x.x * l.ll), 0) AS j
+          FROM (SELECT DISTINCT {key} FROM {docs}) q CROSS JOIN prior p
+          LEFT JOIN q_x ON q_x.{key} = q.{key}
+          LEFT JOIN loglik l ON l.category = p.category AND l.idx = q_x.idx
+          GROUP BY q.{key}, p.category, p.ci, p.lp),
+e AS (SELECT {key}, category, ci, exp(j - max(j) OVER (PARTITION BY {key})) AS e FROM joint),
+pr AS (SELECT {key}, category, ci, e / sum(e) OVER (PARTITION BY {key}) AS p FROM e),
+scored AS (SELECT {key}, list(p ORDER BY ci) AS probability,
+                  (list(category ORDER BY p DESC, ci))[1] AS prediction, max(p) AS p_max
+           FROM pr GROUP BY {key})"""
+
+
+_REQUEST_DOCS = f"""
+req_docs AS (SELECT request_id, {clean_sql("coalesce(headline, '') || ' ' || "
+                                           "coalesce(short_description, '')")} AS c
+             FROM (SELECT DISTINCT request_id, headline, short_description
+                   FROM score_requests))"""
+
+NAIVE_BAYES_REQUESTS_SQL = f"""WITH {CORPUS_CTE}, {_NGRAMS}, {_REQUEST_DOCS},
+{_score_sql('req_docs', 'request_id')}
+SELECT request_id, prediction, probability, p_max FROM scored"""
+
+_POST_DOCS = f"""
+post_docs AS (SELECT p.post_id, p.text, m.label AS truth, {clean_sql('p.text')} AS c
+              FROM noisy_posts p JOIN label_map m
+                ON m.source = 'noisy_feed' AND m.raw_label = p.label
+              WHERE NOT {blank_sql('p.text')})"""
+
+_NEW_SOURCE = f"""WITH {CORPUS_CTE}, {_NGRAMS}, {_POST_DOCS},
+{_score_sql('post_docs', 'post_id')},
+ns AS (SELECT d.post_id, d.truth, d.text, s.prediction, s.probability,
+              coalesce((SELECT p FROM pr WHERE pr.post_id = d.post_id AND pr.category = d.truth),
+                       0.0) AS p_true
+       FROM post_docs d JOIN scored s USING (post_id))"""
+
+NAIVE_BAYES_NEW_SOURCE_SQL = (_NEW_SOURCE +
+                              " SELECT post_id, truth, prediction, probability, p_true FROM ns")
+
+CONFUSION_MATRIX_SQL = _NEW_SOURCE + """,
+labels AS (SELECT truth AS l FROM ns UNION SELECT prediction FROM ns),
+c AS (SELECT truth, prediction, count(*) AS rows FROM ns GROUP BY ALL)
+SELECT a.l AS truth, b.l AS prediction, coalesce(c.rows, 0) AS rows
+FROM labels a CROSS JOIN labels b
+LEFT JOIN c ON c.truth = a.l AND c.prediction = b.l"""
+
+CLASSIFICATION_REPORT_SQL = _NEW_SOURCE + """,
+labels AS (SELECT truth AS l FROM ns UNION SELECT prediction FROM ns),
+per AS (SELECT l AS label,
+               (SELECT count(*) FROM ns WHERE truth = l AND prediction = l) AS tp,
+               (SELECT count(*) FROM ns WHERE truth <> l AND prediction = l) AS fp,
+               (SELECT count(*) FROM ns WHERE truth = l AND prediction <> l) AS fn,
+               (SELECT count(*) FROM ns WHERE truth = l) AS support FROM labels),
+m AS (SELECT label, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+             CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1,
+             support, tp FROM per),
+n AS (SELECT sum(support) AS n, sum(tp) AS tp FROM m)
+SELECT label, precision, recall, f1, support FROM m
+UNION ALL SELECT 'accuracy', tp / n, tp / n, tp / n, n FROM n
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM m
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support),
+                 sum(recall * support) / sum(support), sum(f1 * support) / sum(support),
+                 sum(support) FROM m"""
+
+LOG_LOSS_SQL = _NEW_SOURCE + """
+SELECT count(*) AS rows, avg(-ln(least(greatest(p_true, 1e-15), 1 - 1e-15))) AS loss FROM ns"""
+
+CORRECT_EXAMPLES_SQL = _NEW_SOURCE + """
+SELECT truth, CAST(rk AS INTEGER) AS rank, post_id, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY truth ORDER BY post_id) AS rk
+  FROM ns WHERE prediction = truth) WHERE rk <= 3"""
