@@ -23,16 +23,19 @@ NOISY_FEED = "noisy_feed"
 TAXONOMY_MAX_ROWS = 1_000_000
 
 
-def taxonomy_for(label_map: DataFrame, source: str) -> DataFrame:
-    """The ``(raw_label, label)`` pairs of one source, checked to be small."""
+def taxonomy_for(label_map: DataFrame, source: str, small: bool | None = None) -> DataFrame:
+    """The ``(raw_label, label)`` pairs of one source, broadcast when the
+    taxonomy is checked (or known, ``small``) to be small."""
     t = (label_map.filter(F.col("source") == source)
          .select("raw_label", "label").dropDuplicates(["raw_label"]))
-    return bounded_broadcast(t, TAXONOMY_MAX_ROWS, "taxonomy")
+    if small is None:
+        return bounded_broadcast(t, TAXONOMY_MAX_ROWS, "taxonomy")
+    return F.broadcast(t) if small else t
 
 
 def normalize_source(df: DataFrame, source: str, id_col: str,
                      text_cols: list[str], raw_label_col: str,
-                     label_map: DataFrame) -> DataFrame:
+                     label_map: DataFrame, small: bool | None = None) -> DataFrame:
     """One feed as corpus rows: mapped label, joined text, blank rows dropped.
 
     The taxonomy join is an inner broadcast join, so unmapped and null raw
@@ -44,7 +47,7 @@ def normalize_source(df: DataFrame, source: str, id_col: str,
         (combine_text(*[F.col(c) for c in text_cols]) if len(text_cols) > 1
          else F.coalesce(F.col(text_cols[0]), F.lit(""))).alias("text_raw"),
         F.col(raw_label_col).alias("raw_label"))
-    mapped = rows.join(taxonomy_for(label_map, source), "raw_label", "inner")
+    mapped = rows.join(taxonomy_for(label_map, source, small), "raw_label", "inner")
     return (mapped.filter(~is_blank(F.col("text_raw")))
             .select("source", "record_id", "text_raw",
                     F.col("label").alias("category")))
@@ -58,13 +61,14 @@ def union_sources(news: DataFrame, full: DataFrame, topic: DataFrame,
     row) count once. Deduplication runs after the taxonomy join and the blank
     filter, so only mapped rows of four columns are shuffled for it.
     """
+    small = label_map.count() <= TAXONOMY_MAX_ROWS
     n = normalize_source(news, NEWS_FEED, "article_id",
                          ["headline", "short_description"], "category",
-                         label_map).dropDuplicates(["record_id"])
+                         label_map, small).dropDuplicates(["record_id"])
     f = normalize_source(full, FULL_ARTICLES, "article_id", ["news"], "type",
-                         label_map)
+                         label_map, small)
     t = normalize_source(topic, TOPIC_FEED, "row_id",
-                         ["headlines", "description"], "feed", label_map)
+                         ["headlines", "description"], "feed", label_map, small)
     return n.unionByName(f).unionByName(t)
 
 

@@ -64,7 +64,11 @@ class Block:
         return Block(y, indptr, self.indices[pos], self.data[pos], tag=self.tag, M=M)
 
     def row_ids(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self)), np.diff(self.indptr))
+        r = getattr(self, "_rows", None)
+        if r is None:
+            r = np.repeat(np.arange(len(self)), np.diff(self.indptr))
+            self._rows = r
+        return r
 
     def transpose_times(self, R: np.ndarray, d: int) -> np.ndarray:
         """R^T X for R of shape (rows, outputs): the summed data gradient."""
@@ -87,14 +91,10 @@ def margins(blk: Block, W: np.ndarray, b: np.ndarray) -> np.ndarray:
     Z = np.tile(np.asarray(b, dtype=float), (n, 1))
     if len(blk.indices) == 0:
         return Z
-    WT = np.ascontiguousarray(W.T)
     rows = blk.row_ids()
-    for s in range(0, len(blk.indices), NNZ_CHUNK):
-        e = s + NNZ_CHUNK
-        contrib = WT[blk.indices[s:e]] * blk.data[s:e, None]
-        r = rows[s:e]
-        for k in range(W.shape[0]):
-            Z[:, k] += np.bincount(r, weights=contrib[:, k], minlength=n)
+    # one contiguous weight row per output keeps the gather cache-friendly
+    for k in range(W.shape[0]):
+        Z[:, k] += np.bincount(rows, weights=W[k][blk.indices] * blk.data, minlength=n)
     return Z
 
 
@@ -125,7 +125,12 @@ def build_blocks(df: DataFrame, kind: str, label_col: str = "y", mask_col: str |
         if buf:
             yield _to_block(buf, kind, pid * 1000 + part, has_mask)
 
-    blocks = df.select(*cols).rdd.mapPartitionsWithIndex(make).cache()
+    src = df.select(*cols)
+    # one partition per core: every step ships one gradient per partition
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() > cores:
+        src = src.coalesce(cores)
+    blocks = src.rdd.mapPartitionsWithIndex(make).cache()
     n = blocks.map(len).sum()
     return blocks, int(n)
 

@@ -64,10 +64,9 @@ def split_corpus(spark: SparkSession, data_dir: str, cap: int | None = 20000, se
                  test_size: float = 0.2, stop_words: list | None = None) -> DataFrame:
     """Capped, cleaned corpus with a stratified ``split`` column, materialised."""
     c = sampling.cap_per_class(corpus(spark, data_dir), cap, seed)
-    c = c.withColumn("cleaned_text", clean_text(F.col("text_raw"), stop_words))
-    s = sampling.stratified_split(c.select(*CORPUS_KEY, "category", "cleaned_text"),
-                                  test_size, seed)
-    return materialize(s)
+    c = materialize(c.select(*CORPUS_KEY, "category",
+                             clean_text(F.col("text_raw"), stop_words).alias("cleaned_text")))
+    return materialize(sampling.stratified_split(c, test_size, seed))
 
 
 def fit_calibrated_svm(rows: DataFrame, classes: list, n_features: int, lam: float,

@@ -49,15 +49,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage for the stages that reuse it.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint), so a lost executor does not force a recomputation from the
-    raw feeds. Without one, the rows are persisted in memory and on disk; every
-    random choice in this package is a seeded hash of row keys, so a
-    recomputation after a loss gives the same rows.
+    With a shared checkpoint folder the rows are written there as a Parquet
+    table and read back: one computation, no recomputation from the raw feeds
+    after a lost executor, column pruning for later readers, and true size
+    statistics for join planning. Without one, the rows are persisted in
+    memory and on disk; every random choice in this package is a seeded hash
+    of row keys, so a recomputation after a loss gives the same rows.
     """
+    import uuid
+
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+    root = checkpoint_dir(spark)
+    if root:
+        path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
