@@ -122,20 +122,20 @@ def ngrams(toks: Column, lo: int = 1, hi: int = 3) -> Column:
     because ``sequence(1, 0)`` would count downwards).
     """
     parts = []
-    for n in range(lo, hi + 1):
-        if n == 1:
-            parts.append(toks)
-            continue
-        parts.append(F.when(
-            F.size(toks) >= n,
-            F.transform(F.sequence(F.lit(1), F.size(toks) - n + 1), _joiner(toks, n))
-        ).otherwise(F.array().cast("array<string>")))
+    prev = toks  # (n-1)-grams, built by zipping the previous list with shifted tokens
+    for n in range(1, hi + 1):
+        if n > 1:
+            head = F.slice(prev, 1, F.greatest(F.size(toks) - (n - 1), F.lit(0)))
+            tail = F.slice(toks, n, F.greatest(F.size(toks), F.lit(1)))
+            prev = F.when(F.size(toks) >= n, F.zip_with(head, tail, _pair)).otherwise(
+                F.array().cast("array<string>"))
+        if n >= lo:
+            parts.append(prev)
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
-def _joiner(toks: Column, n: int):
-    """One-argument lambda for ``transform``: the n tokens starting at i."""
-    return lambda i: F.array_join(F.slice(toks, i, n), " ")
+def _pair(a: Column, b: Column) -> Column:
+    return F.concat(a, F.lit(" "), b)
 
 
 def non_ascii_chars(c: Column) -> Column:

@@ -70,14 +70,42 @@ class Block:
             self._rows = r
         return r
 
+    def prepare(self) -> "Block":
+        """Precompute the layouts the kernels use: starts of non-empty rows
+        (row sums by ``reduceat``) and a column-sorted copy of the entries
+        (column sums by ``reduceat``). Done once when blocks are cached."""
+        if self.sparse and getattr(self, "_csc", None) is None:
+            lens = np.diff(self.indptr)
+            self._nonempty = np.flatnonzero(lens > 0)
+            order = np.argsort(self.indices, kind="stable")
+            si = self.indices[order]
+            uniq, st = np.unique(si, return_index=True)
+            self._csc = (uniq, st, self.row_ids()[order], self.data[order])
+        return self
+
+    def row_sums(self, v: np.ndarray) -> np.ndarray:
+        """Per-row sums of the per-entry values ``v`` (CSR order)."""
+        ne = getattr(self, "_nonempty", None)
+        if ne is None:
+            ne = np.flatnonzero(np.diff(self.indptr) > 0)
+            self._nonempty = ne
+        out = np.zeros(len(self))
+        if len(ne):
+            out[ne] = np.add.reduceat(v, self.indptr[ne])
+        return out
+
     def transpose_times(self, R: np.ndarray, d: int) -> np.ndarray:
         """R^T X for R of shape (rows, outputs): the summed data gradient."""
         if not self.sparse:
             return R.T @ self.X
-        rows = self.row_ids()
         out = np.zeros((R.shape[1], d))
+        if len(self.indices) == 0:
+            return out
+        self.prepare()
+        uniq, st, sr, sd = self._csc
+        RT = np.ascontiguousarray(R.T)
         for k in range(R.shape[1]):
-            out[k] = np.bincount(self.indices, weights=R[rows, k] * self.data, minlength=d)
+            out[k, uniq] = np.add.reduceat(RT[k][sr] * sd, st)
         return out
 
 
@@ -91,10 +119,9 @@ def margins(blk: Block, W: np.ndarray, b: np.ndarray) -> np.ndarray:
     Z = np.tile(np.asarray(b, dtype=float), (n, 1))
     if len(blk.indices) == 0:
         return Z
-    rows = blk.row_ids()
     # one contiguous weight row per output keeps the gather cache-friendly
     for k in range(W.shape[0]):
-        Z[:, k] += np.bincount(rows, weights=W[k][blk.indices] * blk.data, minlength=n)
+        Z[:, k] += blk.row_sums(W[k][blk.indices] * blk.data)
     return Z
 
 
@@ -144,6 +171,8 @@ def _to_block(rows, kind, tag, has_mask=False):
         blk = Block.from_dense([r[0] for r in rows], y, tag)
     if has_mask:
         blk.M = np.asarray([np.asarray(r[-1], dtype=float) for r in rows])
+    if kind == "sparse":
+        blk.prepare()
     return blk
 
 

@@ -145,17 +145,20 @@ def train_production(spark: SparkSession, data_dir: str, params_path: str | None
     return out
 
 
-def production_bundle(spark: SparkSession, data_dir: str, params_path: str | None = None,
-                      base: str | None = None) -> dict:
-    """The bundle for ``data_dir``: loaded when already trained, else trained.
-
-    Bundles live under ``base`` (default: the shared checkpoint folder) at a
-    path derived from the data folder and parameter file, so later jobs reuse
-    one training run.
-    """
+def bundle_path(spark: SparkSession, data_dir: str, params_path: str | None = None,
+                base: str | None = None) -> str:
+    """Where the bundle for ``data_dir`` lives: under ``base`` (default: the
+    shared checkpoint folder) at a path derived from the data folder and the
+    parameter file, so later jobs reuse one training run."""
     root = base or checkpoint_dir(spark) or work_dir(spark, "bundles")
     tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{params_path}".encode()).hexdigest()[:16]
-    path = f"{root.rstrip('/')}/bundles/{tag}"
+    return f"{root.rstrip('/')}/bundles/{tag}"
+
+
+def production_bundle(spark: SparkSession, data_dir: str, params_path: str | None = None,
+                      base: str | None = None) -> dict:
+    """The bundle for ``data_dir``: loaded when already trained, else trained."""
+    path = bundle_path(spark, data_dir, params_path, base)
     local = path[len("file:"):] if path.startswith("file:") else path
     if not os.path.exists(os.path.join(local, bundle_io.MANIFEST)):
         train_production(spark, data_dir, params_path, out_dir=path)
@@ -164,8 +167,11 @@ def production_bundle(spark: SparkSession, data_dir: str, params_path: str | Non
 
 def train_production_model(spark: SparkSession, data_dir: str, params_path: str | None = None
                            ) -> DataFrame:
-    """Train and save the production classifier; returns its test report."""
-    return train_production(spark, data_dir, params_path)["report"]
+    """Train and save the production classifier; returns its test report.
+
+    The bundle is written where later scoring jobs look for it."""
+    path = bundle_path(spark, data_dir, params_path)
+    return train_production(spark, data_dir, params_path, out_dir=path)["report"]
 
 
 def score_requests(df: DataFrame, bundle: dict, scorer: BundleScorer | None = None
