@@ -218,7 +218,7 @@ REQUEST_SCHEMA = StructType([StructField("request_id", LongType()),
 
 
 def start_request_stream(spark: SparkSession, bundle: dict, input_dir: str, output_dir: str,
-                         checkpoint: str, late_delay: str = "1 day",
+                         checkpoint: str, late_delay: str = "7 days",
                          files_per_trigger: int = 1):
     """Structured Streaming job: JSON request files -> explained predictions
     appended to a Parquet sink, exactly once through the checkpoint.
@@ -259,21 +259,22 @@ def _list_files(spark, d, suffix):
 
 def predict_request_stream(spark: SparkSession, data_dir: str, files: int = 8,
                            out_dir: str | None = None) -> DataFrame:
-    """Requests arrive as JSON files; the stream is stopped after half of
-    them and restarted from its checkpoint; returns the sink's rows."""
+    """Requests arrive as JSON files, one file at a time; the stream stops
+    after each file and restarts from its checkpoint; returns the sink's rows."""
     b = production_bundle(spark, data_dir)
     base = work_dir(spark, "stream", out_dir)
     staging, inbox = f"{base}/staging", f"{base}/inbox"
     reqs = read_table(spark, data_dir, "score_requests",
                       ["request_id", "sent_at", "received_at", "headline", "short_description"])
-    (reqs.repartition(files, F.col("received_at")).sortWithinPartitions("received_at")
+    # files arrive in request order (request ids grow with send time); each
+    # file is a contiguous range, so lateness stays what the feed has
+    (reqs.repartitionByRange(files, F.col("request_id")).sortWithinPartitions("request_id")
      .write.mode("overwrite").json(staging))
     names = _list_files(spark, staging, ".json")
-    half = max(1, len(names) // 2)
-    for batch in (names[:half], names[half:]):
-        if not batch:
-            continue
-        _move_files(spark, staging, inbox, batch)
+    # files arrive one at a time; after each arrival the query runs to the
+    # end of its input and stops, and the next run resumes from the checkpoint
+    for name in names:
+        _move_files(spark, staging, inbox, [name])
         q = start_request_stream(spark, b, inbox, f"{base}/sink", f"{base}/checkpoint")
         q.awaitTermination()
     return spark.read.parquet(f"{base}/sink").select(

@@ -139,10 +139,9 @@ def read_word_vectors(spark: SparkSession, path: str, dim: int) -> DataFrame:
     """Parse word-vector text; a line without exactly ``dim`` values fails."""
     parts = F.split(F.col("value"), " ")
     t = spark.read.text(path).filter(F.length("value") > 0).withColumn("_p", parts)
-    checked = t.withColumn("_ok", F.when(
-        F.size("_p") == dim + 1, F.lit(True)).otherwise(
+    # the check is part of the output column, so it cannot be pruned away
+    vector = F.when(F.size("_p") == dim + 1,
+                    F.slice("_p", 2, dim).cast("array<float>")).otherwise(
         F.raise_error(F.concat(F.lit(f"word-vector line without {dim} values: "),
-                               F.substring("value", 1, 80)))))
-    return checked.select(F.element_at("_p", 1).alias("word"),
-                          F.slice("_p", 2, dim).cast("array<float>").alias("vector"),
-                          "_ok").drop("_ok")
+                               F.substring("value", 1, 80))).cast("array<float>"))
+    return t.select(F.element_at("_p", 1).alias("word"), vector.alias("vector"))
