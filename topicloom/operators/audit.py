@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from topicloom.functions import clean_text, is_blank, non_ascii_chars, strip_ws
-from topicloom.session import bounded_broadcast
+from topicloom.session import bounded_broadcast, materialize
 
 
 def label_distribution(corpus: DataFrame, label_col: str = "category") -> DataFrame:
@@ -121,21 +121,22 @@ def length_histogram(corpus: DataFrame, bins: int = 50,
     ``(words - lo) * bins div (hi - lo)``, so a value on an edge always lands
     in the bin that starts there.
     """
-    d = with_words(corpus, stop_words)
+    d = materialize(with_words(corpus, stop_words).select("words"))
     spark = corpus.sparkSession
-    rng = d.agg(F.min("words").alias("lo"), F.max("words").alias("hi"))
-    b = d.crossJoin(F.broadcast(rng)).select(
-        F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-            F.least(F.expr(f"((words - lo) * {int(bins)}) div (hi - lo)"),
-                    F.lit(bins - 1))).cast("int").alias("bin"))
+    r = d.agg(F.min("words").alias("lo"), F.max("words").alias("hi")).first()
+    if r["lo"] is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, rows long")
+    lo, hi = int(r["lo"]), int(r["hi"])
+    b = d.select(F.lit(0).alias("bin") if hi == lo else F.least(
+        F.expr(f"((words - {lo}) * {int(bins)}) div {hi - lo}"), F.lit(bins - 1))
+        .cast("int").alias("bin"))
     counts = b.groupBy("bin").agg(F.count("*").alias("rows"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(
-        F.broadcast(rng))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    width = F.lit(float(hi - lo)) / F.lit(float(bins))
     return (grid.join(counts, "bin", "left")
             .select("bin",
-                    (F.col("lo") + F.col("bin") * width).alias("lower"),
-                    (F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
+                    (F.lit(float(lo)) + F.col("bin") * width).alias("lower"),
+                    (F.lit(float(lo)) + (F.col("bin") + 1) * width).alias("upper"),
                     F.coalesce(F.col("rows"), F.lit(0)).alias("rows")))
 
 

@@ -114,10 +114,13 @@ def confusion_matrix(scored: DataFrame, truth: str = "truth",
     counts = scored.groupBy(F.col(truth).alias("truth"),
                             F.col(prediction).alias("prediction")).agg(
         F.count("*").alias("rows"))
-    labels = (scored.select(F.col(truth).alias("l"))
-              .unionByName(scored.select(F.col(prediction).alias("l"))).distinct())
-    grid = labels.select(F.col("l").alias("truth")).crossJoin(
-        F.broadcast(labels.select(F.col("l").alias("prediction"))))
+    labels = [r[0] for r in (scored.select(F.col(truth).alias("l"))
+                             .unionByName(scored.select(F.col(prediction).alias("l")))
+                             .distinct().collect())]
+    spark = scored.sparkSession
+    grid = spark.createDataFrame([(a, b) for a in labels for b in labels],
+                                 scored.select(F.col(truth).alias("truth"),
+                                               F.col(prediction).alias("prediction")).schema)
     return (grid.join(counts, ["truth", "prediction"], "left")
             .select("truth", "prediction", F.coalesce("rows", F.lit(0)).cast("long")
                     .alias("rows")))

@@ -253,7 +253,11 @@ def search_vote_weights(spark: SparkSession, data_dir: str,
     cand = spark.createDataFrame(
         [(i, float(a), float(b)) for i, (a, b) in enumerate(candidates)],
         "position int, w_nb double, w_lr double")
-    j = s.crossJoin(F.broadcast(cand))
+    # every scored row once per candidate weighting (a short literal list)
+    grid = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(float(a)).alias("w_nb"),
+                              F.lit(float(b)).alias("w_lr"))
+                     for i, (a, b) in enumerate(candidates)])
+    j = s.withColumn("_c", F.explode(grid)).select("*", "_c.*").drop("_c")
     tot = F.col("w_nb") + F.col("w_lr")
     p = F.zip_with("p_nb", "p_lr", lambda x, y: (x * F.col("w_nb") + y * F.col("w_lr")) / tot)
     j = j.withColumn("prediction", class_of(cf.classes, p))
