@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with reference SQL run by DuckDB."""
+"""Comparison of a Spark result with SQL run by DuckDB that states the same result."""
 
 from __future__ import annotations
 

@@ -26,7 +26,7 @@ VIETNAMESE_STOP_WORDS = ["và", "của", "là", "có", "trong", "được", "cho
 
 # Spark MLlib's default English stop-word list (StopWordsRemover, "english",
 # 181 words), in its own order; kept here so cleaning needs no JVM call and
-# reference SQL can state the same list.
+# the result SQL can state the same list.
 ENGLISH_STOP_WORDS = [
     'i', 'me', 'my', 'myself', 'we', 'our', 'ours', 'ourselves', 'you', 'your', 'yours',
     'yourself', 'yourselves', 'he', 'him', 'his', 'himself', 'she', 'her', 'hers', 'herself',

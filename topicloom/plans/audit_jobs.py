@@ -65,9 +65,9 @@ def feature_health(spark: SparkSession, data_dir: str, dims: int = 30) -> DataFr
                                 dims)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# What the jobs return, stated in SQL (DuckDB) ------------------------------------------------------
 
-from topicloom.plans.reference_sql import WS, blank_sql, hash52_sql, strip_sql
+from topicloom.plans.result_sql import WS, blank_sql, hash52_sql, strip_sql
 
 _NONBLANK_POSTS = f"SELECT * FROM noisy_posts WHERE NOT {blank_sql('text')}"
 

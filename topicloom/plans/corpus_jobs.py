@@ -173,9 +173,9 @@ def compare_distributions(spark: SparkSession, data_dir: str, cap: int | None =
     return audit.compare_distributions(full, sampling.cap_per_class(full, cap, seed))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# What the jobs return, stated in SQL (DuckDB) ------------------------------------------------------
 
-from topicloom.plans.reference_sql import (
+from topicloom.plans.result_sql import (
     CORPUS_CTE, clean_sql, hash52_sql, quota_cte)
 
 UNION_SOURCES_SQL = f"WITH {CORPUS_CTE} SELECT source, record_id, text_raw, category FROM corpus"

@@ -267,10 +267,10 @@ def search_vote_weights(spark: SparkSession, data_dir: str,
     return out.withColumn("best", F.row_number().over(best) == 1).orderBy("position")
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# What the jobs return, stated in SQL (DuckDB) ------------------------------------------------------
 
 from topicloom.plans.feature_jobs import _NGRAMS
-from topicloom.plans.reference_sql import CORPUS_CTE, blank_sql, clean_sql
+from topicloom.plans.result_sql import CORPUS_CTE, blank_sql, clean_sql
 
 
 def _score_sql(docs: str, key: str) -> str:

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that state what the
+"""Shared fragments of the SQL (DuckDB dialect) that state what the
 jobs return; the per-job statements live beside each job's code."""
 
 from topicloom.functions.text import ENGLISH_STOP_WORDS, WS_CLASS
