@@ -231,7 +231,7 @@ def check_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     cf, s = _request_members(spark, data_dir)
     vote = weighted_vote([F.col("p_nb"), F.col("p_lr")], [1.0, 1.0])
     return metrics.check_probabilities({
-        "naive_bayes": s.select(F.col("p_nb").alias("probability")),
+        "naive_bayes_requests": s.select(F.col("p_nb").alias("probability")),
         "one_vs_rest_logistic": s.select(F.col("p_lr").alias("probability")),
         "soft_vote": s.select(vote.alias("probability"))}, len(cf.classes))
 
