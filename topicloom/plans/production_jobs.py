@@ -112,15 +112,20 @@ def train_production(spark: SparkSession, data_dir: str, params_path: str | None
     pre = materialize(pre)
     post = materialize(smote_sparse(pre.select("rid", F.col("y").alias("label"), "idx", "val"),
                                     5, seed).withColumnRenamed("label", "y"))
-    nb = fit_multinomial_nb(post, K, V, float(params["nb"]["alpha"]), classes=classes)
     s = params["softmax"]
-    sm = fit_softmax(post, classes, V, np.zeros(K), C=float(s["C"]),
-                     lr=float(s["learning_rate"]), epochs=int(s["epochs"]),
-                     balanced=s.get("class_weight") == "balanced",
-                     batch_size=s.get("batch_size"), seed=seed)
     v = params["svm"]
-    svm = fit_calibrated_svm(post, classes, V, float(v["lambda"]), float(v["learning_rate"]),
-                             int(v["epochs"]), float(v["beta1"]))
+    # the members are independent: their Spark jobs run side by side and fill
+    # each other's gaps (driver-side updates, scheduling)
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        f_nb = pool.submit(fit_multinomial_nb, post, K, V, float(params["nb"]["alpha"]),
+                           "y", classes)
+        f_sm = pool.submit(fit_softmax, post, classes, V, np.zeros(K), float(s["C"]),
+                           float(s["learning_rate"]), int(s["epochs"]),
+                           s.get("class_weight") == "balanced", s.get("batch_size"), seed)
+        f_svm = pool.submit(fit_calibrated_svm, post, classes, V, float(v["lambda"]),
+                            float(v["learning_rate"]), int(v["epochs"]), float(v["beta1"]))
+        nb, sm, svm = f_nb.result(), f_sm.result(), f_svm.result()
     test_rows = with_class_index(feat.rows(test, CORPUS_KEY), classes)
     scored = linear_scores(linear_scores(test_rows, nb.W, nb.b, nb.link, out_col="p_nb"),
                            sm.W, sm.b, sm.link, out_col="p_sm")
