@@ -135,13 +135,19 @@ def calibrate_cv(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42)
     """Mean of k fold-wise Platt-calibrated SVMs."""
     d, _ = scaled_rows(spark, data_dir)
     folds = materialize(sampling.stratified_folds(d, k, seed, "label", ["sample_id"]))
-    probs = []
-    for f in range(k):
+
+    def fit_fold(f):
         train = folds.filter(F.col("fold") != f)
         cal = folds.filter(F.col("fold") == f)
         W, b = fit_svm_dense(train, DIMS)
         A, B = fit_platt(cal.withColumn("f", margin(W, b)), balanced=False)
-        probs.append(sigmoid(F.lit(A) * margin(W, b) + F.lit(B)))
+        return W, b, A, B
+
+    # the folds are independent; their step jobs run side by side
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        fitted = list(pool.map(fit_fold, range(k)))
+    probs = [sigmoid(F.lit(A) * margin(W, b) + F.lit(B)) for W, b, A, B in fitted]
     p = sum(probs[1:], probs[0]) / F.lit(float(k))
     return folds.select("sample_id", p.alias("probability")).withColumn(
         "prediction", F.when(F.col("probability") >= 0.5, 1).otherwise(0))

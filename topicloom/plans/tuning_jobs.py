@@ -115,7 +115,7 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, k_folds: int = 3, s
     scores = {("nb", i): [] for i in range(len(NB_GRID))}
     scores.update({("softmax", i): [] for i in range(len(SOFTMAX_GRID))})
     scores.update({("svm", i): [] for i in range(len(SVM_GRID))})
-    for f in range(k_folds):
+    def run_fold(f):
         fit_docs = folds.filter(F.col("fold") != f)
         val_docs = folds.filter(F.col("fold") == f)
         feat, tr, ev = _featurize(fit_docs, val_docs, classes, settings)
@@ -146,8 +146,14 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, k_folds: int = 3, s
                 models.append((("svm", len([m for m in models if m[0][0] == "svm"])),
                                (Wx[sl], bx[sl])))
         res = _scores(ev, [m[1] for m in models], K)
-        for (key, _), (acc, mf1) in zip(models, res):
-            scores[key].append(mf1)
+        return [(key, mf1) for (key, _), (acc, mf1) in zip(models, res)]
+
+    # the folds are independent; their jobs run side by side
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=k_folds) as pool:
+        for fold_scores in pool.map(run_fold, range(k_folds)):
+            for key, mf1 in fold_scores:
+                scores[key].append(mf1)
     rows = []
     grids = {"nb": [{"alpha": a} for a in NB_GRID],
              "softmax": [{"learning_rate": lr, "epochs": ep} for lr, ep in SOFTMAX_GRID],
