@@ -16,7 +16,6 @@ import os
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from topicloom.functions import clean_text, combine_text, english_stop_words
 from topicloom.operators import metrics, sampling
@@ -32,6 +31,7 @@ from topicloom.plans.common import CORPUS_KEY, corpus, work_dir
 from topicloom.plans.model_jobs import fit_softmax, with_class_index
 from topicloom.session import checkpoint_dir, materialize, read_table
 from topicloom.sources import bundle as bundle_io
+from topicloom.streaming.requests import start_request_stream
 
 MODEL_TYPE = "flat_soft_voting_gridsearch"
 
@@ -215,33 +215,6 @@ def predict_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(_requests(spark, data_dir), b)
 
 
-REQUEST_SCHEMA = StructType([StructField("request_id", LongType()),
-                             StructField("sent_at", TimestampType()),
-                             StructField("received_at", TimestampType()),
-                             StructField("headline", StringType()),
-                             StructField("short_description", StringType())])
-
-
-def start_request_stream(spark: SparkSession, bundle: dict, input_dir: str, output_dir: str,
-                         checkpoint: str, late_delay: str = "7 days",
-                         files_per_trigger: int = 1):
-    """Structured Streaming job: JSON request files -> explained predictions
-    appended to a Parquet sink, exactly once through the checkpoint.
-
-    Retries are dropped within the watermark on ``received_at``; the delay
-    bounds the deduplication state and must exceed the latest arrival.
-    """
-    stream = (spark.readStream.schema(REQUEST_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).json(input_dir))
-    dedup = (stream.withWatermark("received_at", late_delay)
-             .dropDuplicatesWithinWatermark(["request_id"]))
-    scored = score_requests(dedup.select("request_id", "received_at", "headline",
-                                         "short_description"), bundle)
-    return (scored.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .start(output_dir))
-
-
 def _move_files(spark, src_dir, dst_dir, names):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
