@@ -61,7 +61,9 @@ def hilbert_index(levels: Sequence[Column], bits: int) -> Column:
         bit = acc["last"].bitwiseXOR(bit_at(p))
         return F.struct((acc["code"] * 2 + bit).alias("code"), bit.alias("last"))
 
-    return F.aggregate(places, start, append, lambda acc: acc["code"])
+    code = F.aggregate(places, start, append, lambda acc: acc["code"])
+    # Never null, so that joins on it add no null check, which would be made per row.
+    return F.coalesce(code, F.lit(0))
 
 
 def _levels(df: DataFrame, dims: Sequence[str], bits: int) -> list[Column]:
