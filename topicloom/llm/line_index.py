@@ -12,14 +12,11 @@ documents) is copied to as many tasks as its lines fill.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from topicloom.llm.textblocks import SPACES, mix
 from topicloom.session import materialize, read_table, ship_package
@@ -107,14 +104,10 @@ def _probe(lines: pa.Table, index: pa.Table) -> pa.Table:
     return lines.filter(pa.array(drop)).select(["doc", "place"])
 
 
-@F.pandas_udf(StringType())
-def _without_lines(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for texts, drops in parts:
-        out = []
-        for text, drop in zip(texts, drops):
-            gone = set(drop)
-            out.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
-        yield pd.Series(out, dtype=object)
+def _is_set(words: str, i: Column) -> Column:
+    """Whether bit ``i`` is set in an array of 64-bit words; beyond its end none is."""
+    word = F.coalesce(F.get(words, F.floor(i / 64).cast("int")), F.lit(0).cast("long"))
+    return F.call_function("shiftright", word, i % 64).bitwiseAND(F.lit(1).cast("long")) == 1
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -158,19 +151,23 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
               .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))))
     drops = (routed.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
              .applyInArrow(_probe, "doc long, place int")
-             .groupBy("doc").agg(F.collect_set("place").alias("__drop")))
-    drops = materialize(drops)
+             .distinct().groupBy("doc", F.expr("place div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("bits"), F.count("*").alias("n"))
+             .groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("__words"),
+                                 F.sum("n").alias("__n")))
+    # A bit per line, so that dropping takes one look per line.
+    drops = materialize(drops.select("doc", "__n", F.transform(
+        F.sequence(F.lit(0), F.array_max(F.map_keys("__words"))),
+        lambda w: F.coalesce(F.element_at("__words", w), F.lit(0).cast("long"))).alias("__drop")))
 
     out = docs.drop("n_lines", "n_dropped")
     out = out.join(drops, out[key] == drops["doc"], "left").drop("doc")
-    changed = F.col("__drop").isNotNull() & F.col(text).isNotNull()
-    return (out.withColumn("n_lines", F.coalesce(F.size(F.split(F.col(text), "\n", -1)), F.lit(1)).cast("long"))
-            .withColumn("n_lines", F.when(F.col(text).isNull(), 1).otherwise(F.col("n_lines")))
-            .withColumn("n_dropped", F.when(changed, F.size("__drop")).otherwise(0).cast("long"))
-            .withColumn(text, F.when(changed, _without_lines(
-                F.coalesce(F.col(text), F.lit("")), F.coalesce("__drop", F.array().cast("array<int>"))))
-                .otherwise(F.col(text)))
-            .drop("__drop"))
+    left = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda x, i: ~_is_set("__drop", i)), "\n")
+    return (out.withColumn("n_lines", F.when(F.col(text).isNull(), 1)
+                           .otherwise(F.size(F.split(F.col(text), "\n", -1))).cast("long"))
+            .withColumn("n_dropped", F.coalesce(F.when(F.col(text).isNotNull(), F.col("__n")), F.lit(0).cast("long")))
+            .withColumn(text, F.when(F.col("n_dropped") > 0, left).otherwise(F.col(text)))
+            .drop("__drop", "__n"))
 
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
