@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from topicloom.llm.textblocks import blocks
 from topicloom.llm.tokens import encoder, vocabulary_path
@@ -112,7 +113,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     whole = pieces.where(F.col("length") == capacity)
     parts = pieces.where(F.col("length") < capacity)
     groups = max(1, -(-parts.count() // GROUP_PIECES))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def place(group: pa.Table) -> pa.Table:
         number = group["__group"][0].as_py()
