@@ -161,7 +161,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         lambda w: F.coalesce(F.element_at("__words", w), F.lit(0).cast("long"))).alias("__drop")))
 
     out = docs.drop("n_lines", "n_dropped")
-    out = out.join(drops, out[key] == drops["doc"], "left").drop("doc")
+    out = out.join(drops.hint("shuffle_hash"), out[key] == drops["doc"], "left").drop("doc")
     left = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda x, i: ~_is_set("__drop", i)), "\n")
     return (out.withColumn("n_lines", F.when(F.col(text).isNull(), 1)
                            .otherwise(F.size(F.split(F.col(text), "\n", -1))).cast("long"))
