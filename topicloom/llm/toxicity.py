@@ -64,14 +64,19 @@ class Classifier:
         return cls(embedding, filters, np.full(len(WIDTHS) * FILTERS, 0.2, np.float32), -3.0)
 
     def _inputs(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word vectors with as many zero rows behind each document as the widest filter needs."""
+        """Word vectors, and where each document starts and ends.
+
+        Zero rows behind each document keep every filter that starts in it, or
+        on the first zero row, away from the next document.
+        """
         gap = max(WIDTHS)
         n = np.diff(bounds)
         x = np.zeros((len(rows) + gap * len(n), SIZE), np.float32)
         at = np.arange(len(rows)) + np.repeat(np.arange(len(n)) * gap, n)
         for column in rows.T:
             x[at] += self.embedding[column]
-        return x, bounds[:-1] + np.arange(len(n)) * gap
+        starts = bounds[:-1] + np.arange(len(n)) * gap
+        return x, np.stack([starts, starts + n + 1], 1)
 
     def _responses(self, x: np.ndarray) -> Iterator[np.ndarray]:
         for f in self.filters:
@@ -81,8 +86,10 @@ class Classifier:
             yield y
 
     def scores(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        x, starts = self._inputs(rows, bounds)
-        pooled = np.concatenate([np.maximum.reduceat(y, starts) for y in self._responses(x)], axis=1)
+        x, spans = self._inputs(rows, bounds)
+        # Every second result belongs to the zero rows between two documents.
+        pooled = np.concatenate([np.maximum.reduceat(y, spans.ravel()[:-1])[::2]
+                                 for y in self._responses(x)], axis=1)
         return 1 / (1 + np.exp(-(np.maximum(pooled, 0) @ self.output + self.bias).astype(np.float64)))
 
     def train(self, docs: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
@@ -97,14 +104,13 @@ class Classifier:
                 step += 1
                 rows = np.concatenate([docs[i] for i in batch])
                 bounds = np.concatenate([[0], np.cumsum([len(docs[i]) for i in batch])])
-                x, starts = self._inputs(rows, bounds)
+                x, spans = self._inputs(rows, bounds)
                 word = np.full((len(x), len(PREFIXES)), -1)
                 n = np.diff(bounds)
                 word[np.arange(len(rows)) + np.repeat(np.arange(len(n)) * max(WIDTHS), n)] = rows
-                ends = [*starts[1:], len(x)]
                 tops, pooled = [], []
                 for y in self._responses(x):
-                    top = np.stack([a + y[a:b].argmax(0) for a, b in zip(starts, ends)])
+                    top = np.stack([a + y[a:b].argmax(0) for a, b in spans])
                     tops.append(top)
                     pooled.append(np.take_along_axis(y, top, 0))
                 hidden = np.concatenate(pooled, 1)
