@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from topicloom.llm.packing import pack_documents, place_by_squares
+from topicloom.llm.packing import pack_documents, place_by_squares, token_pieces
 from topicloom.llm.tokens import encoder, vocabulary_path
 
 
@@ -48,8 +48,9 @@ def check(sequence, offset, sizes, capacity):
 def test_every_token_is_packed_once(spark):
     texts = [None, "", "a", "word " * 3000, "Some text.\n\nMore <|endoftext|> text", "x " * 15 + "y" * 64] * 3
     texts += [f"document {i} " * (i % 40) for i in range(300)]
-    df = spark.createDataFrame([(i % 310, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")
-    rows = pack_documents(df, capacity=64, with_ids=True).collect()
+    df = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")
+    ids = token_pieces(df, capacity=64, with_ids=True).select("doc_id", "piece", "ids")
+    rows = pack_documents(df, capacity=64).join(ids, ["doc_id", "piece"]).collect()
     check(*zip(*[(r["sequence_id"], r["offset"], r["length"]) for r in rows]), 64)
     got = defaultdict(list)
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["start"])):
@@ -57,10 +58,6 @@ def test_every_token_is_packed_once(spark):
         assert r["ids_crc32"] == zlib.crc32(bytes(r["ids"])) and len(r["ids"]) == 4 * r["length"]
         got[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
     other = tokenizer()
-    want = defaultdict(list)
-    for i, t in enumerate(texts):
-        want[i % 310].append(other.encode(t or "", add_special_tokens=False).ids + [2])
-    assert {k: sum(v, []) for k, v in want.items() if len(v) == 1} == {
-        k: v for k, v in got.items() if len(want[k]) == 1}
-    assert sum(map(len, got.values())) == sum(len(x) for v in want.values() for x in v)
+    assert got == {i: other.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+    assert pack_documents(df.union(df), capacity=64).count() == 2 * len(rows)
     assert pack_documents(df.limit(0)).count() == 0

@@ -130,11 +130,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return packed.union(alone.select(packed.columns))
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer_dir: str | None = None,
-                   with_ids: bool = False) -> DataFrame:
-    """Tokenise, cut and pack documents; see ``token_pieces`` and ``pack_pieces``."""
-    return pack_pieces(materialize(token_pieces(
-        docs, capacity=capacity, tokenizer_dir=tokenizer_dir, with_ids=with_ids)), capacity)
+def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenise, cut and pack documents; see ``token_pieces`` and ``pack_pieces``.
+
+    The plan holds no token ids. To write the sequences, join it with
+    ``token_pieces(..., with_ids=True)`` on key and piece.
+    """
+    return pack_pieces(materialize(token_pieces(docs, capacity=capacity, tokenizer_dir=tokenizer_dir)), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
