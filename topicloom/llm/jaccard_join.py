@@ -6,10 +6,11 @@ similarity of at least 0.75. Documents with equal sets are one node.
 *Candidates.* Linked sets almost surely share one of their 12 smallest shingle
 hashes: a pair at exactly 0.75 is missed with a chance of 0.25 to the 12th, and
 sets of up to 12 shingles never. Among documents that share such a hash,
-shingles are counted in 64 hash groups and the count vectors form an R-tree. The
-summed minima of two vectors, or of a vector and a box's upper corner, bound the
-overlap, so whole boxes fall away. What stays connected are coarse groups that
-contain every link.
+shingles are counted in 512 hash groups, and the counts summed to 64 dimensions
+form an R-tree. The summed minima of two vectors, or of a vector and a box's
+upper corner, bound the overlap, so whole boxes fall away; the 512 counts then
+separate long documents. What stays connected are coarse groups that contain
+every link.
 
 *Verification.* Only the coarse groups' shingle sets are shuffled, each once, and
 overlaps are counted exactly. A search from linked document to linked document
@@ -31,7 +32,7 @@ from topicloom.llm.textblocks import Block, blocks, mix
 from topicloom.llm.units import comparison_units
 from topicloom.session import materialize, read_table, ship_package
 
-SHINGLE, SMALLEST, GROUPS, LEAF = 5, 12, 64, 32
+SHINGLE, SMALLEST, GROUPS, FOLD, LEAF = 5, 12, 512, 8, 32
 BLOCK, UNIT_ROWS, UNIT_BYTES = 4000, 20_000, 16 << 20
 
 
@@ -62,8 +63,9 @@ def overlap_needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 class CountTree:
     """R-tree of one level over count vectors, packed by size and counts."""
 
-    def __init__(self, counts: np.ndarray, percent: int):
-        self.counts, self.sizes, self.percent = counts, counts.sum(1), percent
+    def __init__(self, fine: np.ndarray, percent: int):
+        counts = fine.reshape(len(fine), -1, FOLD).sum(2)
+        self.fine, self.counts, self.sizes, self.percent = fine, counts, counts.sum(1), percent
         spread = counts[:, np.argsort(-counts.var(0))[:2]]
         self.order = np.lexsort((spread[:, 1], spread[:, 0] // 4, np.log2(self.sizes + 1) * 4 // 1))
         starts = np.arange(0, len(counts), LEAF)
@@ -77,8 +79,10 @@ class CountTree:
         at = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
         at = self.order[at[at < len(self.order)]]
         at = at[alive[at]]
-        bound = np.minimum(self.counts[at], self.counts[i]).sum(1)
-        return at[bound >= overlap_needed(self.sizes[i], self.sizes[at], self.percent)]
+        for counts in (self.counts, self.fine):
+            bound = np.minimum(counts[at], counts[i]).sum(1)
+            at = at[bound >= overlap_needed(self.sizes[i], self.sizes[at], self.percent)]
+        return at
 
 
 def reach(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
