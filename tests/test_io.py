@@ -66,3 +66,29 @@ def test_ingest_keeps_valid_stripped_rows(spark, odd):
     bad = out.filter((F.col("headline") == "") | (F.col("short_description") == "") |
                      (F.col("category") == ""))
     assert bad.isEmpty() and out.count() > 0
+
+
+def _write(folder, name, lines):
+    with open(os.path.join(folder, name), "w") as f:
+        f.write("\n".join(lines))
+
+
+def test_json_folder_with_lines_and_arrays_returns_every_row(spark):
+    base = tempfile.mkdtemp(prefix="mixed-") + "/feed.json"
+    os.makedirs(base)
+    # feed records made up for the test
+    row = '{"article_id": %d, "headline": "h", "short_description": null, "category": "C"}'
+    _write(base, "a.json", ["", *[row % i for i in range(4)]])
+    _write(base, "b.json", ["[", row % 4 + ",", "  " + row % 5, "]", ""])
+    _write(base, "c.json", [])
+    got = files.read_articles(spark, base, io_jobs.ARTICLE_SCHEMA, io_jobs.REQUIRED)
+    assert sorted(r["article_id"] for r in got.collect()) == list(range(6))
+    _write(base, "d.json", [row % 7, '{"article_id": 8, "headline": ', row % 9])
+    with pytest.raises(Exception):
+        files.read_articles(spark, base, io_jobs.ARTICLE_SCHEMA, io_jobs.REQUIRED).collect()
+    _write(base, "d.json", ['{"article_id": 8, "headline": "x"}'])
+    with pytest.raises(ValueError, match="d.json lacks.*short_description"):
+        files.read_articles(spark, base, io_jobs.ARTICLE_SCHEMA, io_jobs.REQUIRED)
+    _write(base, "d.json", ["[" + row % 7 + "]", row % 8])
+    with pytest.raises(ValueError, match="behind"):
+        files.read_articles(spark, base, io_jobs.ARTICLE_SCHEMA, io_jobs.REQUIRED)

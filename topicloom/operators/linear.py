@@ -27,8 +27,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from topicloom.operators.vectors import Block, build_blocks, margins
+from topicloom.operators.vectors import Block, build_blocks, margins, with_ml_vectors
 
 
 @dataclass
@@ -423,3 +424,28 @@ def balanced_ovr_weights(counts: np.ndarray) -> tuple[list, list]:
 def balanced_class_weights(counts: np.ndarray) -> list:
     n, k = counts.sum(), len(counts)
     return [n / (k * c) if c else 0.0 for c in counts]
+
+
+def fit_multinomial(rows: DataFrame, kind: str, n_features: int, n_classes: int, C: float = 1.0,
+                    wclass: np.ndarray | None = None, max_iter: int = 100
+                    ) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """Weights, biases and the objective before and after every iteration.
+
+    Minimises the class-weighted mean cross-entropy plus ``|W|^2 / (2 C n)``
+    with MLlib's L-BFGS, so the result does not depend on how rows are
+    partitioned. Biases are not penalised.
+    """
+    from pyspark.ml.classification import LogisticRegression
+
+    rows = with_ml_vectors(rows, kind, n_features)
+    weight = F.lit(1.0)
+    if wclass is not None:
+        weight = F.element_at(F.array(*[F.lit(float(w)) for w in wclass]), F.col("y").cast("int") + 1)
+    rows = rows.select("features", F.col("y").cast("double").alias("label"), weight.alias("weight"))
+    total = rows.agg(F.count("*")).first()[0]
+    model = LogisticRegression(family="multinomial", regParam=1.0 / (C * max(total, 1)), elasticNetParam=0.0,
+                               standardization=False, maxIter=max_iter, tol=1e-6, weightCol="weight").fit(rows)
+    W, b = np.zeros((n_classes, n_features)), np.full(n_classes, -1e3)
+    found = model.coefficientMatrix.toArray()
+    W[:len(found)], b[:len(found)] = found, model.interceptVector.toArray()
+    return W, b, [float(x) for x in model.summary.objectiveHistory]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from topicloom.functions import array_sum
+from topicloom.session import materialize
 
 
 def per_class_counts(scored: DataFrame, truth: str = "truth",
@@ -136,8 +137,9 @@ def log_loss(scored: DataFrame, p_true: str = "p_true", eps: float = 1e-15) -> D
 def running_sum(df: DataFrame, order_col: str, value_cols: list[str]) -> DataFrame:
     """Exclusive running sums of ``value_cols`` in ``order_col`` order, in
     parallel: range partitions, per-partition totals as offsets, then a
-    running sum inside each partition."""
-    s = df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
+    running sum inside each partition. The partitioned rows are stored first,
+    so that totals and rows see the same partition numbers."""
+    s = materialize(df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id()))
     tot = s.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     cw = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offs = tot.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(cw), F.lit(0))

@@ -214,3 +214,28 @@ def class_of(classes: list[str], prob: Column) -> Column:
     """The class of the first maximum of a probability row."""
     from topicloom.functions import argmax_index
     return F.element_at(F.array(*[F.lit(c) for c in classes]), argmax_index(prob) + 1)
+
+
+def with_ml_vectors(rows: DataFrame, kind: str, n_features: int) -> DataFrame:
+    """``(features, y)`` with MLlib vectors, from ``idx`` and ``val`` or ``x``.
+
+    The arrays are stored in the physical layout of a vector and read back as
+    vectors, so no row passes through Python.
+    """
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    from topicloom.session import work_dir
+
+    if kind == "sparse":
+        entries = F.sort_array(F.arrays_zip("idx", "val"))
+        columns = (F.lit(0), F.lit(n_features), F.transform(entries, lambda e: e["idx"].cast("int")),
+                   F.transform(entries, lambda e: e["val"].cast("double")))
+    else:
+        columns = (F.lit(1), F.lit(None), F.lit(None), F.col("x"))
+    parts = [c.cast(t).alias(n) for c, t, n in zip(
+        columns, ("tinyint", "int", "array<int>", "array<double>"), ("type", "size", "indices", "values"))]
+    path = work_dir(rows.sparkSession, "vectors") + "/rows"
+    rows.select(F.struct(*parts).alias("features"), F.col("y").cast("double").alias("y")).write.parquet(path)
+    schema = StructType([StructField("features", VectorUDT()), StructField("y", DoubleType())])
+    return rows.sparkSession.read.schema(schema).parquet(path)

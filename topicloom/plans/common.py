@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions import clean_text, combine_text
 from topicloom.operators.corpus import union_sources
-from topicloom.session import checkpoint_dir, read_table
+from topicloom.session import read_table, work_dir
 
 NEWS_COLS = ["article_id", "headline", "short_description", "category"]
 CORPUS_KEY = ["source", "record_id"]
@@ -50,21 +47,3 @@ def requests(spark: SparkSession, data_dir: str, stop_words: list[str] | None =
     text = combine_text(F.col("headline"), F.col("short_description"))
     return (r.withColumn("text", text)
             .withColumn("cleaned_text", clean_text(F.col("text"), stop_words, alphabet)))
-
-
-def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
-    """A fresh folder for a job's files.
-
-    Under ``base`` when given, else under the shared checkpoint folder
-    (``spark.checkpoint.dir``), which every executor can reach.
-    """
-    root = base or checkpoint_dir(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("no output folder: pass one or set spark.checkpoint.dir")
-        import tempfile
-        root = tempfile.mkdtemp(prefix="topicloom-")
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path

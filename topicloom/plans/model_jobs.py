@@ -16,7 +16,7 @@ from topicloom.operators.bayes import fit_multinomial_nb
 from topicloom.operators.corpus import NOISY_FEED, sorted_classes, taxonomy_for
 from topicloom.operators.features import TfidfFeaturizer, TfidfSettings
 from topicloom.operators.linear import (
-    GradientTrainer, LinearModel, Objective, Solver, balanced_class_weights,
+    GradientTrainer, LinearModel, Objective, Solver, balanced_class_weights, fit_multinomial,
     balanced_ovr_weights)
 from topicloom.operators.vectors import class_of, linear_scores
 from topicloom.plans.common import CORPUS_KEY, cleaned_corpus, requests
@@ -75,17 +75,12 @@ def fit_ovr_logistic(rows: DataFrame, classes: list, n_features: int, counts: np
 
 
 def fit_softmax(rows: DataFrame, classes: list, n_features: int, counts: np.ndarray,
-                C: float = 1.0, lr: float = 0.001, epochs: int = 100,
-                balanced: bool = True, batch_size: int | None = 1024, seed: int = 42,
-                loss_epochs: tuple = ()) -> LinearModel:
-    """Multinomial logistic regression by (mini-batch) Adam."""
-    tr = GradientTrainer.from_frame(rows, "sparse", n_features)
+                C: float = 1.0, epochs: int = 100, balanced: bool = True) -> LinearModel:
+    """Multinomial logistic regression; ``history`` holds the objective at the
+    start and after every iteration."""
     wclass = balanced_class_weights(counts) if balanced else None
-    obj = Objective("softmax", len(classes), reg=1.0 / C, wclass=wclass)
-    W, b, hist = tr.fit(obj, Solver("adam", lr, epochs, batch_size=batch_size, seed=seed,
-                                    loss_epochs=loss_epochs))
-    tr.release()
-    return LinearModel(W, b, "softmax", classes, history=hist)
+    W, b, history = fit_multinomial(rows, "sparse", n_features, len(classes), C, wclass, epochs)
+    return LinearModel(W, b, "softmax", classes, history=history)
 
 
 def score(model: LinearModel, rows: DataFrame, out: str = "probability") -> DataFrame:
@@ -184,20 +179,22 @@ def one_vs_rest_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def softmax_corpus(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Multinomial logistic regression by mini-batch Adam; request scores."""
     cf = corpus_features(spark, data_dir)
-    sm = fit_softmax(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts(), seed=seed)
+    sm = fit_softmax(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts())
     s = score(sm, request_rows(spark, data_dir, cf))
     return s.select("request_id", class_of(cf.classes, F.col("probability")).alias("prediction"),
                     "probability")
 
 
-def training_loss_history(spark: SparkSession, data_dir: str, epochs: int = 100,
-                          seed: int = 42) -> DataFrame:
-    """Softmax training loss after epoch 1, every tenth epoch and the last."""
+def training_loss_history(spark: SparkSession, data_dir: str, epochs: int = 100) -> DataFrame:
+    """Softmax training loss after iteration 1, every tenth one and the last.
+
+    The loss is the objective that ``softmax_corpus`` minimises; once training
+    has converged it stays as it is.
+    """
     cf = corpus_features(spark, data_dir)
-    marks = tuple(sorted({1, epochs} | set(range(10, epochs + 1, 10))))
-    sm = fit_softmax(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts(),
-                     epochs=epochs, seed=seed, loss_epochs=marks)
-    return spark.createDataFrame([(int(e), float(v)) for e, v in sm.history],
+    sm = fit_softmax(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts(), epochs=epochs)
+    marks = sorted({1, epochs} | set(range(10, epochs + 1, 10)))
+    return spark.createDataFrame([(e, sm.history[min(e, len(sm.history) - 1)]) for e in marks],
                                  "epoch int, loss double")
 
 

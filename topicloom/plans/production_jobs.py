@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from topicloom.operators.scoring import BundleScorer, vote_and_explain
 from topicloom.operators.vectors import class_of, linear_scores
 from topicloom.plans.common import CORPUS_KEY, corpus, work_dir
 from topicloom.plans.model_jobs import fit_softmax, with_class_index
-from topicloom.session import checkpoint_dir, materialize, read_table
+from topicloom.session import materialize, model_home, path_exists, read_table
 from topicloom.sources import bundle as bundle_io
 from topicloom.streaming.requests import start_request_stream
 
@@ -45,18 +44,26 @@ DEFAULT_PARAMS = {
 }
 
 
-def load_params(path: str | None) -> dict:
-    """The tuned parameter file merged over the defaults; a missing file or
-    section keeps the defaults."""
+def params_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the tuned parameters for ``data_dir`` live."""
+    return f"{_home(spark, data_dir)}/best_params.json"
+
+
+def load_params(spark: SparkSession, path: str | None) -> dict:
+    """The tuned parameter file merged over the defaults.
+
+    Without a file, or for a missing section, the defaults hold. A section or
+    parameter that training does not know is an error.
+    """
     params = json.loads(json.dumps(DEFAULT_PARAMS))
-    if path:
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if os.path.exists(local):
-            with open(local, encoding="utf-8") as f:
-                tuned = json.load(f)
-            for section, values in tuned.items():
-                if section in params and isinstance(values, dict):
-                    params[section].update(values)
+    if path and path_exists(spark, path):
+        for section, values in bundle_io.read_json(spark, path).items():
+            if section == "cv_scores":
+                continue
+            unknown = set(values) - set(params.get(section, ()))
+            if unknown or section not in params:
+                raise ValueError(f"unknown parameters in {path}: {section} {sorted(unknown)}")
+            params[section].update(values)
     return params
 
 
@@ -90,12 +97,12 @@ def fit_calibrated_svm(rows: DataFrame, classes: list, n_features: int, lam: flo
     return LinearModel(W, b, "ovr_platt", classes, platt)
 
 
-def train_production(spark: SparkSession, data_dir: str, params_path: str | None = None,
+def train_production(spark: SparkSession, data_dir: str, tuned: str | None = None,
                      out_dir: str | None = None, seed: int = 42, cap: int | None = 20000,
                      keep_features: bool = False) -> dict:
     """Train, evaluate and save the production bundle. Returns a dict with
     the report, the bundle path and (optionally) the feature tables."""
-    params = load_params(params_path)
+    params = load_params(spark, tuned or params_path(spark, data_dir))
     stops = english_stop_words()
     split = split_corpus(spark, data_dir, cap, seed, 0.2, stops)
     train = split.filter(F.col("split") == "train")
@@ -120,9 +127,8 @@ def train_production(spark: SparkSession, data_dir: str, params_path: str | None
     with ThreadPoolExecutor(max_workers=3) as pool:
         f_nb = pool.submit(fit_multinomial_nb, post, K, V, float(params["nb"]["alpha"]),
                            "y", classes)
-        f_sm = pool.submit(fit_softmax, post, classes, V, np.zeros(K), float(s["C"]),
-                           float(s["learning_rate"]), int(s["epochs"]),
-                           s.get("class_weight") == "balanced", s.get("batch_size"), seed)
+        f_sm = pool.submit(fit_softmax, post, classes, V, np.ones(K), float(s["C"]),
+                           int(s["epochs"]), False)
         f_svm = pool.submit(fit_calibrated_svm, post, classes, V, float(v["lambda"]),
                             float(v["learning_rate"]), int(v["epochs"]), float(v["beta1"]))
         nb, sm, svm = f_nb.result(), f_sm.result(), f_svm.result()
@@ -150,33 +156,35 @@ def train_production(spark: SparkSession, data_dir: str, params_path: str | None
     return out
 
 
-def bundle_path(spark: SparkSession, data_dir: str, params_path: str | None = None,
-                base: str | None = None) -> str:
-    """Where the bundle for ``data_dir`` lives: under ``base`` (default: the
-    shared checkpoint folder) at a path derived from the data folder and the
-    parameter file, so later jobs reuse one training run."""
-    root = base or checkpoint_dir(spark) or work_dir(spark, "bundles")
-    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{params_path}".encode()).hexdigest()[:16]
-    return f"{root.rstrip('/')}/bundles/{tag}"
+def _home(spark: SparkSession, data_dir: str) -> str:
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{model_home(spark).rstrip('/')}/models/{tag}"
 
 
-def production_bundle(spark: SparkSession, data_dir: str, params_path: str | None = None,
-                      base: str | None = None) -> dict:
-    """The bundle for ``data_dir``: loaded when already trained, else trained."""
-    path = bundle_path(spark, data_dir, params_path, base)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.exists(os.path.join(local, bundle_io.MANIFEST)):
-        train_production(spark, data_dir, params_path, out_dir=path)
+def production_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> dict:
+    """The saved model: from ``model_dir``, or else the one trained on ``data_dir``.
+
+    A named folder must hold a model. Without one, the model that
+    ``train_production_model`` saved for ``data_dir``, in this session or an
+    earlier one, is loaded; if there is none yet, it is trained first.
+    """
+    path = model_dir or f"{_home(spark, data_dir)}/bundle"
+    if not path_exists(spark, f"{path}/{bundle_io.MANIFEST}"):
+        if model_dir:
+            raise FileNotFoundError(f"no saved model in {model_dir}")
+        train_production(spark, data_dir, out_dir=path)
     return bundle_io.load_bundle(spark, path)
 
 
-def train_production_model(spark: SparkSession, data_dir: str, params_path: str | None = None
-                           ) -> DataFrame:
+def train_production_model(spark: SparkSession, data_dir: str, tuned: str | None = None,
+                           model_dir: str | None = None) -> DataFrame:
     """Train and save the production classifier; returns its test report.
 
-    The bundle is written where later scoring jobs look for it."""
-    path = bundle_path(spark, data_dir, params_path)
-    return train_production(spark, data_dir, params_path, out_dir=path)["report"]
+    Parameters come from ``tuned``, or from the file that
+    ``tune_hyperparameters`` left for ``data_dir``. The model is saved in
+    ``model_dir`` or where later scoring jobs look for it."""
+    return train_production(spark, data_dir, tuned,
+                            out_dir=model_dir or f"{_home(spark, data_dir)}/bundle")["report"]
 
 
 def score_requests(df: DataFrame, bundle: dict, scorer: BundleScorer | None = None
@@ -209,9 +217,9 @@ def _requests(spark, data_dir):
     return r.dropDuplicates(["request_id"])
 
 
-def predict_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_articles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score each request with the saved bundle, explaining every vote."""
-    b = production_bundle(spark, data_dir)
+    b = production_bundle(spark, data_dir, model_dir)
     return score_requests(_requests(spark, data_dir), b)
 
 
@@ -244,10 +252,8 @@ def predict_request_stream(spark: SparkSession, data_dir: str, files: int = 8,
     staging, inbox = f"{base}/staging", f"{base}/inbox"
     reqs = read_table(spark, data_dir, "score_requests",
                       ["request_id", "sent_at", "received_at", "headline", "short_description"])
-    # files arrive in request order (request ids grow with send time); each
-    # file is a contiguous range, so lateness stays what the feed has
-    (reqs.repartitionByRange(files, F.col("request_id")).sortWithinPartitions("request_id")
-     .write.mode("overwrite").json(staging))
+    # Every file mixes requests of the whole period, so most arrive late.
+    reqs.repartition(files, F.rand(7)).write.mode("overwrite").json(staging)
     names = _list_files(spark, staging, ".json")
     # files arrive one at a time; after each arrival the query runs to the
     # end of its input and stops, and the next run resumes from the checkpoint
@@ -260,9 +266,9 @@ def predict_request_stream(spark: SparkSession, data_dir: str, files: int = 8,
         "prediction", "model_type", "cascade_path", "error")
 
 
-def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_info(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Classes, parameters and test metrics of the saved bundle."""
-    b = production_bundle(spark, data_dir)
+    b = production_bundle(spark, data_dir, model_dir)
     man = b["manifest"]
     rows = [("class", c, i, None, None) for i, c in enumerate(man["classes"])]
     for section in ("tfidf", "nb", "softmax", "svm"):
@@ -288,13 +294,14 @@ def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = work_dir(spark, "roundtrip", out_dir)
     t = train_production(spark, data_dir, out_dir=f"{path}/bundle")
     mem = {"manifest": t["manifest"], "vocab": t["vocab"], "models": t["models"]}
-    reqs = materialize(_requests(spark, data_dir))
+    _requests(spark, data_dir).write.parquet(f"{path}/requests")
+    reqs = spark.read.parquet(f"{path}/requests")
     before = score_requests(reqs, mem).select(
         "request_id", F.col("prediction").alias("prediction_before"),
         F.col("cascade_path.probability").alias("_pb"))
     fresh = spark.newSession()
     loaded = bundle_io.load_bundle(fresh, f"{path}/bundle")
-    after = score_requests(fresh.createDataFrame(reqs.rdd, reqs.schema), loaded).select(
+    after = score_requests(fresh.read.parquet(f"{path}/requests"), loaded).select(
         "request_id", F.col("prediction").alias("prediction_after"),
         F.col("cascade_path.probability").alias("_pa"))
     before.write.mode("overwrite").parquet(f"{path}/before")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +59,6 @@ def materialize(df: DataFrame) -> DataFrame:
     memory and on disk; every random choice in this package is a seeded hash
     of row keys, so a recomputation after a loss gives the same rows.
     """
-    import uuid
-
     spark = df.sparkSession
     root = checkpoint_dir(spark)
     if root:
@@ -69,6 +70,36 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
+    """A path for a job's files that no other job uses.
+
+    Under ``base`` when given, else under the shared checkpoint folder
+    (``spark.checkpoint.dir``), which every executor can reach. Spark creates
+    the folder when it writes there.
+    """
+    root = base or checkpoint_dir(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("no output folder: pass one or set spark.checkpoint.dir")
+        root = tempfile.mkdtemp(prefix="topicloom-")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def model_home(spark: SparkSession) -> str:
+    """Folder in which models and parameters outlive a session.
+
+    It is the folder set as ``spark.checkpoint.dir`` itself; Spark gives each
+    session a folder of its own below it for checkpoints.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark, "models")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in any file system that Spark can reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = 2_000_000,
                       what: str = "lookup table") -> DataFrame:
     """Broadcast ``small`` only after checking that it has at most ``max_rows``.

@@ -8,7 +8,6 @@ the manifest records classes, settings, stop words and parameters.
 from __future__ import annotations
 
 import json
-import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +17,14 @@ from topicloom.operators.linear import LinearModel
 MANIFEST = "manifest.json"
 
 
-def _write_json(path: str, obj: dict) -> None:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with open(local, "w", encoding="utf-8") as f:
-        json.dump(obj, f, indent=2, sort_keys=True)
+def write_json(spark: SparkSession, path: str, obj: dict) -> None:
+    """Store one JSON object as a folder with a single text file."""
+    text = json.dumps(obj, sort_keys=True)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
-def _read_json(path: str) -> dict:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    with open(local, encoding="utf-8") as f:
-        return json.load(f)
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path).first()["value"])
 
 
 def save_linear(spark: SparkSession, model: LinearModel, path: str) -> None:
@@ -60,13 +56,13 @@ def save_bundle(spark: SparkSession, path: str, vocab: DataFrame, models: dict,
     for name, m in models.items():
         save_linear(spark, m, f"{path}/models/{name}")
         links[name] = m.link
-    _write_json(f"{path}/{MANIFEST}", dict(manifest, links=links))
+    write_json(spark, f"{path}/{MANIFEST}", dict(manifest, links=links))
     return path
 
 
 def load_bundle(spark: SparkSession, path: str) -> dict:
     """Read a bundle: manifest, vocabulary DataFrame and models."""
-    man = _read_json(f"{path}/{MANIFEST}")
+    man = read_json(spark, f"{path}/{MANIFEST}")
     vocab = spark.read.parquet(f"{path}/vocabulary")
     models = {name: load_linear(spark, f"{path}/models/{name}", link, man["classes"])
               for name, link in man["links"].items()}

@@ -34,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
     the inverse of ``write_corpus_csv``.
     """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("nullValue", "\u0000")
+            .option("enforceSchema", False).option("nullValue", "\u0000")
             .option("escape", '"').option("encoding", encoding).option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
@@ -51,19 +51,6 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def list_files(path: str, suffix: str) -> list[str]:
-    p = local_path(path)
-    return sorted(os.path.join(p, f) for f in os.listdir(p) if f.endswith(suffix))
-
-
-def count_lines(spark: SparkSession, path: str) -> int:
-    return spark.read.text(path).filter(F.length("value") > 0).count()
-
-
 def write_json_arrays(df: DataFrame, path: str) -> str:
     """Write each partition as one file holding a single JSON array.
 
@@ -95,32 +82,66 @@ def write_json_arrays(df: DataFrame, path: str) -> str:
     return path
 
 
+def _json_files(spark: SparkSession, path: str, required: list[str]) -> dict[bool, list[str]]:
+    """Files that hold one JSON array (True) and files of JSON lines (False).
+
+    The first and last characters of each file decide. Blank files are left
+    out; a file in which no record has a required field is rejected.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.trim(F.regexp_replace("value", r"\s+", " ")).alias("line"),
+        # The order of a file's lines: by split, then as they are read.
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"))
+    has = [F.bool_or(F.array_contains(F.json_object_keys("line"), c)).alias(c) for c in required]
+    files = text.where(F.col("line") != "").groupBy("file").agg(
+        F.min_by(F.left("line", F.lit(1)), "at").alias("first"),
+        F.max_by(F.right("line", F.lit(1)), "at").alias("last"), *has).collect()
+    arrays = [r["file"] for r in files if r["first"] == "["]
+    for r in files:
+        if r["first"] == "[" and r["last"] != "]":
+            raise ValueError(f"{r['file']} starts as a JSON array but goes on behind it")
+    fields = {r["file"]: {c for c in required if r[c]} for r in files if r["first"] != "["}
+    if arrays:
+        records = F.from_json("value", F.lit("array<string>"))
+        found = spark.read.text(arrays, wholetext=True).select(
+            F.col("_metadata.file_path").alias("file"), F.size(records).alias("n"),
+            F.array_distinct(F.flatten(F.transform(records, lambda r: F.json_object_keys(r)))).alias("keys")).collect()
+        fields |= {r["file"]: set(r["keys"] or ()) for r in found if r["n"] != 0}
+    _require(fields, required)
+    return {True: arrays, False: [r["file"] for r in files if r["first"] != "["]}
+
+
+def _require(fields: dict[str, set[str]], required: list[str]) -> None:
+    for file, found in fields.items():
+        missing = [c for c in required if c not in found]
+        if missing:
+            raise ValueError(f"{file} lacks required column(s): {', '.join(missing)}")
+
+
 def read_articles(spark: SparkSession, path: str, schema: StructType,
                   required: list[str]) -> DataFrame:
     """Read article files by extension: .jsonl, .json or .csv.
 
-    For .json, JSON lines are tried first, then each file as one JSON value
-    (an array of records). Other extensions, and files lacking a required
-    column, are rejected with a ValueError naming the problem.
+    A .json file holds JSON lines or one array of records, and a folder may
+    hold both kinds. A malformed record fails the read. Other extensions, and
+    files lacking a required column, are rejected with a ValueError naming the
+    problem.
     """
     p = path.rstrip("/")
     ext = os.path.splitext(p)[1].lower()
     if ext not in (".jsonl", ".json", ".csv"):
         raise ValueError(f"unsupported file extension {ext or '(none)'!r} for {path}")
     if ext == ".csv":
-        found = spark.read.option("header", True).csv(p).columns
-        df = read_csv(spark, p, schema)
-    else:
-        lines = spark.read.option("mode", "PERMISSIVE").json(p)
-        multi = ext == ".json" and "_corrupt_record" in lines.columns
-        raw = spark.read.option("multiLine", True).json(p) if multi else lines
-        found = [c for c in raw.columns if c != "_corrupt_record"]
-        df = (spark.read.schema(schema).option("multiLine", multi)
-              .option("mode", "FAILFAST").json(p))
-    missing = [c for c in required if c not in found]
-    if missing:
-        raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
-    return df
+        _require({path: set(spark.read.option("header", True).csv(p).columns)}, required)
+        return read_csv(spark, p, schema)
+    out = spark.createDataFrame([], schema)
+    for array, files in _json_files(spark, p, required).items():
+        if files:
+            if array and ext == ".jsonl":
+                raise ValueError(f"{files[0]} holds a JSON array, not JSON lines")
+            out = out.union(spark.read.schema(schema).option("multiLine", array)
+                            .option("mode", "FAILFAST").json(files))
+    return out
 
 
 def write_word_vectors(df: DataFrame, path: str) -> str:
