@@ -3,8 +3,8 @@
 Tasks compute 64-bit keys of places in their texts (word windows, symbols, byte
 strings), drop those that repeat within a block of documents, and send the rest
 in packed arrays to buckets by key. A bucket answers with the places whose key
-came from elsewhere too. A key found everywhere is sent once per block, so it
-does not overload its bucket.
+came from elsewhere too, packed by where their documents are gathered. A key
+found everywhere is sent once per block, so it does not overload its bucket.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.textblocks import Block, blocks, mix
+from topicloom.session import materialize
 
 BUCKET_KEYS = 1_500_000
+PACKED = "part long, rows binary, places binary"
 Keys = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -31,14 +33,42 @@ def text_bytes(docs: DataFrame, text: str) -> int:
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
+def packed_answer(rows: np.ndarray, places: np.ndarray, parts: int) -> pa.Table:
+    """Places of documents as one row per part of the documents."""
+    part = (rows.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part, rows, places = part[order], rows[order], places[order].astype(np.int32)
+    heads = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
+    cut = lambda x: pa.array([y.tobytes() for y in np.split(x, heads[1:])] if len(part) else [], pa.binary())
+    return pa.table({"part": part[heads], "rows": cut(rows), "places": cut(places)})
+
+
+def _by_document(part: pa.Table) -> pa.Table:
+    rows, places = joined(part["rows"], np.int64), joined(part["places"], np.int32)
+    order = np.argsort(rows, kind="stable")
+    rows, places = rows[order], places[order]
+    heads = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return pa.table({"row": rows[heads], "places": pa.array(
+        [x.tobytes() for x in np.split(places, heads[1:])], pa.binary())})
+
+
+def gathered(answers: DataFrame) -> DataFrame:
+    """One ``row`` with all its ``places`` (packed 32-bit numbers) per document; stored."""
+    return materialize(answers.groupBy("part").applyInArrow(_by_document, "row long, places binary"))
+
+
+def joined(column: pa.ChunkedArray, kind) -> np.ndarray:
+    """The packed numbers of all rows of a column."""
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+
+
 def repeated_places(docs: DataFrame, find: Callable[[Block], Keys], expected_keys: float,
                     text: str = "text") -> DataFrame:
     """Places of each document whose key occurs at another place as well.
 
     ``find`` gives, for a block, the row, the place and the key of everything to
     compare. ``docs`` needs the columns ``row`` and ``text`` and those that
-    ``find`` reads. Returns ``row`` and ``places`` (an array of packed 32-bit
-    numbers); documents without such places are absent.
+    ``find`` reads. Documents without such places are absent from the result.
     """
     buckets = max(1, -(-int(expected_keys) // BUCKET_KEYS))
 
@@ -65,27 +95,20 @@ def repeated_places(docs: DataFrame, find: Callable[[Block], Keys], expected_key
                 ["bucket", "docs", "places", "keys"])
 
     def answer(bucket: pa.Table) -> pa.Table:
-        read = lambda column, kind: np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
         asked = bucket.filter(bucket["keys"].is_valid())
         known = bucket.filter(bucket["keys"].is_null())
-        keys = read(asked["keys"], np.uint64)
+        keys = joined(asked["keys"], np.uint64)
         order = np.argsort(keys)
         keys = keys[order]
         same = np.zeros(len(keys) + 1, bool)
         same[1:-1] = keys[1:] == keys[:-1]
         hit = order[same[1:] | same[:-1]]
-        docs = np.concatenate([read(asked["docs"], np.int64)[hit], read(known["docs"], np.int64)])
-        places = np.concatenate([read(asked["places"], np.int32)[hit], read(known["places"], np.int32)])
-        order = np.argsort(docs, kind="stable")
-        docs, places = docs[order], places[order]
-        cuts = np.flatnonzero(docs[1:] != docs[:-1]) + 1
-        parts = np.split(places, cuts) if len(docs) else []
-        return pa.table({"row": docs[np.concatenate([[0], cuts])] if len(docs) else docs,
-                         "places": pa.array([x.tobytes() for x in parts], pa.binary())})
+        docs = np.concatenate([joined(asked["docs"], np.int64)[hit], joined(known["docs"], np.int64)])
+        places = np.concatenate([joined(asked["places"], np.int32)[hit], joined(known["places"], np.int32)])
+        return packed_answer(docs, places, buckets)
 
-    return (docs.mapInArrow(send, "bucket int, docs binary, places binary, keys binary")
-            .groupBy("bucket").applyInArrow(answer, "row long, places binary")
-            .groupBy("row").agg(F.collect_list("places").alias("places")))
+    return gathered(docs.mapInArrow(send, "bucket int, docs binary, places binary, keys binary")
+                    .groupBy("bucket").applyInArrow(answer, PACKED))
 
 
 def with_places(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -95,7 +118,5 @@ def with_places(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def block_places(block: Block, bounds: np.ndarray) -> np.ndarray:
     """All places of a block, counted from its start; ``bounds`` has each document's first."""
-    out = [np.zeros(0, np.int64)]
-    for first, parts in zip(bounds, block.batch["places"].to_pylist()):
-        out += [np.frombuffer(x, np.int32) + first for x in parts or ()]
-    return np.concatenate(out)
+    found = [np.frombuffer(x or b"", np.int32) for x in block.batch["places"].to_pylist()]
+    return np.concatenate(found) + np.repeat(bounds[:len(found)], [len(x) for x in found])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.exchange import Keys, block_places, repeated_places, row_id, text_bytes, with_places
 from topicloom.llm.textblocks import Block, Words, blocks, mix
-from topicloom.session import materialize, read_table, ship_package
+from topicloom.session import read_table, ship_package
 
 ROUNDS = 6
 
@@ -154,8 +154,8 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     ship_package(docs.sparkSession)
     docs = docs.select(key, F.coalesce(text, F.lit("")).alias("text")).withColumn("row", row_id(key, "text"))
     size = text_bytes(docs, "text")
-    symbols = materialize(repeated_places(docs, _symbol_keys(window), size / 30))
-    windows = materialize(repeated_places(with_places(docs, symbols), _window_keys(window), size / 20))
+    symbols = repeated_places(docs, _symbol_keys(window), size / 30)
+    windows = repeated_places(with_places(docs, symbols), _window_keys(window), size / 20)
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):

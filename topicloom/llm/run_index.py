@@ -20,12 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm.exchange import BUCKET_KEYS, row_id, text_bytes, with_places
+from topicloom.llm.exchange import (
+    BUCKET_KEYS, PACKED, gathered, joined, packed_answer, row_id, text_bytes, with_places)
 from topicloom.llm.textblocks import Block, _byte_values, blocks, mix, span_hashes
-from topicloom.session import materialize, read_table, ship_package
+from topicloom.session import read_table, ship_package
 
 SPAN, ANCHOR = 100, 20
 UNIT_BYTES = 4 << 20
@@ -140,19 +142,6 @@ def later_windows(texts: list[bytes]) -> np.ndarray:
     return np.sort(order[first[np.cumsum(np.append(False, group[1:] != group[:-1]))] != order])
 
 
-def _pack(rows: np.ndarray, values: np.ndarray) -> pa.Table:
-    """One row per document with its values as packed 32-bit numbers."""
-    order = np.argsort(rows, kind="stable")
-    rows, values = rows[order], values[order].astype(np.int32)
-    heads = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else np.zeros(0, np.int64)
-    parts = np.split(values, heads[1:]) if len(rows) else []
-    return pa.table({"row": rows[heads], "places": pa.array([x.tobytes() for x in parts], pa.binary())})
-
-
-def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 _ASKED = ("rows", "order", "places", "anchors", "contents")
 
 
@@ -183,23 +172,26 @@ def _ask(buckets: int):
     return run
 
 
-def _settle(bucket: pa.Table) -> pa.Table:
-    """Twice the number of each segment that repeats an earlier one; plus one to compare."""
-    known = bucket.filter(bucket["known"])
-    asked = bucket.filter(pa.compute.invert(bucket["known"]))
-    rows, order, anchor, content = (_joined(asked[c], k) for c, k in
-                                    (("rows", "i8"), ("order", "i8"), ("anchors", "u8"), ("contents", "u8")))
-    place = _joined(asked["places"], "i4").astype(np.int64)
-    by = np.lexsort((place, order, content, anchor))
-    anchor, content = anchor[by], content[by]
-    same_anchor = np.append(False, anchor[1:] == anchor[:-1]) if len(by) else np.zeros(0, bool)
-    later = same_anchor & np.append(False, content[1:] == content[:-1])[:len(by)]
-    group = np.cumsum(~same_anchor)
-    variants = np.bincount(group, weights=~later, minlength=1)[group] > 1
-    compare = variants & ~later
-    return _pack(np.concatenate([rows[by[later]], rows[by[compare]], _joined(known["rows"], "i8")]),
-                 np.concatenate([2 * place[by[later]], 2 * place[by[compare]] + 1,
-                                 2 * _joined(known["places"], "i4").astype(np.int64)]))
+def _settle(parts: int):
+    def run(bucket: pa.Table) -> pa.Table:
+        """Twice the number of each segment that repeats an earlier one; plus one to compare."""
+        known = bucket.filter(bucket["known"])
+        asked = bucket.filter(pc.invert(bucket["known"]))
+        rows, order, anchor, content = (joined(asked[c], k) for c, k in
+                                        (("rows", "i8"), ("order", "i8"), ("anchors", "u8"), ("contents", "u8")))
+        place = joined(asked["places"], "i4").astype(np.int64)
+        by = np.lexsort((place, order, content, anchor))
+        anchor, content = anchor[by], content[by]
+        same_anchor = np.append(False, anchor[1:] == anchor[:-1]) if len(by) else np.zeros(0, bool)
+        later = same_anchor & np.append(False, content[1:] == content[:-1])[:len(by)]
+        group = np.cumsum(~same_anchor)
+        variants = np.bincount(group, weights=~later, minlength=1)[group] > 1
+        compare = variants & ~later
+        return packed_answer(
+            np.concatenate([rows[by[later]], rows[by[compare]], joined(known["rows"], "i8")]),
+            np.concatenate([2 * place[by[later]], 2 * place[by[compare]] + 1,
+                            2 * joined(known["places"], "i4").astype(np.int64)]), parts)
+    return run
 
 
 def _fetch(units: int):
@@ -213,7 +205,7 @@ def _fetch(units: int):
                 if not parts:
                     continue
                 row, order = block.batch["row"][i].as_py(), block.batch["order"][i].as_py()
-                answers = np.concatenate([np.frombuffer(x, np.int32) for x in parts]).astype(np.int64)
+                answers = np.frombuffer(parts, np.int32).astype(np.int64)
                 at = heads[i] + (answers >> 1)
                 start, end = found.first[at], found.last[at] + SPAN
                 settled = answers & 1 == 0
@@ -229,24 +221,28 @@ def _fetch(units: int):
     return run
 
 
-def _index(unit: pa.Table) -> pa.Table:
-    settled = unit.filter(unit["spans"].is_valid())
-    settled = pa.table({"row": settled["row"], "places": settled["spans"]})
-    unit = unit.filter(unit["bytes"].is_valid()).sort_by([("order", "ascending"), ("row", "ascending"), ("start", "ascending")])
-    if not unit.num_rows:
-        return settled
-    texts = unit["bytes"].to_pylist()
-    at = later_windows(texts)
-    heads = np.cumsum([0, *(len(x) + 1 for x in texts)])
-    owner = np.searchsorted(heads, at, "right") - 1
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) > 1) | (np.diff(owner) > 0)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at))[:len(first)] - 1
-    start = unit["start"].to_numpy()[owner[first]] + at[first] - heads[owner[first]]
-    spans = np.stack([start, start + at[last] - at[first] + SPAN], 1)
-    rows = np.repeat(unit["row"].to_numpy()[owner[first]], 2)
-    return pa.concat_tables([settled, _pack(rows, spans.ravel())])
+def _index(parts: int):
+    def run(unit: pa.Table) -> pa.Table:
+        """Spans to remove: those of settled segments and what the index finds."""
+        settled = unit.filter(unit["spans"].is_valid())
+        known = [np.frombuffer(x, np.int32) for x in settled["spans"].to_pylist()]
+        rows = [np.repeat(settled["row"].to_numpy(), [len(x) for x in known])]
+        unit = unit.filter(unit["bytes"].is_valid()).sort_by(
+            [("order", "ascending"), ("row", "ascending"), ("start", "ascending")])
+        if unit.num_rows:
+            texts = unit["bytes"].to_pylist()
+            at = later_windows(texts)
+            heads = np.cumsum([0, *(len(x) + 1 for x in texts)])
+            owner = np.searchsorted(heads, at, "right") - 1
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(at) > 1) | (np.diff(owner) > 0)
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(at))[:len(first)] - 1
+            start = unit["start"].to_numpy()[owner[first]] + at[first] - heads[owner[first]]
+            known.append(np.stack([start, start + at[last] - at[first] + SPAN], 1).ravel())
+            rows.append(np.repeat(unit["row"].to_numpy()[owner[first]], 2))
+        return packed_answer(np.concatenate(rows), np.concatenate([np.zeros(0, np.int64), *known]), parts)
+    return run
 
 
 def drop_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -264,22 +260,20 @@ def drop_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "text
     size = text_bytes(docs, "text")
     buckets = max(1, -(-size // (40 * BUCKET_KEYS)))
     answers = (docs.mapInArrow(_ask(buckets), "bucket int, known boolean, " + ", ".join(f"{c} binary" for c in _ASKED))
-               .groupBy("bucket").applyInArrow(_settle, "row long, places binary"))
-    gather = lambda found: materialize(found.groupBy("row").agg(F.collect_list("places").alias("places")))
+               .groupBy("bucket").applyInArrow(_settle(buckets), PACKED))
     units = max(1, -(-size // (4 * UNIT_BYTES)))
-    spans = (with_places(docs, gather(answers))
+    spans = (with_places(docs, gathered(answers))
              .mapInArrow(_fetch(units), "unit int, row long, order long, start int, spans binary, bytes binary")
-             .groupBy("unit").applyInArrow(_index, "row long, places binary"))
+             .groupBy("unit").applyInArrow(_index(buckets), PACKED))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             n = len(block.data)
             steps = np.zeros(n + 1, np.int64)
             for first, parts in zip(block.bounds, block.batch["places"].to_pylist()):
-                for x in parts or ():
-                    span = np.frombuffer(x, np.int32).reshape(-1, 2) + first
-                    np.add.at(steps, span[:, 0], 1)
-                    np.add.at(steps, span[:, 1], -1)
+                span = np.frombuffer(parts or b"", np.int32).reshape(-1, 2) + first
+                np.add.at(steps, span[:, 0], 1)
+                np.add.at(steps, span[:, 1], -1)
             gone = np.cumsum(steps)[:n] > 0
             begins = gone.copy()
             inner = np.ones(n, bool)
@@ -296,7 +290,7 @@ def drop_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "text
     zero = F.lit(0).cast("long")
     schema = docs.select(key, F.encode("text", "UTF-8").alias("kept"), zero.alias("n_bytes"),
                          zero.alias("n_removed"), zero.alias("n_spans")).schema
-    return with_places(docs, gather(spans)).mapInArrow(cut, schema)
+    return with_places(docs, gathered(spans)).mapInArrow(cut, schema)
 
 
 def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
