@@ -76,3 +76,30 @@ def test_knn_requests_match_brute_force_cosine(spark, tiny):
         assert g["prediction"] == best
         assert g["top_similarity"] == np.float64(sims[order[0]]).item() or abs(
             g["top_similarity"] - sims[order[0]]) < 1e-9
+
+
+def test_approximate_recall_over_many_chunks(spark):
+    from topicloom.operators.neighbors import dense_knn_approx
+
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((30, 12)) * 2
+    x = centres[rng.integers(0, 30, 3000)] + rng.standard_normal((3000, 12))
+    df = spark.createDataFrame([(i, i % 2, v.tolist()) for i, v in enumerate(x)],
+                               "sample_id long, label int, x array<double>")
+    want = _brute([{"features": v, "sample_id": i, "label": i % 2} for i, v in enumerate(x)], 5)
+    got = {}
+    for r in dense_knn_approx(df, 12, 5, chunk_rows=200).collect():
+        got.setdefault(r["sample_id"], []).append(r["neighbor_id"])
+    assert np.mean([len(set(got[k]) & set(v)) / 5 for k, v in want.items()]) >= 0.9
+
+
+def test_rows_without_terms_are_nearer_than_unrelated_ones(spark):
+    from topicloom.operators.neighbors import sparse_knn_within_class
+
+    rows = [(1, "a", [0, 1], [0.8, 0.6]), (2, "a", [0, 1], [0.6, 0.8]), (3, "a", [5], [1.0]), (4, "a", [], []),
+            (5, "a", [], [])]
+    df = spark.createDataFrame(rows, "rid long, label string, idx array<int>, val array<double>")
+    got = {}
+    for r in sparse_knn_within_class(df, 2).orderBy("rid", "rank").collect():
+        got.setdefault(r["rid"], []).append(r["neighbor_id"])
+    assert got == {1: [2, 4], 2: [1, 4], 3: [4, 5], 4: [5, 1], 5: [4, 1]}

@@ -79,6 +79,11 @@ def _sparse_block_topk(q: pd.DataFrame, b: pd.DataFrame, k: int,
             else:
                 S = np.zeros((m, nb))
         if exclude_self:
+            # The distance of unit vectors falls with their cosine. A row without
+            # terms has distance 1 from them, as if the cosine were one half.
+            empty_q, empty_b = qlens == 0, blens == 0
+            S[:, empty_b] = 0.5
+            S[empty_q] = np.where(empty_b, 1.0, 0.5)
             S[qids[s:s + m, None] == b["record_id"].to_numpy()[None, :]] = -np.inf
         top = np.argsort(-S, axis=1, kind="stable")[:, :kk]
         sims = np.take_along_axis(S, top, axis=1)
@@ -94,10 +99,11 @@ def _sparse_block_topk(q: pd.DataFrame, b: pd.DataFrame, k: int,
 
 def sparse_knn_within_class(rows: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS
                             ) -> DataFrame:
-    """Top-k cosine neighbours of each row among the other rows of its class.
+    """The k nearest other rows of each row's class by Euclidean distance d.
 
-    ``rows``: (rid long, label, idx, val), L2-normalised. For unit vectors the
-    cosine order is the Euclidean order. Returns (rid, rank, neighbor_id, sim).
+    ``rows``: (rid long, label, idx, val), L2-normalised or without terms.
+    Returns (rid, rank, neighbor_id, sim) with sim = 1 - d^2 / 2, the cosine of
+    unit vectors.
     Blocks are cut per class, so a large class spreads over many tasks.
     """
     ship_package(rows.sparkSession)
@@ -231,36 +237,47 @@ def dense_knn_within_class(rows: DataFrame, k: int = 5, block_rows: int = 2000)
 
 
 def dense_knn_approx(rows: DataFrame, dims: int, k: int = 5, chunk_rows: int = 1000,
-                     reach: int = 1, seed: int = 42) -> DataFrame:
-    """Approximate same-class neighbours along a random projection.
+                     reach: int = 1, projections: int = 4, seed: int = 42) -> DataFrame:
+    """Approximate same-class neighbours along several random projections.
 
-    Rows are cut into chunks at per-class approximate quantiles of a random
-    projection, and each chunk is compared with the chunks within ``reach``.
-    Work per row is bounded by (2 * reach + 1) chunks instead of its class.
+    For each projection, a class is cut into chunks at its approximate
+    quantiles and each chunk is compared with those within ``reach``. The best
+    of all candidates stay: a neighbour is missed only if every projection
+    carries it away. Work per row is bounded by the chunks, not by the class.
     """
+    counts = rows.groupBy("label").agg(F.count("*").alias("_n"))
+    counts = counts.select("label", F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk_rows))
+                           .cast("int").alias("_nchunks"))
+    most = counts.agg(F.max("_nchunks")).first()[0] or 1
+    if most == 1:
+        projections = 1  # one chunk holds a whole class
     rng = np.random.default_rng(seed)
-    direction = rng.normal(size=dims)
-    direction /= np.linalg.norm(direction)
-    dv = F.array(*[F.lit(float(v)) for v in direction])
-    proj = F.aggregate(F.zip_with("x", dv, lambda a, b: a * b), F.lit(0.0), lambda s, t: s + t)
-    r = rows.withColumn("_p", proj)
-    counts = r.groupBy("label").agg(F.count("*").alias("_n"))
-    max_chunks = 4096
-    probs = [i / max_chunks for i in range(1, max_chunks)]
-    bounds = r.groupBy("label").agg(
-        F.percentile_approx("_p", probs, 10000).alias("_q")).join(counts, "label")
-    bounds = bounds.select("label", F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk_rows))
-                           .cast("int").alias("_nchunks"), "_q")
-    # keep C-1 evenly spaced cut points of the fine quantile grid
-    bounds = bounds.select("label", "_nchunks", F.transform(
+    found = None
+    for _ in range(projections):
+        direction = F.array(*[F.lit(float(v)) for v in rng.normal(size=dims)])
+        part = _knn_along(rows, direction, counts, most, k, reach)
+        found = part if found is None else found.union(part)
+    w = Window.partitionBy("sample_id").orderBy("distance", "neighbor_id")
+    return (found.select("sample_id", "neighbor_id", "distance").dropDuplicates(["sample_id", "neighbor_id"])
+            .withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+            .select("sample_id", "rank", "neighbor_id", "distance"))
+
+
+def _knn_along(rows: DataFrame, direction, counts: DataFrame, most: int, k: int,
+               reach: int) -> DataFrame:
+    """Neighbours found in chunks along one direction."""
+    place = F.aggregate(F.zip_with("x", direction, lambda a, b: a * b), F.lit(0.0), lambda s, t: s + t)
+    r = rows.withColumn("_p", place)
+    shares = [i / most for i in range(1, most)] or [0.5]
+    cuts = r.groupBy("label").agg(F.percentile_approx("_p", shares, max(10000, 20 * most)).alias("_q"))
+    # Every class takes as many evenly spaced cuts as it has chunks, less one.
+    cuts = cuts.join(counts, "label").select("label", "_nchunks", F.transform(
         F.sequence(F.lit(1), F.greatest(F.col("_nchunks") - 1, F.lit(1))),
-        lambda i: F.element_at("_q", F.least(F.lit(max_chunks - 1), F.greatest(
-            F.lit(1), (i * max_chunks / F.col("_nchunks")).cast("int"))))).alias("_cuts"))
-    r = r.join(bounded_broadcast(bounds, 100_000, "chunk cuts"), "label")
-    chunk = F.when(F.col("_nchunks") <= 1, F.lit(0)).otherwise(
-        F.size(F.filter("_cuts", lambda c: c < F.col("_p")))).cast("int")
-    r = r.withColumn("_c", chunk)
+        lambda i: F.element_at("_q", F.greatest(F.lit(1), F.floor(i * most / F.col("_nchunks")).cast("int")))
+    ).alias("_cuts"))
+    r = r.join(bounded_broadcast(cuts, 10_000, "chunk cuts"), "label")
+    r = r.withColumn("_c", F.when(F.col("_nchunks") <= 1, F.lit(0)).otherwise(
+        F.size(F.filter("_cuts", lambda c: c < F.col("_p")))).cast("int"))
     partners = F.sequence(F.greatest(F.lit(0), F.col("_c") - reach),
                           F.least(F.col("_nchunks") - 1, F.col("_c") + reach))
-    return _dense_pairs(r.select("label", "sample_id", "x", "_c", "_nchunks"), F.col("_c"),
-                        partners, k)
+    return _dense_pairs(r.select("label", "sample_id", "x", "_c", "_nchunks"), F.col("_c"), partners, k)

@@ -42,7 +42,8 @@ def smote(rows: DataFrame, k: int = 5, seed: int = 42,
     ).withColumn("u", F.when(nn > 0, uniform(seed, "smote-u", F.col("sample_id"), F.col("_s")))
                  .otherwise(F.lit(0.0)))
     if neighbors is None:
-        neighbors = dense_knn_within_class(rows, k)
+        # The largest class gets no synthetic rows and needs no neighbours.
+        neighbors = dense_knn_within_class(r.filter("_def > 0").select(*rows.columns), k)
     nb = neighbors.select(F.col("sample_id").alias("_b"), F.col("rank").alias("_j"),
                           "neighbor_id")
     syn = syn.join(nb, (syn["sample_id"] == nb["_b"]) & (syn["_j"] == nb["_j"]), "left") \
@@ -65,8 +66,7 @@ def smote(rows: DataFrame, k: int = 5, seed: int = 42,
 def smote_sparse(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """SMOTE on L2-normalised sparse rows (rid, label, idx, val).
 
-    Neighbours come from the within-class cosine search (the Euclidean order
-    for unit vectors); interpolation ``(1 - u) b + u m`` runs on the union of
+    Neighbours come from the within-class search, nearest first; interpolation ``(1 - u) b + u m`` runs on the union of
     both rows' terms. Returns originals and synthetic rows with the same
     columns plus ``synthetic``.
     """
@@ -88,7 +88,9 @@ def smote_sparse(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
                                     nn) + 1).cast("int")
     ).withColumn("u", F.when(nn > 0, uniform(seed, "smote-u", F.col("rid"), F.col("_s")))
                  .otherwise(F.lit(0.0)))
-    neigh = sparse_knn_within_class(rows, k).select(
+    # The largest class gets no synthetic rows and needs no neighbours.
+    needy = r.filter("_def > 0").select("rid", "label", "idx", "val")
+    neigh = sparse_knn_within_class(needy, k).select(
         F.col("rid").alias("_b"), F.col("rank").alias("_jn"), "neighbor_id")
     syn = syn.join(neigh, (syn["rid"] == neigh["_b"]) & (syn["_j"] == neigh["_jn"]), "left") \
         .drop("_b", "_jn")

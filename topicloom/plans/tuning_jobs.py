@@ -31,7 +31,7 @@ from topicloom.plans.common import CORPUS_KEY, corpus, work_dir
 from topicloom.plans.model_jobs import with_class_index
 from topicloom.plans.production_jobs import fit_calibrated_svm, params_path, split_corpus
 from topicloom.session import materialize, read_table
-from topicloom.sources.bundle import write_json
+from topicloom.sources.bundle import save_bundle, write_json
 
 NB_ALPHA = 0.1
 
@@ -390,7 +390,9 @@ def train_staged_cascade(spark: SparkSession, data_dir: str, targets=("Science &
                          seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Binary stages for the named classes, each with its own vocabulary and
     best-of candidate, then a soft vote of NB, one-vs-rest logistic and
-    calibrated one-vs-rest SVM for the rest; test accuracy and macro F1."""
+    calibrated one-vs-rest SVM for the rest; test accuracy and macro F1.
+
+    Every stage is saved as a bundle of its vocabulary and models."""
     split = split_corpus(spark, data_dir, 20000, seed)
     train = split.filter("split = 'train'").drop("split")
     test = split.filter("split = 'test'").drop("split")
@@ -403,10 +405,8 @@ def train_staged_cascade(spark: SparkSession, data_dir: str, targets=("Science &
         left = materialize(left.filter(F.col("category") != target))
         out.append((i, target, winner, f1, left.count()))
         stages.append((target, feat, W, b))
-        spark.createDataFrame([(i, target, winner, float(b[0]), W[0].tolist())],
-                              "stage int, target string, model string, bias double, "
-                              "weights array<double>").write.mode("overwrite").parquet(
-            f"{path}/stage{i}")
+        save_bundle(spark, f"{path}/stage{i}", feat.vocab, {winner: LinearModel(W, b, "margin", [target])},
+                    {"classes": [target]})
     rest_classes = sorted_classes(left)
     K = len(rest_classes)
     feat3 = TfidfFeaturizer.fit(left, CORPUS_KEY, TfidfSettings(max_features=20000))
@@ -416,6 +416,9 @@ def train_staged_cascade(spark: SparkSession, data_dir: str, targets=("Science &
     Wl, bl = _ovr_logistic(tr3, K, V3)
     svm = fit_calibrated_svm(tr3, rest_classes, V3, 0.01, 0.01, 50, 0.9)
     n3 = len(targets) + 1
+    save_bundle(spark, f"{path}/stage{n3}", feat3.vocab,
+                {"nb": nb, "logistic": LinearModel(Wl, bl, "ovr_sigmoid", rest_classes), "svm": svm},
+                {"classes": rest_classes})
     out.append((n3, "rest", "vote", None, 0))
     # score the test rows through the stages
     from topicloom.operators.vectors import linear_scores, class_of
