@@ -30,7 +30,8 @@ from topicloom.llm.textblocks import Block, _byte_values, blocks, mix, span_hash
 from topicloom.session import read_table, ship_package
 
 SPAN, ANCHOR = 100, 20
-UNIT_BYTES = 4 << 20
+UNIT_BYTES = 1 << 20
+COMPARED = 1 << 15
 _PLACE_BITS = np.uint64(28)
 
 
@@ -86,7 +87,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     while rank.max(initial=0) < n:
         key = rank.astype(np.uint64) << np.uint64(32)
         key[:max(n - length, 0)] |= rank[length:].astype(np.uint64)
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         changed[1:] = key[order[1:]] != key[order[:-1]]
         rank[order] = np.cumsum(changed)
         length *= 2
@@ -109,15 +110,16 @@ def match_lengths(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(head)[1:]
     left, right = order[at - 1], order[at]
     same, padded = np.zeros(len(at), np.int64), np.append(text, np.zeros(64, np.uint8))
-    open_ = np.arange(len(at))
-    while len(open_):
-        a, b = left[open_] + same[open_], right[open_] + same[open_]
-        grid = np.arange(32)
-        equal = padded[np.minimum(a[:, None] + grid, n + 31)] == padded[np.minimum(b[:, None] + grid, n + 31)]
-        equal &= np.maximum(a, b)[:, None] + grid < n
-        more = np.where(equal.all(1), 32, equal.argmin(1))
-        same[open_] += more
-        open_ = open_[more == 32]
+    grid = np.arange(32)
+    for first in range(0, len(at), COMPARED):
+        unsure = np.arange(first, min(first + COMPARED, len(at)))
+        while len(unsure):
+            a, b = left[unsure] + same[unsure], right[unsure] + same[unsure]
+            equal = padded[np.minimum(a[:, None] + grid, n + 31)] == padded[np.minimum(b[:, None] + grid, n + 31)]
+            equal &= np.maximum(a, b)[:, None] + grid < n
+            more = np.where(equal.all(1), 32, equal.argmin(1))
+            same[unsure] += more
+            unsure = unsure[more == 32]
     known[right] = same
     sampled = np.flatnonzero(known >= 0)
     since = np.searchsorted(sampled, np.arange(n), "right") - 1
