@@ -118,6 +118,27 @@ def cap_classes(spark: SparkSession, data_dir: str, caps: dict | None = None,
         "source", "record_id", "category")
 
 
+SOURCE_CAPS = {"news_feed": (3500, ("Politics", "Science & Tech"))}
+
+
+def merge_capped_sources(spark: SparkSession, data_dir: str, source_caps: dict | None = None,
+                         caps: dict | None = None, seed: int = 42) -> DataFrame:
+    """The merged corpus with the main feed cut down before the union.
+
+    ``source_caps`` gives, for a source, the rows that each category may keep
+    and the categories that keep all. ``caps`` then limits categories over all
+    sources. Capping the main feed alone lets small feeds keep every row.
+    """
+    merged = corpus(spark, data_dir)
+    for source, (limit, exempt) in (SOURCE_CAPS if source_caps is None else source_caps).items():
+        capped = (F.col("source") == source) & ~F.col("category").isin(*exempt)
+        merged = merged.where(~capped).unionByName(
+            sampling.cap_per_class(merged.where(capped), limit, seed).select(merged.columns))
+    caps = {"Politics": 75000, "Science & Tech": 75000} if caps is None else caps
+    return sampling.cap_classes(merged, caps, None, seed).select(
+        "source", "record_id", "text_raw", "category")
+
+
 def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
                      seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Train/test split with exact per-class test counts, saved for reuse."""
