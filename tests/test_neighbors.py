@@ -1,7 +1,6 @@
 """Neighbour search against brute force, approximate recall, SMOTE laws."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from topicloom.plans import neighbor_jobs
 from topicloom.plans.dense_jobs import dense_rows

@@ -8,7 +8,6 @@ text plus the partial-aggregated term statistics for the vocabulary.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -191,12 +190,3 @@ def apply_scaler(df: DataFrame, params: dict, col: str = "features",
     sc = F.array(*[F.lit(v) for v in params["scale"]])
     return df.withColumn(out, F.transform(
         F.col(col), lambda x, i: (x - F.element_at(sh, i + 1)) / F.element_at(sc, i + 1)))
-
-
-def l2_normalize(a) -> F.Column:
-    n = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(n == 0, a).otherwise(F.transform(a, lambda x: x / n))
-
-
-def idf_value(n_docs: int, df: int) -> float:
-    return math.log((1 + n_docs) / (1 + df)) + 1

@@ -15,10 +15,8 @@ Supported objectives (``n`` rows, sample weights ``s``):
 * ``hinge``    - one-vs-rest L2 hinge: violators (y f < 1) contribute
   -s y x; the penalty gradient is ``reg * W / n``.
 
-Mini-batch Adam (``batch_size``) runs local steps inside each partition over
-seeded batches and averages weights and moments across partitions once per
-epoch (iterative parameter mixing), so an epoch costs one Spark job whatever
-the batch size.
+Every step sums the gradients of all rows, so results do not depend on how rows
+are partitioned.
 """
 
 from __future__ import annotations
@@ -168,19 +166,15 @@ class Solver:
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-8
-    batch_size: int | None = None
-    seed: int = 42
     loss_epochs: tuple = ()   # epochs after which to record the training loss
     snapshots: tuple = ()     # epochs after which to keep a copy of the weights
-    sync_every: int = 5       # mini-batch: epochs between averaging across partitions
 
 
 SMALL_WEIGHTS = 20000
 
 
 class GradientTrainer:
-    """Runs a fixed number of full-batch (or per-epoch averaged mini-batch)
-    steps of one objective over cached blocks."""
+    """Runs a fixed number of full-batch steps of one objective over cached blocks."""
 
     def __init__(self, blocks, n_rows, n_features: int):
         self.blocks = blocks
@@ -300,8 +294,6 @@ class GradientTrainer:
         mb, vb = np.zeros_like(b), np.zeros_like(b)
         history = []
         s = solver
-        if s.batch_size:
-            return self._fit_minibatch(obj, s)
         for t in range(1, s.epochs + 1):
             gW, gb = self._full_gradient(W, b, obj)
             nn = self.n
@@ -327,91 +319,6 @@ class GradientTrainer:
                 self.snapshots[t] = (W.copy(), b.copy())
         return W, b, history
 
-    def _fit_minibatch(self, obj: Objective, s: Solver):
-        K, d, n = obj.n_out, self.d, self.n
-        state = (np.zeros((K, d)), np.zeros(K), np.zeros((K, d)), np.zeros((K, d)),
-                 np.zeros(K), np.zeros(K), 0)
-        history = []
-        o = obj
-        epoch = 0
-        while epoch < s.epochs:
-            first = epoch + 1
-            last = min(s.epochs, epoch + s.sync_every)
-            marks = [e for e in range(first, last + 1)
-                     if e in s.loss_epochs or e in s.snapshots]
-            if marks:
-                last = min(last, marks[0])
-            bc = self.sc.broadcast(state)
-
-            def local(it, first=first, last=last):
-                W, b, mW, vW, mb, vb = [x.copy() for x in bc.value[:6]]
-                t = bc.value[6]
-                blocks = list(it)
-                rows = sum(len(blk.y) for blk in blocks)
-                steps = 0
-                for ep in range(first, last + 1):
-                    for blk in blocks:
-                        rng = np.random.default_rng([s.seed, ep, blk.tag])
-                        order = rng.permutation(len(blk.y))
-                        for start in range(0, len(order), s.batch_size):
-                            sub = blk.take(order[start:start + s.batch_size])
-                            t += 1
-                            steps += 1
-                            _adam_minibatch_step(sub, W, b, mW, vW, mb, vb, t, o, s, n)
-                if rows:
-                    yield (W * rows, b * rows, mW * rows, vW * rows, mb * rows, vb * rows,
-                           rows, steps * rows)
-
-            tot = self.blocks.mapPartitions(local).treeReduce(
-                lambda a, c: tuple(x + y for x, y in zip(a, c)))
-            bc.unpersist()
-            r = tot[6]
-            state = (tot[0] / r, tot[1] / r, tot[2] / r, tot[3] / r, tot[4] / r,
-                     tot[5] / r, state[6] + int(round(tot[7] / r)))
-            epoch = last
-            if epoch in s.loss_epochs:
-                history.append((epoch, self.loss(state[0], state[1], obj)))
-            if epoch in s.snapshots:
-                self.snapshots[epoch] = (state[0].copy(), state[1].copy())
-        return state[0], state[1], history
-
-
-def _adam_minibatch_step(sub: Block, W, b, mW, vW, mb, vb, t: int, o: Objective,
-                         s: Solver, n: int) -> None:
-    """One Adam step on a mini-batch, updating the arrays in place.
-
-    The data gradient touches only the batch's columns; the L2 term and the
-    moment decay are dense."""
-    m = len(sub.y)
-    R, _, _ = _residual(sub, W, b, o.loss, o.n_out, o.wpos, o.wneg, o.wclass, o.data_scale,
-                        o.pos_class)
-    g = W * (o.reg / n) if o.reg else np.zeros_like(W)
-    if sub.sparse:
-        if len(sub.indices):
-            sub.prepare()
-            uniq, st, sr, sd = sub._csc
-            RT = np.ascontiguousarray(R.T)
-            for k in range(R.shape[1]):
-                g[k, uniq] += np.add.reduceat(RT[k][sr] * sd, st) / m
-    else:
-        g += (R.T @ sub.X) / m
-    gb = R.sum(axis=0) / m
-    c1, c2 = 1 - s.beta1 ** t, 1 - s.beta2 ** t
-    mW *= s.beta1
-    mW += (1 - s.beta1) * g
-    vW *= s.beta2
-    g *= g
-    vW += (1 - s.beta2) * g
-    np.sqrt(vW / c2, out=g)
-    g += s.eps
-    np.divide(mW / c1, g, out=g)
-    W -= s.lr * g
-    mb *= s.beta1
-    mb += (1 - s.beta1) * gb
-    vb *= s.beta2
-    vb += (1 - s.beta2) * gb * gb
-    b -= s.lr * (mb / c1) / (np.sqrt(vb / c2) + s.eps)
-
 
 def balanced_ovr_weights(counts: np.ndarray) -> tuple[list, list]:
     """Per-class positive and negative weights n / (2 n_pos), n / (2 n_neg)."""

@@ -7,9 +7,7 @@ an attention mask.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from topicloom.session import ship_package
 

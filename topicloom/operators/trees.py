@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,10 +87,3 @@ def forest_prediction(votes1: Column, p_forest: Column, trees: int) -> Column:
     half = trees / 2
     return (F.when(votes1 > half, 1).when(votes1 < half, 0)
             .otherwise(F.when(p_forest > 0.5, 1).otherwise(0)))
-
-
-def mllib_probability(model, df: DataFrame, col: str = "x") -> DataFrame:
-    data = df.withColumn("fv", array_to_vector(col))
-    return model.transform(data).withColumn(
-        "p_mllib", vector_to_array("probability")[1]).drop("fv", "rawPrediction",
-                                                            "probability", "prediction")

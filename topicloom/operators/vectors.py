@@ -48,21 +48,6 @@ class Block:
         X = np.asarray([np.asarray(r, dtype=float) for r in rows]) if len(rows) else None
         return cls(y, X=X, tag=tag)
 
-    def take(self, sel: np.ndarray) -> "Block":
-        y = self.y[sel] if self.y is not None else None
-        M = self.M[sel] if self.M is not None else None
-        if not self.sparse:
-            return Block(y, X=self.X[sel], tag=self.tag, M=M)
-        starts, ends = self.indptr[sel], self.indptr[sel + 1]
-        lens = ends - starts
-        indptr = np.zeros(len(sel) + 1, dtype=np.int64)
-        np.cumsum(lens, out=indptr[1:])
-        if indptr[-1]:
-            pos = np.concatenate([np.arange(s, e) for s, e in zip(starts, ends)])
-        else:
-            pos = np.zeros(0, dtype=np.int64)
-        return Block(y, indptr, self.indices[pos], self.data[pos], tag=self.tag, M=M)
-
     def row_ids(self) -> np.ndarray:
         r = getattr(self, "_rows", None)
         if r is None:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from topicloom.functions import clean_text
 from topicloom.operators import audit, corpus as corpus_ops, sampling
 from topicloom.operators.features import extract_ngrams as ngram_rows
-from topicloom.plans.common import CORPUS_KEY, corpus, feeds, requests, work_dir
-from topicloom.session import materialize, read_table
+from topicloom.plans.common import CORPUS_KEY, corpus, feeds, requests
+from topicloom.session import materialize, read_table, work_dir
 from topicloom.sources.files import write_corpus_csv
 
 

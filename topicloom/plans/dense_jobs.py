@@ -4,7 +4,6 @@ and scoring from exported parameter tables."""
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,7 @@ from topicloom.operators.bayes import fit_gaussian_nb, gaussian_joint
 from topicloom.operators.features import apply_scaler, fit_scaler
 from topicloom.operators.linear import GradientTrainer, Objective, Solver
 from topicloom.operators import trees
-from topicloom.plans.common import work_dir
-from topicloom.session import materialize, read_table
+from topicloom.session import materialize, read_table, work_dir
 
 DIMS = 30
 

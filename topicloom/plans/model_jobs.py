@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from topicloom.functions import clean_text, is_blank, normalize_probs
+from topicloom.functions import clean_text, is_blank
 from topicloom.operators import metrics
 from topicloom.operators.bayes import fit_multinomial_nb
 from topicloom.operators.corpus import NOISY_FEED, sorted_classes, taxonomy_for

@@ -26,9 +26,9 @@ from topicloom.operators.linear import (
 from topicloom.operators.resample import smote_sparse
 from topicloom.operators.scoring import BundleScorer, vote_and_explain
 from topicloom.operators.vectors import class_of, linear_scores
-from topicloom.plans.common import CORPUS_KEY, corpus, work_dir
+from topicloom.plans.common import CORPUS_KEY, corpus
 from topicloom.plans.model_jobs import fit_softmax, with_class_index
-from topicloom.session import materialize, model_home, path_exists, read_table
+from topicloom.session import materialize, model_home, path_exists, read_table, work_dir
 from topicloom.sources import bundle as bundle_io
 from topicloom.streaming.requests import start_request_stream
 

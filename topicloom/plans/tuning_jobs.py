@@ -27,10 +27,10 @@ from topicloom.operators.linear import (
     balanced_ovr_weights, fit_multinomial, link_fn)
 from topicloom.operators.resample import smote_sparse
 from topicloom.operators.vectors import margins
-from topicloom.plans.common import CORPUS_KEY, corpus, work_dir
+from topicloom.plans.common import CORPUS_KEY, corpus
 from topicloom.plans.model_jobs import with_class_index
 from topicloom.plans.production_jobs import fit_calibrated_svm, params_path, split_corpus
-from topicloom.session import materialize, read_table
+from topicloom.session import materialize, read_table, work_dir
 from topicloom.sources.bundle import save_bundle, write_json
 
 NB_ALPHA = 0.1
