@@ -1,8 +1,10 @@
 """Production bundle: batch and stream agree, round trip, stored features."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from topicloom.plans import production_jobs as pj
+from topicloom.sources.bundle import write_json
 
 
 def test_stream_equals_batch(spark, tiny):
@@ -43,3 +45,20 @@ def test_model_info_metrics_match_report(spark, tiny):
     info = {(r["kind"], r["name"]): r for r in pj.model_info(spark, tiny).collect()}
     assert abs(info[("metric", "test_accuracy")]["number"] - report["accuracy"]["f1"]) < 1e-12
     assert abs(info[("metric", "macro_f1")]["number"] - report["macro avg"]["f1"]) < 1e-12
+
+
+def test_tuned_parameters_are_found_and_unknown_ones_rejected(spark, tmp_path):
+    data = str(tmp_path)
+    path = pj.params_path(spark, data)
+    assert pj.load_params(spark, path) == pj.DEFAULT_PARAMS
+    write_json(spark, path, {"nb": {"alpha": 0.7}, "cv_scores": {"nb": 0.5}})
+    assert pj.load_params(spark, path)["nb"] == {"alpha": 0.7}
+    write_json(spark, path, {"svm": {"lambda_param": 1.0}})
+    with pytest.raises(ValueError, match="lambda_param"):
+        pj.load_params(spark, path)
+
+
+def test_a_named_folder_must_hold_a_model(spark, tiny, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        pj.predict_articles(spark, tiny, model_dir=f"{tmp_path}/none")
+    assert pj.params_path(spark, tiny) == pj.params_path(spark.newSession(), tiny + "/")
