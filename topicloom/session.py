@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +93,12 @@ def model_home(spark: SparkSession) -> str:
     It is the folder set as ``spark.checkpoint.dir`` itself; Spark gives each
     session a folder of its own below it for checkpoints.
     """
-    return spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark, "models")
+    home = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    if home:
+        return home
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("no folder for models: pass one or set spark.checkpoint.dir")
+    return f"{tempfile.gettempdir()}/topicloom-{spark.sparkContext.applicationId}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -122,7 +129,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -133,12 +140,8 @@ def ship_package(spark: SparkSession) -> None:
     installed there), nothing is shipped; otherwise a zip of it is added with
     ``addPyFile``, Spark's standard way to distribute Python modules.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
