@@ -102,3 +102,22 @@ def test_rows_without_terms_are_nearer_than_unrelated_ones(spark):
     for r in sparse_knn_within_class(df, 2).orderBy("rid", "rank").collect():
         got.setdefault(r["rid"], []).append(r["neighbor_id"])
     assert got == {1: [2, 4], 2: [1, 4], 3: [4, 5], 4: [5, 1], 5: [4, 1]}
+
+
+def test_approximate_recall_in_a_large_class(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from topicloom.operators.neighbors import dense_knn_approx
+
+    n, dims = 100_000, 30
+    x = np.random.default_rng(6).standard_normal((n, dims)) / np.sqrt(np.arange(1, dims + 1))
+    column = pa.ListArray.from_arrays(np.arange(0, n * dims + 1, dims, dtype=np.int32), x.ravel())
+    pq.write_table(pa.table({"sample_id": np.arange(n), "label": np.zeros(n, np.int32), "x": column}),
+                   tmp_path / "rows.parquet")
+    found = dense_knn_approx(spark.read.parquet(str(tmp_path / "rows.parquet")), dims)
+    got = {}
+    for r in found.where("sample_id < 200").collect():
+        got.setdefault(r["sample_id"], set()).add(r["neighbor_id"])
+    hits = [len(got[i] & set(np.argsort(((x - x[i]) ** 2).sum(axis=1))[1:6])) for i in range(200)]
+    assert np.mean(hits) / 5 >= 0.9

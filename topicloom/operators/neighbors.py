@@ -10,14 +10,15 @@ all-pairs table is ever written out.
 * Sparse cosine (TF-IDF): base blocks are indexed by term; a query touches only
   the postings of its own terms.
 * Dense Euclidean within a class: exact distances, self excluded.
-* Approximate dense: rows are ordered along a random projection (cut at
-  per-class approximate quantiles, no sort) and each chunk is compared only
-  with nearby chunks.
+* Approximate dense: a class is cut into cells around learned centres and each
+  row is compared with the cells nearest to it, as many as a sample of the class
+  shows to hold the neighbours.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from topicloom.session import bounded_broadcast, ship_package
+from topicloom.session import bounded_broadcast, materialize, ship_package
 
 BLOCK_ROWS = 4000
 CELL_LIMIT = 4_000_000
+MAX_CENTRES, SAMPLE_PER_CENTRE = 4096, 40
 
 
 def _n_blocks(n: int, block_rows: int) -> int:
@@ -175,6 +177,11 @@ def majority_label(neigh: DataFrame, key: str = "qid") -> DataFrame:
                                       F.col("votes").cast("int"), "top_similarity")
 
 
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances between the rows of a and b, up to rounding."""
+    return (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * (a @ b.T)
+
+
 def _dense_block_topk(q: pd.DataFrame, b: pd.DataFrame, k: int) -> pd.DataFrame:
     cols = ["sample_id", "neighbor_id", "distance"]
     if q.empty or b.empty:
@@ -184,17 +191,23 @@ def _dense_block_topk(q: pd.DataFrame, b: pd.DataFrame, k: int) -> pd.DataFrame:
     ib = b["sample_id"].to_numpy()
     Xq = np.stack([np.asarray(a, dtype=float) for a in q["x"]])
     iq = q["sample_id"].to_numpy()
-    kk = min(k, len(ib))
+    # Squares of centred rows find the candidates; exact distances then rank them.
+    centre = np.where(np.isfinite(Xb), Xb, 0).mean(axis=0)
+    Cq, Cb = Xq - centre, Xb - centre
     outs, outn, outd = [], [], []
-    step = max(1, CELL_LIMIT // (len(ib) * Xb.shape[1]))
+    step = max(1, CELL_LIMIT // len(ib))
     for s in range(0, len(iq), step):
-        D = np.sqrt(((Xq[s:s + step, None, :] - Xb[None, :, :]) ** 2).sum(axis=2))
-        D[iq[s:s + step, None] == ib[None, :]] = np.inf
-        top = np.argsort(D, axis=1, kind="stable")[:, :kk]
-        d = np.take_along_axis(D, top, axis=1)
-        keep = np.isfinite(d)
-        outs.append(np.repeat(iq[s:s + step], kk)[keep.reshape(-1)])
-        outn.append(ib[top][keep])
+        rough = _squares(Cq[s:s + step], Cb)
+        slack = 1e-12 * np.abs(rough).max(axis=1, initial=0, where=np.isfinite(rough))
+        rough[~np.isfinite(rough) | (iq[s:s + step, None] == ib[None, :])] = np.inf
+        last = np.partition(rough, min(k, len(ib)) - 1, axis=1)[:, min(k, len(ib)) - 1]
+        at, near = np.nonzero((rough <= (last + slack)[:, None]) & (rough < np.inf))
+        d = np.sqrt(((Xq[s + at] - Xb[near]) ** 2).sum(axis=1))
+        order = np.lexsort((near, d, at))
+        at, near, d = at[order], near[order], d[order]
+        keep = np.arange(len(at)) - np.searchsorted(at, at) < k
+        outs.append(iq[s + at[keep]])
+        outn.append(ib[near[keep]])
         outd.append(d[keep])
     return pd.DataFrame({"sample_id": np.concatenate(outs), "neighbor_id": np.concatenate(outn),
                          "distance": np.concatenate(outd)})
@@ -202,19 +215,23 @@ def _dense_block_topk(q: pd.DataFrame, b: pd.DataFrame, k: int) -> pd.DataFrame:
 
 def _dense_pairs(rows: DataFrame, q_block, b_blocks, k: int) -> DataFrame:
     """Run the dense top-k over (label, qb, bb) pairs and keep the best k."""
-    ship_package(rows.sparkSession)
     q = rows.withColumn("qb", q_block).withColumn("bb", F.explode(b_blocks))
     # fresh attribute ids for the base side, which comes from the same rows
     b = rows.select(*[F.col(c).alias(c) for c in rows.columns])
     b = b.withColumn("bb", q_block).withColumn("qb", F.explode(b_blocks))
+    return _dense_best(q, b, ["label", "qb", "bb"], k)
+
+
+def _dense_best(q: DataFrame, b: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Compare query and base rows with equal ``keys`` and keep the best k."""
+    ship_package(q.sparkSession)
     schema = "sample_id long, neighbor_id long, distance double"
 
     def fn(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
         return _dense_block_topk(qdf, bdf, k)
 
-    cand = (q.select("label", "qb", "bb", "sample_id", "x").groupBy("label", "qb", "bb")
-            .cogroup(b.select("label", "qb", "bb", "sample_id", "x")
-                     .groupBy("label", "qb", "bb"))
+    cand = (q.select(*keys, "sample_id", "x").groupBy(*keys)
+            .cogroup(b.select(*keys, "sample_id", "x").groupBy(*keys))
             .applyInPandas(fn, schema))
     w = Window.partitionBy("sample_id").orderBy("distance", "neighbor_id")
     return (cand.dropDuplicates(["sample_id", "neighbor_id"])
@@ -236,48 +253,100 @@ def dense_knn_within_class(rows: DataFrame, k: int = 5, block_rows: int = 2000)
     return _dense_pairs(r, qb, F.sequence(F.lit(0), F.col("_B") - 1), k)
 
 
-def dense_knn_approx(rows: DataFrame, dims: int, k: int = 5, chunk_rows: int = 1000,
-                     reach: int = 1, projections: int = 4, seed: int = 42) -> DataFrame:
-    """Approximate same-class neighbours along several random projections.
+def _fit_cells(x: np.ndarray, n_cells: int, k: int, recall: float, seed: int
+               ) -> tuple[np.ndarray, np.ndarray, int]:
+    """Centres of cells, sample rows in each, and how many cells to search.
 
-    For each projection, a class is cut into chunks at its approximate
-    quantiles and each chunk is compared with those within ``reach``. The best
-    of all candidates stay: a neighbour is missed only if every projection
-    carries it away. Work per row is bounded by the chunks, not by the class.
+    The neighbours of a row within the sample lie further away than those among
+    all rows, so the cells that hold the former suffice for the latter.
     """
-    counts = rows.groupBy("label").agg(F.count("*").alias("_n"))
-    counts = counts.select("label", F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk_rows))
-                           .cast("int").alias("_nchunks"))
-    most = counts.agg(F.max("_nchunks")).first()[0] or 1
-    if most == 1:
-        projections = 1  # one chunk holds a whole class
     rng = np.random.default_rng(seed)
-    found = None
-    for _ in range(projections):
-        direction = F.array(*[F.lit(float(v)) for v in rng.normal(size=dims)])
-        part = _knn_along(rows, direction, counts, most, k, reach)
-        found = part if found is None else found.union(part)
-    w = Window.partitionBy("sample_id").orderBy("distance", "neighbor_id")
-    return (found.select("sample_id", "neighbor_id", "distance").dropDuplicates(["sample_id", "neighbor_id"])
-            .withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-            .select("sample_id", "rank", "neighbor_id", "distance"))
-
-
-def _knn_along(rows: DataFrame, direction, counts: DataFrame, most: int, k: int,
-               reach: int) -> DataFrame:
-    """Neighbours found in chunks along one direction."""
-    place = F.aggregate(F.zip_with("x", direction, lambda a, b: a * b), F.lit(0.0), lambda s, t: s + t)
-    r = rows.withColumn("_p", place)
-    shares = [i / most for i in range(1, most)] or [0.5]
-    cuts = r.groupBy("label").agg(F.percentile_approx("_p", shares, max(10000, 20 * most)).alias("_q"))
-    # Every class takes as many evenly spaced cuts as it has chunks, less one.
-    cuts = cuts.join(counts, "label").select("label", "_nchunks", F.transform(
-        F.sequence(F.lit(1), F.greatest(F.col("_nchunks") - 1, F.lit(1))),
-        lambda i: F.element_at("_q", F.greatest(F.lit(1), F.floor(i * most / F.col("_nchunks")).cast("int")))
-    ).alias("_cuts"))
-    r = r.join(bounded_broadcast(cuts, 10_000, "chunk cuts"), "label")
-    r = r.withColumn("_c", F.when(F.col("_nchunks") <= 1, F.lit(0)).otherwise(
-        F.size(F.filter("_cuts", lambda c: c < F.col("_p")))).cast("int"))
-    partners = F.sequence(F.greatest(F.lit(0), F.col("_c") - reach),
-                          F.least(F.col("_nchunks") - 1, F.col("_c") + reach))
-    return _dense_pairs(r.select("label", "sample_id", "x", "_c", "_nchunks"), F.col("_c"), partners, k)
+    centres = rng.permutation(np.unique(x, axis=0))[:n_cells]
+    step = max(1, CELL_LIMIT // max(len(x), len(centres)))
+
+    def own_cells() -> np.ndarray:
+        return np.concatenate([_squares(x[i:i + step], centres).argmin(axis=1)
+                               for i in range(0, len(x), step)])
+
+    for _ in range(6):
+        own = own_cells()
+        order = np.argsort(own, kind="stable")
+        filled, first, sizes = np.unique(own[order], return_index=True, return_counts=True)
+        centres[filled] = np.add.reduceat(x[order], first) / sizes[:, None]
+    own = own_cells()
+    ranks = []
+    asked = rng.permutation(len(x))[:500]
+    for at in np.split(asked, range(step, len(asked), step)):
+        d = _squares(x[at], x)
+        d[np.arange(len(at)), at] = np.inf
+        near = np.argsort(d, axis=1)[:, :min(k, len(x) - 1)]
+        place = _squares(x[at], centres).argsort(axis=1).argsort(axis=1)
+        ranks.append(np.take_along_axis(place, own[near], axis=1).ravel())
+    probes = int(np.quantile(np.concatenate(ranks), recall, method="higher")) + 1
+    return centres, np.bincount(own, minlength=len(centres)), probes
+
+
+def _nearest_cells(x: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int, k: int
+                   ) -> list[np.ndarray]:
+    """The cells to search for each row, its own first; together they hold more than k rows."""
+    out = []
+    step = max(1, CELL_LIMIT // len(centres))
+    for s in range(0, len(x), step):
+        order = np.argsort(_squares(x[s:s + step], centres), axis=1, kind="stable")
+        enough = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
+        out += [o[:max(n, probes)].astype(np.int32) for o, n in zip(order, enough)]
+    return out
+
+
+def dense_knn_approx(rows: DataFrame, dims: int, k: int = 5, chunk_rows: int = 1000,
+                     recall: float = 0.97, seed: int = 42) -> DataFrame:
+    """Approximate same-class neighbours among the cells nearest to each row.
+
+    A class is cut into cells of about ``chunk_rows`` rows (more if it would take
+    over ``MAX_CENTRES``) around k-means centres of a sample. The sample also
+    tells how many cells to search to find a share of ``recall`` of the
+    neighbours, so large classes and many dimensions get a wider search. A class
+    of one cell is searched whole.
+    """
+    ship_package(rows.sparkSession)
+    rows = rows.where(F.col("label").isNotNull()).select("label", "sample_id", "x")
+    counts = rows.groupBy("label").agg(F.count("*").alias("_n")).select(
+        "label", "_n", F.least(F.lit(MAX_CENTRES), F.ceil(F.col("_n") / chunk_rows)).cast("int").alias("_cells"))
+    share = F.pmod(F.xxhash64("sample_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    sample = (rows.join(bounded_broadcast(counts.where("_cells > 1"), 100_000, "class cells"), "label")
+              .where(share * F.col("_n") < SAMPLE_PER_CENTRE * F.col("_cells")))
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(part.sort_values("sample_id")["x"])
+        centres, sizes, probes = _fit_cells(x, int(part["_cells"].iloc[0]), k, recall, seed)
+        return pd.DataFrame({"label": part["label"].iloc[:1], "centres": [centres.ravel()],
+                             "sizes": [sizes], "probes": [probes]})
+
+    label = rows.schema["label"].dataType.simpleString()
+    fitted = sample.groupBy("label").applyInPandas(
+        fit, f"label {label}, centres array<double>, sizes array<long>, probes int").collect()
+    cells = rows.sparkSession.sparkContext.broadcast({
+        r["label"]: (np.array(r["centres"]).reshape(-1, dims), np.array(r["sizes"]), r["probes"]) for r in fitted})
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, part in batch.groupby("label"):
+                found = ([np.zeros(1, np.int32)] * len(part) if name not in cells.value
+                         else _nearest_cells(np.stack(part["x"]), *cells.value[name], k))
+                yield part.assign(cells=found)
+
+    placed = materialize(rows.mapInPandas(
+        assign, f"label {label}, sample_id long, x array<double>, cells array<int>"))
+    asked = placed.select("label", "sample_id", "x", F.posexplode("cells").alias("nth", "cell"))
+    # Crowded cells are cut into blocks on both sides.
+    blocks = asked.groupBy("label", "cell").agg(
+        F.ceil(F.count("*") / (5 * BLOCK_ROWS)).cast("int").alias("_Q"),
+        F.greatest(F.lit(1), F.ceil(F.count_if(F.col("nth") == 0) / BLOCK_ROWS)).cast("int").alias("_B"))
+    blocks = bounded_broadcast(materialize(blocks), what="cell blocks")
+    block = lambda n: F.pmod(F.xxhash64("sample_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    q = asked.join(blocks, ["label", "cell"]).withColumn("qb", block("_Q")).withColumn("bb", every("_B"))
+    # fresh attribute ids for the base side, which comes from the same rows
+    b = (placed.select(*[F.col(c).alias(c) for c in rows.columns], F.element_at("cells", 1).alias("cell"))
+         .join(blocks, ["label", "cell"]).withColumn("bb", block("_B")).withColumn("qb", every("_Q")))
+    return _dense_best(q, b, ["label", "cell", "qb", "bb"], k)
