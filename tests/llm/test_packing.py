@@ -24,6 +24,16 @@ def test_encoder_equals_the_tokenizer_on_odd_text():
         assert own.decode(own.encode(text)) == text
 
 
+def test_encoder_keeps_runs_of_mixed_white_space_whole():
+    rng, own, other = random.Random(9), encoder(vocabulary_path()), tokenizer()
+    texts = ["a \u00a0 \u00a0 b", "a \n \n b", "a b\n ", "a \u3000 \u2003 ", " \u00a0 \u00a0a b"]
+    texts += ["".join(rng.choices(" \u00a0\n\t\u2003\x1c\x85a.", [8, 6, 2, 1, 1, 1, 1, 2, 1], k=rng.randrange(25)))
+              for _ in range(5000)]
+    for text in texts:
+        want = other.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == want, repr(text)
+
+
 def test_packing_is_gapless_and_near_the_least_count(spark):
     rng = random.Random(2)
     sizes = np.array([rng.randrange(1, 300) for _ in range(4000)])

@@ -2,14 +2,17 @@
 
 The vocabulary is read from a rank file (one base64 token and its id per line)
 in a folder that the caller names; without one, the environment variable
-``TOKENIZER_DIR`` names it. Tokens never span a space followed by a word, so
-the ids of each space-separated piece are kept and most words cost one lookup.
+``TOKENIZER_DIR`` names it. No token reaches over the front of a space that
+stands beside a word; only a space between other white space (no-break spaces and
+line ends too) can be inside one. Texts are cut at the former, and the ids of
+each piece are kept, so most words cost one lookup.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from functools import cache
 
@@ -19,6 +22,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = {"<|endoftext|>": 50256}
 KEPT_PIECES = 200_000
+_BEFORE_WHITE = re.compile(r" (?!\S)")
+_BESIDE_WORD = re.compile(r"(?<=\S) | (?=\S)")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -50,11 +55,9 @@ class TextEncoder(dict):
         """Ids of ``text``; its control strings are one id each if ``special``."""
         if special and any(x in text for x in END_OF_TEXT):
             return array("I", self.bpe.encode(text, allowed_special="all")).tobytes()
-        first, _, rest = text.partition(" ")
-        if not rest or "  " in text:
-            return array("I", self.bpe.encode_ordinary(text)).tobytes()
-        first = array("I", self.bpe.encode_ordinary(first)).tobytes()
-        return first + b"".join(map(self.__getitem__, rest.split(" ")))
+        pieces = _BESIDE_WORD.split(text) if _BEFORE_WHITE.search(text) else text.split(" ")
+        first = array("I", self.bpe.encode_ordinary(pieces[0])).tobytes()
+        return first + b"".join(map(self.__getitem__, pieces[1:]))
 
     def decode(self, ids: bytes) -> str:
         return self.bpe.decode(array("I", ids).tolist())
