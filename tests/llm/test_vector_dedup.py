@@ -1,3 +1,5 @@
+import tempfile
+
 import numpy as np
 
 from topicloom.llm import vector_dedup
@@ -49,3 +51,20 @@ def test_links_and_components(spark, monkeypatch):
     assert np.mean([got[k]["component_id"] == up[k] for k in up]) > 0.98
     assert all(r["kept"] == (r["component_id"] == k) for k, r in got.items())
     assert near_vectors(df.limit(0)).count() == 0
+
+
+def test_near_copies_spread_over_bounded_units(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 20)
+    monkeypatch.setattr(vector_dedup, "UNIT_ROWS", 500)
+    compare, folder = vector_dedup._compare(0.98), str(tmp_path)
+
+    def noted(unit):
+        tempfile.mkstemp(prefix=f"{unit.num_rows}-", dir=folder)
+        return compare(unit)
+
+    monkeypatch.setattr(vector_dedup, "_compare", lambda min_cosine: noted)
+    x = 1 + np.random.default_rng(3).standard_normal((600, 16)) * 1e-4
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)],
+                               "vec_id long, embedding array<double>, label int")
+    assert {(r["n_links"], r["component_id"]) for r in near_vectors(df).collect()} == {(599, 0)}
+    assert max(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) < 1500

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from topicloom.llm.components import connected_components
 from topicloom.llm.textblocks import mix
+from topicloom.llm.units import comparison_units
 from topicloom.session import materialize, read_table, ship_package
 
 TABLES, VALUES, WIDTH = 18, 8, 1.0
@@ -78,10 +79,10 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _compare(min_cosine: float):
     def compare(unit: pa.Table) -> pa.Table:
         """Link counts and connecting links of one unit of work (many small buckets)."""
-        unit = unit.sort_by([("bucket", "ascending"), ("pair", "ascending")]).combine_chunks()
+        unit = unit.sort_by([("group", "ascending"), ("pair", "ascending")]).combine_chunks()
         read = lambda name: unit[name].to_numpy()
-        bucket, pair, side, table = read("bucket"), read("pair"), read("side"), read("table")
-        ids, copies = read("rep"), read("copies")
+        bucket, pair, side, table = read("group"), read("pair"), read("side"), read("table")
+        ids, copies = read("node"), read("copies")
         vectors, keys = (unit[c].combine_chunks() for c in ("vector", "keys"))
         cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (pair[1:] != pair[:-1])) + 1
         nodes, others, links = [], [], []
@@ -135,22 +136,12 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     schema = StructType([*hashed.schema, StructField("keys", ArrayType(LongType()))])
     hashed = materialize(hashed.mapInArrow(_hash, schema))
 
-    buckets = hashed.select("rep", "label", F.posexplode("keys").alias("table", "key")).select(
-        "rep", "table", F.xxhash64("table", "key", "label").alias("bucket"))
-    blocks = (buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-              .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    shared = materialize(buckets.join(blocks, "bucket"))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    # One copy of a row for each block that its own is compared with.
-    work = (shared.withColumn("side", block)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("pair", F.least("side", "other") * F.lit(1 << 20).cast("long") + F.greatest("side", "other"))
-            .drop("other", "blocks"))
-    units = max(1, -(-shared.count() // UNIT_ROWS))
+    buckets = hashed.select(F.col("rep").alias("node"), "label", F.posexplode("keys").alias("table", "key")).select(
+        "node", "table", F.xxhash64("table", "key", "label").alias("group"))
+    units = comparison_units(buckets, BLOCK, UNIT_ROWS)
     found = materialize(
-        work.join(hashed.select("rep", "copies", "vector", "keys"), "rep")
-        .groupBy(F.pmod(F.xxhash64("bucket", "pair"), F.lit(units)).alias("unit"))
-        .applyInArrow(_compare(min_cosine), "a long, b long, links long"))
+        units.join(hashed.select(F.col("rep").alias("node"), "copies", "vector", "keys"), "node")
+        .groupBy("unit").applyInArrow(_compare(min_cosine), "a long, b long, links long"))
 
     links = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("a", "b"))
