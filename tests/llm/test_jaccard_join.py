@@ -1,5 +1,6 @@
 import random
 import re
+import tempfile
 
 from topicloom.llm import jaccard_join
 from topicloom.llm.jaccard_join import near_duplicate_groups
@@ -44,3 +45,19 @@ def test_equals_brute_force(spark, monkeypatch):
     assert len(set(c for _, c in got.values())) > 20
     assert near_duplicate_groups(df.limit(0)).count() == 0
     assert near_duplicate_groups(df.union(df)).count() == 2 * len(rows)
+
+
+def test_long_near_copies_spread_over_bounded_units(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(jaccard_join, "UNIT_BYTES", 200_000)
+    verify, folder = jaccard_join._verify(75), str(tmp_path)
+
+    def noted(unit):
+        tempfile.mkstemp(prefix=f"{unit['shingles'].nbytes}-", dir=folder)
+        return verify(unit)
+
+    monkeypatch.setattr(jaccard_join, "_verify", lambda percent: noted)
+    words = [f"w{i}" for i in range(2000)]
+    rows = [(i, " ".join([*words[:9 * i], f"own{i}", *words[9 * i:]])) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicate_groups(df).collect()} == {0}
+    assert max(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) < 2_400_000

@@ -12,8 +12,9 @@ upper corner, bound the overlap, so whole boxes fall away; the 512 counts then
 separate long documents. What stays connected are coarse groups that contain
 every link.
 
-*Verification.* Only the coarse groups' shingle sets are shuffled, each once, and
-overlaps are counted exactly. A search from linked document to linked document
+*Verification.* Only the coarse groups' shingle sets are shuffled, and overlaps are
+counted exactly. A group whose sets take more memory than a task should hold is
+cut into blocks by their bytes, and each two blocks are compared in a task. A search from linked document to linked document
 compares each newly reached one only with those not reached yet, so thousands of
 near copies take about as many comparisons, not their square.
 """
@@ -34,6 +35,7 @@ from topicloom.session import materialize, read_table, ship_package
 
 SHINGLE, SMALLEST, GROUPS, FOLD, LEAF = 5, 12, 512, 8, 32
 BLOCK, UNIT_ROWS, UNIT_BYTES = 4000, 20_000, 16 << 20
+SET_BYTES = 200  # what a set takes in memory besides its hashes
 
 
 def shingle_sets(block: Block) -> list[np.ndarray]:
@@ -212,9 +214,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     chosen = nodes.select("node", "doc").join(coarse, "node")
     texts = docs.join(chosen.hint("shuffle_hash"), docs["doc"].eqNullSafe(chosen["doc"])).select("node", "group", "text")
     sets = materialize(texts.mapInArrow(_node_sets, "node long, group long, shingles binary"))
-    size = sets.agg(F.avg(F.octet_length("shingles"))).first()[0] or 1
-    rows = max(100, int(UNIT_BYTES / size))
-    units = comparison_units(sets.select("group", "node"), rows, rows)
+    sized = sets.select("group", "node", F.octet_length("shingles").alias("bytes"))
+    units = comparison_units(sized, UNIT_BYTES, UNIT_BYTES, F.col("bytes").cast("long") + SET_BYTES).drop("bytes")
     links = (units.join(sets.drop("group"), "node").groupBy("unit")
              .applyInArrow(_verify(percent), "a long, b long"))
     found = materialize(connected_components(links))
