@@ -1,4 +1,5 @@
 import random
+import tempfile
 
 import numpy as np
 
@@ -58,3 +59,28 @@ def test_equals_brute_force(spark, monkeypatch):
     assert {k for k in want if got[k] != want[k]} == set()
     assert drop_earlier_strings(df.limit(0)).count() == 0
     assert drop_earlier_strings(df.union(df)).count() == 2 * len(rows)
+
+
+def test_passage_in_many_contexts_spreads_over_bounded_units(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(run_index, "UNIT_BYTES", 5000)
+    monkeypatch.setattr(run_index, "VARIANTS", 50, raising=False)
+    index, folder = run_index._index, str(tmp_path)
+
+    def noted_index(parts):
+        run = index(parts)
+
+        def noted(unit):
+            tempfile.mkstemp(prefix=f"{unit['bytes'].nbytes}-", dir=folder)
+            return run(unit)
+        return noted
+
+    monkeypatch.setattr(run_index, "_index", noted_index)
+    rng = random.Random(4)
+    own = lambda: "".join(rng.choices("abcdefgh ", k=rng.randrange(90, 130)))
+    passage = own() + own()
+    rows = [(i, own() + passage[rng.randrange(3):] + own()) for i in range(1500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+           for r in drop_earlier_strings(df).collect()}
+    assert got == brute(rows)
+    assert max(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) < 60_000

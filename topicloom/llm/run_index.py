@@ -11,6 +11,11 @@ and compresses it into runs. Only at run ends are neighbouring suffixes compared
 byte by byte. All other match lengths are streamed in text order: inside a run,
 the match one byte further left is one byte longer. Matches of 100 bytes or more
 form groups, of which the earliest member stays.
+
+*Crowded anchors.* Where a passage begins or ends, every document that holds it
+has another segment with the same anchor. Above a bound on their number such
+segments are compared window by window instead: equal windows meet by their hash,
+so the work spreads over all units.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from topicloom.session import read_table, ship_package
 SPAN, ANCHOR = 100, 20
 UNIT_BYTES = 1 << 20
 COMPARED = 1 << 15
+VARIANTS = 1000
 _PLACE_BITS = np.uint64(28)
 
 
@@ -174,9 +180,12 @@ def _ask(buckets: int):
     return run
 
 
-def _settle(parts: int):
+def _settle(parts: int, most: int):
     def run(bucket: pa.Table) -> pa.Table:
-        """Twice the number of each segment that repeats an earlier one; plus one to compare."""
+        """Four times the number of each segment that repeats an earlier one.
+
+        Plus one for those to compare, or two where an anchor has over ``most``.
+        """
         known = bucket.filter(bucket["known"])
         asked = bucket.filter(pc.invert(bucket["known"]))
         rows, order, anchor, content = (joined(asked[c], k) for c, k in
@@ -187,39 +196,80 @@ def _settle(parts: int):
         same_anchor = np.append(False, anchor[1:] == anchor[:-1]) if len(by) else np.zeros(0, bool)
         later = same_anchor & np.append(False, content[1:] == content[:-1])[:len(by)]
         group = np.cumsum(~same_anchor)
-        variants = np.bincount(group, weights=~later, minlength=1)[group] > 1
-        compare = variants & ~later
+        variants = np.bincount(group, weights=~later, minlength=1)[group]
+        compare = (variants > 1) & ~later
+        how = np.where(variants > most, 2, 1)[compare]
         return packed_answer(
             np.concatenate([rows[by[later]], rows[by[compare]], joined(known["rows"], "i8")]),
-            np.concatenate([2 * place[by[later]], 2 * place[by[compare]] + 1,
-                            2 * joined(known["places"], "i4").astype(np.int64)]), parts)
+            np.concatenate([4 * place[by[later]], 4 * place[by[compare]] + how,
+                            4 * joined(known["places"], "i4").astype(np.int64)]), parts)
     return run
 
 
+def _repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows (hash, order, row, start) repeat an earlier one, and the first of each hash."""
+    by = np.lexsort(windows.T[::-1])
+    new = np.append(True, np.diff(windows[by, 0]) != 0)[:len(by)]
+    first = by[new]
+    later = np.zeros(len(by), bool)
+    # A document that is there twice does not repeat itself.
+    later[by] = (windows[by, 2:] != windows[first[np.cumsum(new) - 1], 2:]).any(axis=1)
+    return later, first
+
+
+def _spans(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and spans of windows, neighbouring ones joined."""
+    row, start = windows[np.lexsort((windows[:, 3], windows[:, 2])), 2:].T
+    first = np.flatnonzero(np.append(True, (np.diff(start) > 1) | (row[1:] != row[:-1]))[:len(row)])
+    last = np.append(first[1:], len(row))[:len(first)] - 1
+    return row[first], np.stack([start[first], start[last] + SPAN], 1)
+
+
+def _crowded_windows(block: Block, found: Segments, at: np.ndarray) -> np.ndarray:
+    """Hash, order, row and start of every window in the segments ``at``."""
+    n = found.last[at] - found.first[at] + 1
+    start = np.arange(n.sum()) + np.repeat(found.first[at] - np.cumsum(n) + n, n)
+    doc = np.repeat(found.doc[at], n)
+    hashes = span_hashes(_byte_values(False)[block.data], start, start + SPAN)
+    order, row = (block.batch[c].to_numpy()[doc] for c in ("order", "row"))
+    return np.stack([hashes.view(np.int64), order, row, start - block.bounds[doc]], 1)
+
+
 def _fetch(units: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spans of settled segments, and the bytes of those to compare."""
+        """Spans of settled segments, and the bytes or windows of those to compare."""
         for block in blocks(batches):
             found, data = segments(block), block.data.tobytes()
             heads = np.searchsorted(found.doc, np.arange(len(block.bounds)))
-            out = []
+            out, crowded = [], [np.zeros(0, np.int64)]
             for i, parts in enumerate(block.batch["places"].to_pylist()):
                 if not parts:
                     continue
                 row, order = block.batch["row"][i].as_py(), block.batch["order"][i].as_py()
                 answers = np.frombuffer(parts, np.int32).astype(np.int64)
-                at = heads[i] + (answers >> 1)
+                at = heads[i] + (answers >> 2)
+                crowded.append(at[answers & 3 == 2])
                 start, end = found.first[at], found.last[at] + SPAN
-                settled = answers & 1 == 0
+                settled = answers & 3 == 0
                 spans = (np.stack([start[settled], end[settled]], 1) - block.bounds[i]).astype(np.int32)
                 if len(spans):
-                    out.append((abs(row) % units, row, order, 0, spans.tobytes(), None))
-                for j in np.flatnonzero(~settled):
+                    out.append((abs(row) % units, row, order, 0, spans.tobytes(), None, None))
+                for j in np.flatnonzero(answers & 3 == 1):
                     out.append((int(found.anchor[at[j]] >> np.uint64(8)) % units, row, order,
-                                int(start[j] - block.bounds[i]), None, data[start[j]:end[j]]))
-            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+                                int(start[j] - block.bounds[i]), None, data[start[j]:end[j]], None))
+            windows = _crowded_windows(block, found, np.concatenate(crowded))
+            later, first = _repeats(windows)
+            for row, span in zip(*_spans(windows[later])):
+                out.append((abs(int(row)) % units, int(row), 0, 0, span.astype(np.int32).tobytes(), None, None))
+            # Of equal windows in the block only the earliest is sent.
+            unit = (mix(windows[first, 0].view(np.uint64)) % np.uint64(units)).astype(np.int64)
+            first, unit = first[np.argsort(unit, kind="stable")], np.sort(unit)
+            cuts = np.flatnonzero(np.append(True, np.diff(unit) > 0)[:len(unit)])
+            for u, part in zip(unit[cuts], np.split(first, cuts[1:])):
+                out.append((int(u), None, None, None, None, None, windows[part].tobytes()))
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], k) for i, k in enumerate(kinds)],
-                                             ["unit", "row", "order", "start", "spans", "bytes"])
+                                             ["unit", "row", "order", "start", "spans", "bytes", "windows"])
     return run
 
 
@@ -229,6 +279,10 @@ def _index(parts: int):
         settled = unit.filter(unit["spans"].is_valid())
         known = [np.frombuffer(x, np.int32) for x in settled["spans"].to_pylist()]
         rows = [np.repeat(settled["row"].to_numpy(), [len(x) for x in known])]
+        windows = joined(unit["windows"], np.int64).reshape(-1, 4)
+        row, spans = _spans(windows[_repeats(windows)[0]])
+        rows.append(np.repeat(row, 2))
+        known.append(spans.ravel())
         unit = unit.filter(unit["bytes"].is_valid()).sort_by(
             [("order", "ascending"), ("row", "ascending"), ("start", "ascending")])
         if unit.num_rows:
@@ -262,10 +316,11 @@ def drop_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "text
     size = text_bytes(docs, "text")
     buckets = max(1, -(-size // (40 * BUCKET_KEYS)))
     answers = (docs.mapInArrow(_ask(buckets), "bucket int, known boolean, " + ", ".join(f"{c} binary" for c in _ASKED))
-               .groupBy("bucket").applyInArrow(_settle(buckets), PACKED))
+               .groupBy("bucket").applyInArrow(_settle(buckets, VARIANTS), PACKED))
     units = max(1, -(-size // (4 * UNIT_BYTES)))
     spans = (with_places(docs, gathered(answers))
-             .mapInArrow(_fetch(units), "unit int, row long, order long, start int, spans binary, bytes binary")
+             .mapInArrow(_fetch(units), "unit int, row long, order long, start int, spans binary, bytes binary, "
+                                     "windows binary")
              .groupBy("unit").applyInArrow(_index(buckets), PACKED))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
