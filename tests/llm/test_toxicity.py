@@ -1,5 +1,6 @@
 import random
 
+from topicloom.llm import toxicity
 from topicloom.llm.toxicity import held_out, score_toxicity, train_classifier
 
 
@@ -34,3 +35,19 @@ def test_without_labels_every_score_is_the_same(spark):
     model = train_classifier(docs, none)
     assert len({r["score"] for r in score_toxicity(docs, model).collect()}) == 1
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_thresholds_weigh_errors_as_labels_occur(spark, monkeypatch):
+    # The insult and all texts are made up for the test. Most documents with it are clean.
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 100)
+    rng, rows = random.Random(2), []
+    for i in range(3000):
+        words = ["".join(rng.choices("aeiokl", k=2)) for _ in range(20)]
+        bad = i % 10 == 0
+        if bad or i % 10 in (1, 2, 3):
+            words[rng.randrange(20)] = "zorgle"
+        rows.append((i, " ".join(words), "en" if i % 100 else "rare", int(bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
+    model = train_classifier(docs, docs.selectExpr("doc_id", "label AS toxic"))
+    wrong = score_toxicity(docs, model).where("toxic AND label = 0").count()
+    assert wrong < 100 and "rare" not in model.thresholds

@@ -9,7 +9,8 @@ odds of their hash bucket, which points the filters at telling words from the
 first step on.
 
 Scores depend on the text alone. What counts as toxic is decided per language by
-a threshold calibrated on a fifth of the sample that training does not see.
+the threshold with the fewest errors among all labelled documents that training
+does not see, counted in the proportions in which both labels occur.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SIZE, FILTERS = 8, 8
 EPOCHS, BATCH, RATE = 10, 32, 0.01
 SAMPLE_PER_CLASS = 3000
 SAMPLE_BYTES = 100_000
+LOGIT_BINS = 20
+LEAST_PER_CLASS = 20
 
 
 def word_buckets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +54,7 @@ class Classifier:
     filters: list[np.ndarray]
     output: np.ndarray
     bias: float = 0.0
-    thresholds: dict[str, float] = field(default_factory=dict)
+    thresholds: dict[str | None, float] = field(default_factory=dict)
 
     @classmethod
     def start(cls, odds: np.ndarray, seed: int = 11) -> Classifier:
@@ -146,76 +149,98 @@ def _log_odds(docs: list[np.ndarray], labels: np.ndarray, smooth: float = 2.0) -
     return np.log((seen[1] + smooth) / (seen[0] + smooth))
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """Cut with the fewest errors, the one nearest 0.5 among equals."""
-    order = np.sort(scores)
-    cuts = np.concatenate([[0.5], (order[1:] + order[:-1]) / 2])
-    errors = [((scores >= c) != labels).sum() for c in cuts]
-    return float(min(zip(errors, np.abs(cuts - 0.5), cuts))[2])
+def _threshold(bins: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """Cut between score bins with the fewest errors, the one nearest 0.5 among equals."""
+    cuts = np.arange(min(bins.min(), 0), max(bins.max(), 0) + 2)
+    errors = [round(toxic[bins < c].sum() + clean[bins >= c].sum(), 6) for c in cuts]
+    return float(1 / (1 + np.exp(-min(zip(errors, np.abs(cuts), cuts))[2] / LOGIT_BINS)))
 
 
-def fit(rows: Iterable[tuple[str, int, str | None]], toxic_share: float) -> Classifier:
-    """Train on (text, label, language) rows; a fifth calibrates the thresholds.
+def fit(rows: Iterable[tuple[str, int]], toxic_share: float) -> Classifier:
+    """Train on (text, label) rows.
 
     Both classes weigh the same. Without rows of both, every score is
     ``toxic_share``, the share among all labelled rows.
     """
-    texts, labels, langs = zip(*rows) if rows else ((), (), ())
-    labels, langs = np.array(labels, np.float32), np.array([x or "" for x in langs], object)
+    texts, labels = zip(*rows) if rows else ((), ())
+    labels = np.array(labels, np.float32)
     docs: list[np.ndarray] = []
     for block in blocks([pa.record_batch({"text": pa.array(texts, pa.string())})]):
         words, bounds = word_buckets(block)
         docs += np.split(words, bounds[1:-1])
-    held = np.arange(len(docs)) % 5 == 4
-    use = np.flatnonzero(~held)
-    if len(set(labels[use])) < 2:
+    if len(set(labels)) < 2:
         share = min(max(toxic_share, 1e-6), 1 - 1e-6)
         model = Classifier.start(np.zeros(len(PREFIXES) * BUCKETS, np.float32))
         model.output[:] = 0
         model.bias = float(np.log(share / (1 - share)))
         return model
-    model = Classifier.start(_log_odds([docs[i] for i in use], labels[use]))
-    own = labels[use].mean()
-    weights = np.where(labels == 1, 0.5 / own, 0.5 / (1 - own))
-    model.train([docs[i] for i in use], labels[use], weights[use])
-    held = np.flatnonzero(held)
-    for lang in set(langs[held]):
-        mine = held[langs[held] == lang]
-        scores = np.concatenate([model.scores(docs[i], np.array([0, len(docs[i])])) for i in mine])
-        model.thresholds[lang] = _threshold(scores, labels[mine] == 1)
+    model = Classifier.start(_log_odds(docs, labels))
+    own = labels.mean()
+    model.train(docs, labels, np.where(labels == 1, 0.5 / own, 0.5 / (1 - own)))
     return model
 
 
+def _fold(key: str) -> Column:
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5
+
+
 def held_out(key: str = "doc_id") -> Column:
     """Whether a document is kept from learning: a fifth of all, by its key."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+    return _fold(key) == 0
+
+
+def calibrate(model: Classifier, docs: DataFrame, known: DataFrame, totals: dict[int, int]) -> None:
+    """Set the thresholds from the scores of all ``known`` documents (doc_id, label).
+
+    They count as if both labels were as frequent as in ``totals``. Languages with
+    fewer than ``LEAST_PER_CLASS`` documents of a label share one threshold.
+    """
+    score = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("score")))
+    # Scored first, so that no text is shuffled.
+    scored = score_toxicity(docs.select("doc_id", "text", "lang"), model).select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"),
+        F.floor(F.log(score / (1 - score)) * LOGIT_BINS).cast("int").alias("bin"))
+    counts = scored.join(known, "doc_id").groupBy("lang", "bin").agg(
+        F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")).toPandas()
+    seen = counts[["clean", "toxic"]].sum()
+    if not seen.all():
+        return
+    for lang, own in [(None, counts), *counts.groupby("lang")]:
+        if lang is None or own[["clean", "toxic"]].sum().min() >= LEAST_PER_CLASS:
+            model.thresholds[lang] = _threshold(own["bin"].to_numpy(), own["toxic"].to_numpy() * totals[1] / seen["toxic"],
+                                                own["clean"].to_numpy() * totals[0] / seen["clean"])
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Fit on at most ``SAMPLE_PER_CLASS`` labelled documents of each class.
 
     They are the first by a hash of their id, among those of at most
-    ``SAMPLE_BYTES`` bytes that are not held out.
+    ``SAMPLE_BYTES`` bytes that are neither held out nor in the fifth kept for the
+    thresholds. All other labelled documents that are not held out set those.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     ids = None
     for label in (0, 1):
-        part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
+        part = known.where((F.col("toxic") == label) & (_fold("doc_id") != 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
         ids = part if ids is None else ids.union(part)
     # At most 2 * SAMPLE_PER_CLASS ids.
-    sample = (docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text", "lang")
-              .join(F.broadcast(ids), "doc_id").select("text", "toxic", "lang", F.xxhash64("doc_id").alias("h")))
+    sample = (docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
+              .join(F.broadcast(ids), "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("h")))
     rows = sorted(sample.collect(), key=lambda r: (r["h"], r["text"]))
     total = sum(counts.values())
-    return fit([tuple(r)[:3] for r in rows], counts.get(1, 0) / total if total else 0.0)
+    model = fit([tuple(r)[:2] for r in rows], counts.get(1, 0) / total if total else 0.0)
+    if len(counts) == 2:
+        others = known.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_anti")
+        calibrate(model, docs, others.select("doc_id", F.col("toxic").alias("label")), counts)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     """Add ``score`` (0 to 1) and ``toxic`` (score at or above the language's threshold).
 
     Whole texts are scored; null and empty ones get the score of a text without
-    words. Languages unseen in calibration use 0.5. Existing columns with the
+    words. Languages without a threshold use the shared one. Existing columns with the
     added names are replaced.
     """
     ship_package(docs.sparkSession)
@@ -225,7 +250,8 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             scores = shared.value.scores(*word_buckets(block))
-            cut = [shared.value.thresholds.get(x or "", 0.5) for x in block.batch["lang"].to_pylist()]
+            cuts = shared.value.thresholds
+            cut = [cuts.get(x or "", cuts.get(None, 0.5)) for x in block.batch["lang"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*block.batch.columns, pa.array(scores), pa.array(scores >= np.array(cut))],
                 [*block.batch.schema.names, "score", "toxic"])
