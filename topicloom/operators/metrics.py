@@ -41,10 +41,16 @@ def _ratio(num, den):
 
 
 def classification_report(scored: DataFrame, truth: str = "truth",
-                          prediction: str = "prediction") -> DataFrame:
+                          prediction: str = "prediction", labels: list | None = None) -> DataFrame:
     """Precision, recall, F1 and support per label, then 'accuracy',
-    'macro avg' and 'weighted avg' rows; undefined ratios are 0."""
+    'macro avg' and 'weighted avg' rows; undefined ratios are 0.
+
+    ``labels`` names classes that get a row even if no row bears or got them."""
     c = per_class_counts(scored, truth, prediction)
+    if labels:
+        none = scored.sparkSession.createDataFrame([(x, 0, 0, 0, 0) for x in labels],
+                                                   "label string, tp long, fp long, fn long, support long")
+        c = c.unionByName(none).groupBy("label").agg(*[F.sum(x).alias(x) for x in ("tp", "fp", "fn", "support")])
     per = c.select(
         "label",
         _ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),

@@ -201,8 +201,8 @@ def class_of(classes: list[str], prob: Column) -> Column:
     return F.element_at(F.array(*[F.lit(c) for c in classes]), argmax_index(prob) + 1)
 
 
-def with_ml_vectors(rows: DataFrame, kind: str, n_features: int) -> DataFrame:
-    """``(features, y)`` with MLlib vectors, from ``idx`` and ``val`` or ``x``.
+def with_ml_vectors(rows: DataFrame, kind: str, n_features: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(features, y)`` and the columns ``keep``, with MLlib vectors from ``idx`` and ``val`` or ``x``.
 
     The arrays are stored in the physical layout of a vector and read back as
     vectors, so no row passes through Python.
@@ -221,6 +221,7 @@ def with_ml_vectors(rows: DataFrame, kind: str, n_features: int) -> DataFrame:
     parts = [c.cast(t).alias(n) for c, t, n in zip(
         columns, ("tinyint", "int", "array<int>", "array<double>"), ("type", "size", "indices", "values"))]
     path = work_dir(rows.sparkSession, "vectors") + "/rows"
-    rows.select(F.struct(*parts).alias("features"), F.col("y").cast("double").alias("y")).write.parquet(path)
-    schema = StructType([StructField("features", VectorUDT()), StructField("y", DoubleType())])
+    rows.select(F.struct(*parts).alias("features"), F.col("y").cast("double").alias("y"), *keep).write.parquet(path)
+    schema = StructType([StructField("features", VectorUDT()), StructField("y", DoubleType()),
+                         *[rows.schema[c] for c in keep]])
     return rows.sparkSession.read.schema(schema).parquet(path)

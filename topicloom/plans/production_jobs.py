@@ -211,7 +211,7 @@ def score_requests(df: DataFrame, bundle: dict, scorer: BundleScorer | None = No
         F.when(ok, F.lit(None).cast("string")).otherwise(F.lit("empty input")).alias("error"))
 
 
-def _requests(spark, data_dir):
+def scoring_requests(spark, data_dir):
     r = read_table(spark, data_dir, "score_requests",
                    ["request_id", "headline", "short_description"])
     return r.dropDuplicates(["request_id"])
@@ -220,10 +220,10 @@ def _requests(spark, data_dir):
 def predict_articles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score each request with the saved bundle, explaining every vote."""
     b = production_bundle(spark, data_dir, model_dir)
-    return score_requests(_requests(spark, data_dir), b)
+    return score_requests(scoring_requests(spark, data_dir), b)
 
 
-def _move_files(spark, src_dir, dst_dir, names):
+def move_files(spark, src_dir, dst_dir, names):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src = jvm.org.apache.hadoop.fs.Path(src_dir)
@@ -234,7 +234,7 @@ def _move_files(spark, src_dir, dst_dir, names):
                   jvm.org.apache.hadoop.fs.Path(f"{dst_dir}/{n}"))
 
 
-def _list_files(spark, d, suffix):
+def list_files(spark, d, suffix):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(d)
@@ -254,11 +254,11 @@ def predict_request_stream(spark: SparkSession, data_dir: str, files: int = 8,
                       ["request_id", "sent_at", "received_at", "headline", "short_description"])
     # Every file mixes requests of the whole period, so most arrive late.
     reqs.repartition(files, F.rand(7)).write.mode("overwrite").json(staging)
-    names = _list_files(spark, staging, ".json")
+    names = list_files(spark, staging, ".json")
     # files arrive one at a time; after each arrival the query runs to the
     # end of its input and stops, and the next run resumes from the checkpoint
     for name in names:
-        _move_files(spark, staging, inbox, [name])
+        move_files(spark, staging, inbox, [name])
         q = start_request_stream(spark, b, inbox, f"{base}/sink", f"{base}/checkpoint")
         q.awaitTermination()
     return spark.read.parquet(f"{base}/sink").select(
@@ -294,7 +294,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = work_dir(spark, "roundtrip", out_dir)
     t = train_production(spark, data_dir, out_dir=f"{path}/bundle")
     mem = {"manifest": t["manifest"], "vocab": t["vocab"], "models": t["models"]}
-    _requests(spark, data_dir).write.parquet(f"{path}/requests")
+    scoring_requests(spark, data_dir).write.parquet(f"{path}/requests")
     reqs = spark.read.parquet(f"{path}/requests")
     before = score_requests(reqs, mem).select(
         "request_id", F.col("prediction").alias("prediction_before"),
