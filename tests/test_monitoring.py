@@ -35,3 +35,39 @@ def test_capped_merge_keeps_small_feeds(spark, odd):
         if key[1] != "Food":
             assert per[key] == (min(n, 3) if key[0] == "news_feed" and key[1] != "Politics" else n)
     assert sum(n for (_, c), n in per.items() if c == "Food") <= 2
+
+
+def test_days_and_weeks_are_utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select timestamp_seconds(1704067200) as t").select(
+            monitoring_jobs.utc_date("t").cast("string"), monitoring_jobs.utc_week("t").cast("string")).first()
+        before = spark.sql("select timestamp_seconds(1704067199) as t").select(monitoring_jobs.utc_week("t").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == ("2024-01-01", "2024-01-01") and before[0] == "2023-12-25"
+
+
+def test_words_the_vocabulary_lacks(spark, tiny):
+    from topicloom.plans.production_jobs import production_bundle, score_requests, scoring_requests
+
+    bundle = production_bundle(spark, tiny)
+    known = {r["term"] for r in bundle["vocab"].collect()}
+    texts = [r["cleaned_text"] for r in score_requests(scoring_requests(spark, tiny), bundle).collect() if r["error"] is None]
+    words = [w for t in texts for w in t.split() if len(w) > 1]
+    rows = monitoring_jobs.vocabulary_drift(spark, tiny).collect()
+    assert sum(r["requests"] for r in rows) == len(texts)
+    assert sum(r["words"] for r in rows) == len(words)
+    assert sum(r["unknown_words"] for r in rows) == sum(w not in known for w in words)
+
+
+def test_feedback_is_split_from_the_test_requests(spark, tiny, tmp_path):
+    from topicloom.plans.production_jobs import production_bundle
+
+    served, retrained = monitoring_jobs.retrain_with_feedback(spark, tiny, out_dir=str(tmp_path)).collect()
+    saved = spark.read.parquet(f"{next(tmp_path.iterdir())}/split")
+    requests = saved.where("source = 'score_requests'")
+    assert requests.where("split = 'test'").count() == served["test_rows"] == retrained["test_rows"] == saved.where("split = 'test'").count()
+    assert retrained["train_rows"] - served["train_rows"] == requests.where("split = 'train'").count() > 0
+    assert requests.groupBy("record_id").count().where("count > 1").isEmpty()
+    assert str(tmp_path) not in production_bundle(spark, tiny)["path"]

@@ -62,3 +62,32 @@ def test_a_named_folder_must_hold_a_model(spark, tiny, tmp_path):
     with pytest.raises(FileNotFoundError):
         pj.predict_articles(spark, tiny, model_dir=f"{tmp_path}/none")
     assert pj.params_path(spark, tiny) == pj.params_path(spark.newSession(), tiny + "/")
+
+
+def noisy(spark, folder):
+    """Made-up posts with two labels that differ in case only, and rows to leave out."""
+    rows = [(f"{w} {w}ish {i % 7}th", label) for i in range(40) for w, label in (("goal", "sport"), ("vote", "gov"), ("law", "GOV"))]
+    rows += [("\u3000 ", "gov"), (None, "gov"), ("text", None)]
+    spark.createDataFrame(rows, "text string, label string").write.parquet(f"{folder}/noisy_posts.parquet")
+    return str(folder)
+
+
+def test_settings_change_the_model_and_a_broken_save_leaves_the_old_one(spark, tmp_path, monkeypatch):
+    data = noisy(spark, tmp_path / "data")
+    weights = []
+    for i, rate in enumerate((0.001, 0.01)):
+        write_json(spark, f"{tmp_path}/p{i}", {"softmax": {"learning_rate": rate, "epochs": 5}, "svm": {"epochs": 5}})
+        report = pj.train_labelled_table(spark, data, model_dir=f"{tmp_path}/m", tuned=f"{tmp_path}/p{i}").collect()
+        weights.append(pj.production_bundle(spark, data, f"{tmp_path}/m")["models"]["softmax"].W)
+    assert abs(weights[0]).max() < abs(weights[1]).max() / 5
+    support = {r["label"]: r["support"] for r in report}
+    assert support == {"sport": 8, "gov": 8, "GOV": 8, "accuracy": 24, "macro avg": 24, "weighted avg": 24}
+
+    def broken(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(pj.bundle_io, "write_json", broken)
+    with pytest.raises(OSError):
+        pj.train_labelled_table(spark, data, model_dir=f"{tmp_path}/m")
+    monkeypatch.undo()
+    assert (pj.production_bundle(spark, data, f"{tmp_path}/m")["models"]["softmax"].W == weights[1]).all()

@@ -11,23 +11,25 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
+import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.functions import clean_text, combine_text, english_stop_words
+from topicloom.functions import clean_text, combine_text, english_stop_words, is_blank
 from topicloom.operators import metrics, sampling
 from topicloom.operators.bayes import fit_multinomial_nb
 from topicloom.operators.corpus import sorted_classes
 from topicloom.operators.features import TfidfFeaturizer, TfidfSettings, dense_index
 from topicloom.operators.linear import (
-    GradientTrainer, LinearModel, Objective, Solver, balanced_ovr_weights)
+    GradientTrainer, LinearModel, Objective, Solver, balanced_class_weights, balanced_ovr_weights)
 from topicloom.operators.resample import smote_sparse
 from topicloom.operators.scoring import BundleScorer, vote_and_explain
 from topicloom.operators.vectors import class_of, linear_scores
 from topicloom.plans.common import CORPUS_KEY, corpus
-from topicloom.plans.model_jobs import fit_softmax, with_class_index
+from topicloom.plans.model_jobs import with_class_index
 from topicloom.session import materialize, model_home, path_exists, read_table, work_dir
 from topicloom.sources import bundle as bundle_io
 from topicloom.streaming.requests import start_request_stream
@@ -37,8 +39,7 @@ MODEL_TYPE = "flat_soft_voting_gridsearch"
 DEFAULT_PARAMS = {
     "tfidf": {"ngram_range": [1, 3], "min_df": 2, "max_features": 50000, "sublinear_tf": True},
     "nb": {"alpha": 0.1},
-    "softmax": {"learning_rate": 0.001, "epochs": 100, "C": 1.0, "batch_size": 1024,
-                "class_weight": None},
+    "softmax": {"learning_rate": 0.001, "epochs": 100, "C": 1.0, "class_weight": None},
     "svm": {"lambda": 0.1, "epochs": 100, "learning_rate": 0.01, "beta1": 0.8,
             "calibrated": True},
 }
@@ -77,13 +78,17 @@ def split_corpus(spark: SparkSession, data_dir: str, cap: int | None = 20000, se
 
 
 def fit_calibrated_svm(rows: DataFrame, classes: list, n_features: int, lam: float,
-                       lr: float, epochs: int, beta1: float) -> LinearModel:
+                       lr: float, epochs: int, beta1: float,
+                       trainer: GradientTrainer | None = None) -> LinearModel:
     """One-vs-rest L2 hinge SVM by Adam, then per-class Platt scaling fitted
-    on the training margins (balanced logistic, lr 0.1, 100 epochs)."""
+    on the training margins (balanced logistic, lr 0.1, 100 epochs).
+
+    ``trainer`` may hold the rows already; the caller releases it."""
     K = len(classes)
-    tr = GradientTrainer.from_frame(rows, "sparse", n_features)
+    tr = trainer or GradientTrainer.from_frame(rows, "sparse", n_features)
     W, b, _ = tr.fit(Objective("hinge", K, reg=lam), Solver("adam", lr, epochs, beta1=beta1))
-    tr.release()
+    if trainer is None:
+        tr.release()
     m = linear_scores(rows, W, b, "margin", out_col="x").select("x", "y")
     counts = np.zeros(K)
     for r in rows.groupBy("y").count().collect():
@@ -97,14 +102,26 @@ def fit_calibrated_svm(rows: DataFrame, classes: list, n_features: int, lam: flo
     return LinearModel(W, b, "ovr_platt", classes, platt)
 
 
-def train_production(spark: SparkSession, data_dir: str, tuned: str | None = None,
-                     out_dir: str | None = None, seed: int = 42, cap: int | None = 20000,
-                     keep_features: bool = False) -> dict:
-    """Train, evaluate and save the production bundle. Returns a dict with
-    the report, the bundle path and (optionally) the feature tables."""
-    params = load_params(spark, tuned or params_path(spark, data_dir))
+def fit_softmax_steps(trainer: GradientTrainer, classes: list, settings: dict, counts: np.ndarray) -> LinearModel:
+    """Softmax regression by the full-batch Adam steps that the grid search scores."""
+    K = len(classes)
+    wclass = balanced_class_weights(counts) if settings["class_weight"] == "balanced" else None
+    W, b, _ = trainer.fit(Objective("softmax", K, reg=1.0 / float(settings["C"]), wclass=wclass),
+                          Solver("adam", float(settings["learning_rate"]), int(settings["epochs"])))
+    return LinearModel(W, b, "softmax", classes)
+
+
+def train_on_split(spark: SparkSession, split: DataFrame, params: dict, path: str, seed: int = 42,
+                   keep_features: bool = False, **described) -> dict:
+    """Train the classifier on any labelled table, evaluate it and save it in the new folder ``path``.
+
+    ``split`` is a stored table of ``source``, ``record_id`` (a key together),
+    ``category``, ``cleaned_text`` and ``split`` ('train' or 'test'). Features,
+    oversampling and models see training rows only. ``described`` goes into the
+    manifest, which is written last: without it a folder holds no model. Returns the
+    report, the models and (optionally) the feature tables.
+    """
     stops = english_stop_words()
-    split = split_corpus(spark, data_dir, cap, seed, 0.2, stops)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     t = params["tfidf"]
@@ -119,35 +136,35 @@ def train_production(spark: SparkSession, data_dir: str, tuned: str | None = Non
     pre = materialize(pre)
     post = materialize(smote_sparse(pre.select("rid", F.col("y").alias("label"), "idx", "val"),
                                     5, seed).withColumnRenamed("label", "y"))
-    s = params["softmax"]
+    counts = np.zeros(K)
+    for r in post.groupBy("y").count().collect():
+        counts[r["y"]] = r["count"]
     v = params["svm"]
-    # the members are independent: their Spark jobs run side by side and fill
-    # each other's gaps (driver-side updates, scheduling)
+    # the members are independent: their Spark jobs run side by side on one copy of
+    # the rows and fill each other's gaps (driver-side updates, scheduling)
     from concurrent.futures import ThreadPoolExecutor
+    trainer = GradientTrainer.from_frame(post, "sparse", V)
     with ThreadPoolExecutor(max_workers=3) as pool:
         f_nb = pool.submit(fit_multinomial_nb, post, K, V, float(params["nb"]["alpha"]),
                            "y", classes)
-        f_sm = pool.submit(fit_softmax, post, classes, V, np.ones(K), float(s["C"]),
-                           int(s["epochs"]), False)
+        f_sm = pool.submit(fit_softmax_steps, trainer, classes, params["softmax"], counts)
         f_svm = pool.submit(fit_calibrated_svm, post, classes, V, float(v["lambda"]),
-                            float(v["learning_rate"]), int(v["epochs"]), float(v["beta1"]))
+                            float(v["learning_rate"]), int(v["epochs"]), float(v["beta1"]), trainer)
         nb, sm, svm = f_nb.result(), f_sm.result(), f_svm.result()
+    trainer.release()
     test_rows = with_class_index(feat.rows(test, CORPUS_KEY), classes)
     scored = linear_scores(linear_scores(test_rows, nb.W, nb.b, nb.link, out_col="p_nb"),
                            sm.W, sm.b, sm.link, out_col="p_sm")
     vote = F.zip_with("p_nb", "p_sm", lambda a, b: (a + b) / 2.0)
     scored = scored.select(F.col("category").alias("truth"),
                            class_of(classes, vote).alias("prediction"))
-    report = materialize(metrics.classification_report(scored))
-    path = out_dir or work_dir(spark, "bundle")
+    report = materialize(metrics.classification_report(scored, labels=sorted_classes(split)))
     manifest = dict(params, classes=classes, stop_words=stops, model_type=MODEL_TYPE,
-                    seed=seed, cap=cap)
+                    seed=seed, **described)
+    split.write.parquet(f"{path}/split")
+    test.select(*CORPUS_KEY, "category", "cleaned_text").write.parquet(f"{path}/test_rows")
     bundle_io.save_bundle(spark, path, feat.vocab, {"nb": nb, "softmax": sm, "svm": svm},
                           manifest)
-    split.select(*CORPUS_KEY, "category", "split").write.mode("overwrite").parquet(
-        f"{path}/split")
-    test.select(*CORPUS_KEY, "category", "cleaned_text").write.mode("overwrite").parquet(
-        f"{path}/test_rows")
     out = {"report": report, "path": path,
            "models": {"nb": nb, "softmax": sm, "svm": svm}, "vocab": feat.vocab,
            "manifest": manifest}
@@ -156,6 +173,51 @@ def train_production(spark: SparkSession, data_dir: str, tuned: str | None = Non
     return out
 
 
+def train_production(spark: SparkSession, data_dir: str, tuned: str | None = None,
+                     out_dir: str | None = None, seed: int = 42, cap: int | None = 20000,
+                     keep_features: bool = False) -> dict:
+    """Train on the capped corpus with the tuned parameters; see ``train_on_split``."""
+    params = load_params(spark, tuned or params_path(spark, data_dir))
+    split = split_corpus(spark, data_dir, cap, seed, 0.2, english_stop_words())
+    return train_on_split(spark, split, params, out_dir or work_dir(spark, "bundle"), seed, keep_features, cap=cap)
+
+
+def train_labelled_table(spark: SparkSession, data_dir: str, table: str = "noisy_posts", text: str = "text",
+                         label: str = "label", model_dir: str | None = None, tuned: str | None = None,
+                         seed: int = 42) -> DataFrame:
+    """Train and save the production classifier from any labelled table; returns its test report.
+
+    Labels count as they stand, case and spaces included. Rows without a label or with
+    blank text are left out. The model goes to ``model_dir``, from where scoring jobs
+    can load it, or to a folder for ``table`` beside the production model.
+    """
+    rows = read_table(spark, data_dir, table, [text, label])
+    rows = rows.where(F.col(label).isNotNull() & ~is_blank(F.col(text))).select(
+        F.lit(table).alias("source"), F.monotonically_increasing_id().alias("record_id"),
+        F.col(label).cast("string").alias("category"), clean_text(F.col(text), english_stop_words()).alias("cleaned_text"))
+    split = materialize(sampling.stratified_split(materialize(rows), 0.2, seed))
+    params = load_params(spark, tuned or params_path(spark, data_dir))
+    home = model_dir or f"{_home(spark, data_dir)}/{table}"
+    return train_on_split(spark, split, params, new_version(home), seed, table=table)["report"]
+
+
+def new_version(home: str) -> str:
+    """A new folder for a model below ``home``; later ones sort behind earlier ones."""
+    return f"{home.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, home: str) -> str | None:
+    """The newest complete model below ``home``, or ``home`` itself if it is one.
+
+    A model whose saving broke off has no manifest and is passed over.
+    """
+    complete = lambda path: path_exists(spark, f"{path}/{bundle_io.MANIFEST}/_SUCCESS")
+    if complete(home):
+        return home
+    versions = list_files(spark, home, "") if path_exists(spark, home) else []
+    return next((p for p in (f"{home}/{v}" for v in reversed(versions)) if complete(p)), None)
+
+
 def _home(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{model_home(spark).rstrip('/')}/models/{tag}"
@@ -168,11 +230,12 @@ def production_bundle(spark: SparkSession, data_dir: str, model_dir: str | None
     ``train_production_model`` saved for ``data_dir``, in this session or an
     earlier one, is loaded; if there is none yet, it is trained first.
     """
-    path = model_dir or f"{_home(spark, data_dir)}/bundle"
-    if not path_exists(spark, f"{path}/{bundle_io.MANIFEST}"):
+    home = model_dir or f"{_home(spark, data_dir)}/bundle"
+    path = latest_version(spark, home)
+    if path is None:
         if model_dir:
             raise FileNotFoundError(f"no saved model in {model_dir}")
-        train_production(spark, data_dir, out_dir=path)
+        path = train_production(spark, data_dir, out_dir=new_version(home))["path"]
     return bundle_io.load_bundle(spark, path)
 
 
@@ -181,10 +244,27 @@ def train_production_model(spark: SparkSession, data_dir: str, tuned: str | None
     """Train and save the production classifier; returns its test report.
 
     Parameters come from ``tuned``, or from the file that
-    ``tune_hyperparameters`` left for ``data_dir``. The model is saved in
-    ``model_dir`` or where later scoring jobs look for it."""
+    ``tune_hyperparameters`` left for ``data_dir``. The model is saved as a new
+    version below ``model_dir`` or where later scoring jobs look for it; they use the
+    version before until it is complete."""
     return train_production(spark, data_dir, tuned,
-                            out_dir=model_dir or f"{_home(spark, data_dir)}/bundle")["report"]
+                            out_dir=new_version(model_dir or f"{_home(spark, data_dir)}/bundle"))["report"]
+
+
+def scoring_text(df: DataFrame, bundle: dict) -> DataFrame:
+    """Add ``cleaned_text`` as the model reads it; null request fields become empty."""
+    d = (df.withColumn("headline", F.coalesce("headline", F.lit("")))
+         .withColumn("short_description", F.coalesce("short_description", F.lit(""))))
+    return d.withColumn("cleaned_text", clean_text(
+        combine_text(F.col("headline"), F.col("short_description")), bundle["manifest"]["stop_words"]))
+
+
+def voted(rows: DataFrame, bundle: dict) -> DataFrame:
+    """``truth`` and ``prediction`` of the vote for rows of ``category`` and ``cleaned_text``."""
+    scorer = BundleScorer(rows.sparkSession, bundle, members=("nb", "softmax"))
+    s = rows.withColumn("_m", scorer.members_column(F.col("cleaned_text")))
+    vote = F.zip_with("_m.nb", "_m.softmax", lambda a, c: (a + c) / 2.0)
+    return s.select(F.col("category").alias("truth"), class_of(bundle["manifest"]["classes"], vote).alias("prediction"))
 
 
 def score_requests(df: DataFrame, bundle: dict, scorer: BundleScorer | None = None
@@ -196,10 +276,7 @@ def score_requests(df: DataFrame, bundle: dict, scorer: BundleScorer | None = No
     """
     man = bundle["manifest"]
     scorer = scorer or BundleScorer(df.sparkSession, bundle)
-    d = (df.withColumn("headline", F.coalesce("headline", F.lit("")))
-         .withColumn("short_description", F.coalesce("short_description", F.lit(""))))
-    d = d.withColumn("cleaned_text", clean_text(
-        combine_text(F.col("headline"), F.col("short_description")), man["stop_words"]))
+    d = scoring_text(df, bundle)
     ok = F.col("cleaned_text") != ""
     scored = vote_and_explain(d, man["classes"], scorer.members_column(F.col("cleaned_text")))
     return scored.select(
@@ -275,12 +352,7 @@ def model_info(spark: SparkSession, data_dir: str, model_dir: str | None = None)
         for k, v in sorted(man[section].items()):
             rows.append(("param", f"{section}.{k}", None, json.dumps(v), None))
     test = spark.read.parquet(f"{b['path']}/test_rows")
-    scorer = BundleScorer(spark, b, members=("nb", "softmax"))
-    s = test.withColumn("_m", scorer.members_column(F.col("cleaned_text")))
-    vote = F.zip_with("_m.nb", "_m.softmax", lambda a, c: (a + c) / 2.0)
-    s = s.select(F.col("category").alias("truth"), class_of(man["classes"], vote)
-                 .alias("prediction"))
-    acc, mf1 = metrics.accuracy_and_macro_f1(s)
+    acc, mf1 = metrics.accuracy_and_macro_f1(voted(test, b))
     rows += [("metric", "test_accuracy", None, None, acc), ("metric", "macro_f1", None, None, mf1),
              ("model", "model_type", None, man["model_type"], None)]
     return spark.createDataFrame(rows, "kind string, name string, position int, value string, "

@@ -29,9 +29,10 @@ from topicloom.operators.resample import smote_sparse
 from topicloom.operators.vectors import margins
 from topicloom.plans.common import CORPUS_KEY, corpus
 from topicloom.plans.model_jobs import with_class_index
-from topicloom.plans.production_jobs import fit_calibrated_svm, params_path, split_corpus
+from topicloom.plans.production_jobs import (
+    fit_calibrated_svm, params_path, production_bundle, split_corpus, train_production_model)
 from topicloom.session import materialize, read_table, work_dir
-from topicloom.sources.bundle import save_bundle, write_json
+from topicloom.sources.bundle import read_json, save_bundle, write_json
 
 NB_ALPHA = 0.1
 
@@ -168,6 +169,25 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, k_folds: int = 3, s
                                  "mean_macro_f1 double, best boolean")
 
 
+REPORTED = {"tfidf": {n: n for n in ("max_features", "ngram_range", "sublinear_tf", "min_df")}, "nb": {"alpha": "alpha"},
+            "softmax": {"lr": "learning_rate", "epochs": "epochs"}, "svm": {"lambda_param": "lambda", "epochs": "epochs"}}
+
+
+def retrain_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the settings, train the production model with the winners, and list both.
+
+    A new session reads ``tuned`` from the parameter file and ``used`` from the saved model.
+    """
+    tune_hyperparameters(spark, data_dir)
+    train_production_model(spark, data_dir)
+    later = spark.newSession()
+    tuned, used = read_json(later, params_path(later, data_dir)), production_bundle(later, data_dir)["manifest"]
+    text = lambda values, name: json.dumps(values[name]) if name in values else None
+    rows = [(section, name, text(tuned.get(section, {}), key), text(used[section], key))
+            for section, names in REPORTED.items() for name, key in names.items()]
+    return spark.createDataFrame(rows, "section string, name string, tuned string, used string")
+
+
 # -- vectoriser search --------------------------------------------------------
 
 TFIDF_SETTINGS = [((1, 1), 1, 30000, False), ((1, 2), 1, 30000, False),
