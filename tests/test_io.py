@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from topicloom.plans import io_jobs
 from topicloom.sources import files
@@ -92,3 +93,11 @@ def test_json_folder_with_lines_and_arrays_returns_every_row(spark):
     _write(base, "d.json", ["[" + row % 7 + "]", row % 8])
     with pytest.raises(ValueError, match="behind"):
         files.read_articles(spark, base, io_jobs.ARTICLE_SCHEMA, io_jobs.REQUIRED)
+
+
+def test_one_indented_record_is_a_whole_file(spark, tmp_path):
+    (tmp_path / "one.json").write_text('{\n  "headline": "a",\n  "category": "X"\n}\n')
+    schema = StructType([StructField("headline", StringType()), StructField("category", StringType())])
+    assert [tuple(r) for r in files.read_articles(spark, str(tmp_path / "one.json"), schema, ["headline"]).collect()] == [("a", "X")]
+    with pytest.raises(ValueError, match="headlines"):
+        files.read_articles(spark, str(tmp_path / "one.json"), schema, ["headlines"])

@@ -184,3 +184,34 @@ def test_scores_from_parameter_tables_equal_model_scores(spark, tiny):
     rows = out.collect()
     assert rows and all(0 <= r["probability"] <= 1 for r in rows)
     assert all(r["prediction"] == int(r["probability"] >= 0.5) for r in rows)
+
+
+def test_one_class_gives_certain_scores_and_no_area(spark, tmp_path):
+    from topicloom.plans import dense_jobs
+
+    rows = [(i, [float(i + j) for j in range(30)], 1) for i in range(4)]
+    spark.createDataFrame(rows, "sample_id long, features array<double>, label int").write.parquet(f"{tmp_path}/dense_samples.parquet")
+    assert {(r["p1"], r["prediction"]) for r in dense_jobs.gaussian_nb_dense(spark, str(tmp_path)).collect()} == {(1.0, 1)}
+    assert tuple(dense_jobs.roc_auc(spark, str(tmp_path)).first()) == (4, 0, None)
+
+
+def test_recorded_loss_is_the_plain_mean(spark, tiny):
+    import numpy as np
+
+    from topicloom.operators.linear import balanced_class_weights
+    from topicloom.plans import model_jobs
+
+    cf = model_jobs.corpus_features(spark, tiny)
+    rows = cf.rows.select("y", "idx", "val").collect()
+    X, y, K = np.zeros((len(rows), cf.featurizer.size)), np.array([r["y"] for r in rows]), len(cf.classes)
+    for x, r in zip(X, rows):
+        x[r["idx"]] = r["val"]
+    weight = np.array(balanced_class_weights(cf.class_counts()))[y]
+    # From zero weights, the first Adam step has the gradient's sign and the rate's size.
+    g = (weight[:, None] * (1 / K - np.eye(K)[y])).T @ X / len(y)
+    gb = (weight[:, None] * (1 / K - np.eye(K)[y])).mean(axis=0)
+    W, b = -0.001 * g / (np.abs(g) + 1e-8), -0.001 * gb / (np.abs(gb) + 1e-8)
+    z = np.exp(X @ W.T + b)
+    loss = -np.log(z[np.arange(len(y)), y] / z.sum(axis=1) + 1e-15).mean() + (W ** 2).sum() / 2 / len(y)
+    first, last = model_jobs.training_loss_history(spark, tiny, epochs=10).collect()
+    assert abs(first["loss"] - loss) < 1e-9 and last["loss"] < first["loss"]

@@ -94,10 +94,11 @@ def gaussian_nb_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     d = dense_rows(spark, data_dir)
     p = fit_gaussian_nb(d, DIMS)
     j = gaussian_joint(p, "features")
-    i0, i1 = p["classes"].index(0), p["classes"].index(1)
-    return d.select("sample_id", "label",
-                    (F.lit(1.0) / (F.lit(1.0) + F.exp(j[i0] - j[i1]))).alias("p1"),
-                    F.when(j[i1] > j[i0], 1).otherwise(0).alias("prediction"))
+    by_class = dict(zip(p["classes"], j))
+    # A class without rows is impossible.
+    j0, j1 = (by_class.get(c, F.lit(float("-inf"))) for c in (0, 1))
+    return d.select("sample_id", "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(j0 - j1))).alias("p1"),
+                    F.when(j1 > j0, 1).otherwise(0).alias("prediction"))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

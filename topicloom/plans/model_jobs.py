@@ -186,16 +186,18 @@ def softmax_corpus(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 
 
 def training_loss_history(spark: SparkSession, data_dir: str, epochs: int = 100) -> DataFrame:
-    """Softmax training loss after iteration 1, every tenth one and the last.
+    """Softmax training loss after epoch 1, every tenth one and the last.
 
-    The loss is the objective that ``softmax_corpus`` minimises; once training
-    has converged it stays as it is.
+    The weights follow class-balanced full-batch Adam steps with rate 0.001; the loss is
+    the plain mean over all rows, plus the penalty.
     """
     cf = corpus_features(spark, data_dir)
-    sm = fit_softmax(cf.rows, cf.classes, cf.featurizer.size, cf.class_counts(), epochs=epochs)
     marks = sorted({1, epochs} | set(range(10, epochs + 1, 10)))
-    return spark.createDataFrame([(e, sm.history[min(e, len(sm.history) - 1)]) for e in marks],
-                                 "epoch int, loss double")
+    trainer = GradientTrainer.from_frame(cf.rows, "sparse", cf.featurizer.size)
+    objective = Objective("softmax", len(cf.classes), reg=1.0, wclass=balanced_class_weights(cf.class_counts()))
+    history = trainer.fit(objective, Solver("adam", 0.001, epochs, loss_epochs=tuple(marks)))[2]
+    trainer.release()
+    return spark.createDataFrame(history, "epoch int, loss double")
 
 
 def weighted_vote(members: list, weights: list[float]):

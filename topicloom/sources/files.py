@@ -83,10 +83,11 @@ def write_json_arrays(df: DataFrame, path: str) -> str:
 
 
 def _json_files(spark: SparkSession, path: str, required: list[str]) -> dict[bool, list[str]]:
-    """Files that hold one JSON array (True) and files of JSON lines (False).
+    """Files that hold one JSON value (True) and files of JSON lines (False).
 
-    The first and last characters of each file decide. Blank files are left
-    out; a file in which no record has a required field is rejected.
+    A file is one value if its first line is not a record of its own: an array, or a
+    record over several lines. Blank files are left out; a file in which no record
+    has a required field is rejected.
     """
     text = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.trim(F.regexp_replace("value", r"\s+", " ")).alias("line"),
@@ -95,20 +96,21 @@ def _json_files(spark: SparkSession, path: str, required: list[str]) -> dict[boo
     has = [F.bool_or(F.array_contains(F.json_object_keys("line"), c)).alias(c) for c in required]
     files = text.where(F.col("line") != "").groupBy("file").agg(
         F.min_by(F.left("line", F.lit(1)), "at").alias("first"),
+        F.min_by(F.json_object_keys("line").isNull(), "at").alias("whole"),
         F.max_by(F.right("line", F.lit(1)), "at").alias("last"), *has).collect()
-    arrays = [r["file"] for r in files if r["first"] == "["]
+    whole = [r["file"] for r in files if r["whole"]]
     for r in files:
         if r["first"] == "[" and r["last"] != "]":
             raise ValueError(f"{r['file']} starts as a JSON array but goes on behind it")
-    fields = {r["file"]: {c for c in required if r[c]} for r in files if r["first"] != "["}
-    if arrays:
-        records = F.from_json("value", F.lit("array<string>"))
-        found = spark.read.text(arrays, wholetext=True).select(
+    fields = {r["file"]: {c for c in required if r[c]} for r in files if not r["whole"]}
+    if whole:
+        records = F.coalesce(F.from_json("value", F.lit("array<string>")), F.array("value"))
+        found = spark.read.text(whole, wholetext=True).select(
             F.col("_metadata.file_path").alias("file"), F.size(records).alias("n"),
             F.array_distinct(F.flatten(F.transform(records, lambda r: F.json_object_keys(r)))).alias("keys")).collect()
         fields |= {r["file"]: set(r["keys"] or ()) for r in found if r["n"] != 0}
     _require(fields, required)
-    return {True: arrays, False: [r["file"] for r in files if r["first"] != "["]}
+    return {True: whole, False: [r["file"] for r in files if not r["whole"]]}
 
 
 def _require(fields: dict[str, set[str]], required: list[str]) -> None:
@@ -122,8 +124,8 @@ def read_articles(spark: SparkSession, path: str, schema: StructType,
                   required: list[str]) -> DataFrame:
     """Read article files by extension: .jsonl, .json or .csv.
 
-    A .json file holds JSON lines or one array of records, and a folder may
-    hold both kinds. A malformed record fails the read. Other extensions, and
+    A .json file holds JSON lines, one array of records or one record, and a folder may
+    hold all kinds. A malformed record fails the read. Other extensions, and
     files lacking a required column, are rejected with a ValueError naming the
     problem.
     """
@@ -135,11 +137,11 @@ def read_articles(spark: SparkSession, path: str, schema: StructType,
         _require({path: set(spark.read.option("header", True).csv(p).columns)}, required)
         return read_csv(spark, p, schema)
     out = spark.createDataFrame([], schema)
-    for array, files in _json_files(spark, p, required).items():
+    for whole, files in _json_files(spark, p, required).items():
         if files:
-            if array and ext == ".jsonl":
-                raise ValueError(f"{files[0]} holds a JSON array, not JSON lines")
-            out = out.union(spark.read.schema(schema).option("multiLine", array)
+            if whole and ext == ".jsonl":
+                raise ValueError(f"{files[0]} does not hold JSON lines")
+            out = out.union(spark.read.schema(schema).option("multiLine", whole)
                             .option("mode", "FAILFAST").json(files))
     return out
 
