@@ -32,7 +32,7 @@ from topicloom.session import read_table, ship_package
 
 SLICE_CHARS = 1 << 20
 TREE_CELLS = 1 << 21
-KEPT_TEXTS = 1_000_000
+KEPT_TEXTS = 400_000
 NO_PAIR = np.iinfo(np.int64).max
 _PLACE = (1 << 32) - 1
 
