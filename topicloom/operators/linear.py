@@ -163,8 +163,8 @@ class Solver:
     kind: str = "adam"        # adam | gd
     lr: float = 0.01
     epochs: int = 100
-    beta1: float = 0.9
-    beta2: float = 0.999
+    beta1: float | np.ndarray = 0.9  # Adam's decay rates, or one for each output
+    beta2: float | np.ndarray = 0.999
     eps: float = 1e-8
     loss_epochs: tuple = ()   # epochs after which to record the training loss
     snapshots: tuple = ()     # epochs after which to keep a copy of the weights
@@ -294,6 +294,7 @@ class GradientTrainer:
         mb, vb = np.zeros_like(b), np.zeros_like(b)
         history = []
         s = solver
+        each = lambda rate: rate[:, None] if np.ndim(rate) else rate
         for t in range(1, s.epochs + 1):
             gW, gb = self._full_gradient(W, b, obj)
             nn = self.n
@@ -306,12 +307,12 @@ class GradientTrainer:
                 W -= s.lr * gW
                 b -= s.lr * gb
             else:
-                mW = s.beta1 * mW + (1 - s.beta1) * gW
-                vW = s.beta2 * vW + (1 - s.beta2) * gW * gW
+                mW = each(s.beta1) * mW + (1 - each(s.beta1)) * gW
+                vW = each(s.beta2) * vW + (1 - each(s.beta2)) * gW * gW
                 mb = s.beta1 * mb + (1 - s.beta1) * gb
                 vb = s.beta2 * vb + (1 - s.beta2) * gb * gb
                 c1, c2 = 1 - s.beta1 ** t, 1 - s.beta2 ** t
-                W -= s.lr * (mW / c1) / (np.sqrt(vW / c2) + s.eps)
+                W -= s.lr * (mW / each(c1)) / (np.sqrt(vW / each(c2)) + s.eps)
                 b -= s.lr * (mb / c1) / (np.sqrt(vb / c2) + s.eps)
             if t in s.loss_epochs:
                 history.append((t, self.loss(W, b, obj)))

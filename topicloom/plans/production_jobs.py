@@ -359,6 +359,20 @@ def model_info(spark: SparkSession, data_dir: str, model_dir: str | None = None)
                                  "number double")
 
 
+def test_leakage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test scores of the saved model, apart for texts that its training rows held too."""
+    b = production_bundle(spark, data_dir, model_dir)
+    rows = spark.read.parquet(f"{b['path']}/split")
+    trained = rows.where("split = 'train'").select("cleaned_text").distinct().withColumn("copied", F.lit(True))
+    test = materialize(rows.where("split = 'test'").join(trained, "cleaned_text", "left"))
+    out = []
+    for part, keep in (("all", F.lit(True)), ("copied", F.col("copied").isNotNull()), ("new", F.col("copied").isNull())):
+        chosen = test.where(keep)
+        n = chosen.count()
+        out.append((part, n, *(metrics.accuracy_and_macro_f1(voted(chosen, b)) if n else (None, None))))
+    return spark.createDataFrame(out, "part string, test_rows long, accuracy double, macro_f1 double")
+
+
 def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None
                      ) -> DataFrame:
     """Save a freshly trained bundle, reload it in a new session and compare

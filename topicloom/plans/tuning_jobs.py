@@ -26,8 +26,8 @@ from topicloom.operators.linear import (
     GradientTrainer, LinearModel, Objective, Solver, balanced_class_weights,
     balanced_ovr_weights, fit_multinomial, link_fn)
 from topicloom.operators.resample import smote_sparse
-from topicloom.operators.vectors import margins
-from topicloom.plans.common import CORPUS_KEY, corpus
+from topicloom.operators.vectors import linear_scores, margins
+from topicloom.plans.common import CORPUS_KEY, cleaned_corpus, corpus
 from topicloom.plans.model_jobs import with_class_index
 from topicloom.plans.production_jobs import (
     fit_calibrated_svm, params_path, production_bundle, split_corpus, train_production_model)
@@ -169,6 +169,64 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, k_folds: int = 3, s
                                  "mean_macro_f1 double, best boolean")
 
 
+def fit_adam_grid(rows: DataFrame, n_features: int, n_classes: int, grid: list[tuple[float, float]],
+                  epochs: int = 100) -> dict[str, list]:
+    """One-vs-rest scores of every grid point, for the logistic model and the calibrated SVM.
+
+    A grid point is a pair of Adam's decay rates. All points and classes are outputs of
+    one model, each with its own optimiser state, so they share every pass over the rows.
+    Returns functions that give a block's class scores.
+    """
+    K, n = n_classes, n_classes * len(grid)
+    wpos, wneg = (w * len(grid) for w in balanced_ovr_weights(_counts(rows, K)))
+    positive = list(range(K)) * len(grid)
+    beta1, beta2 = np.repeat(np.array(grid, float), K, axis=0).T
+    steps = Solver("adam", 0.01, epochs, beta1=beta1, beta2=beta2)
+    t = GradientTrainer.from_frame(rows, "sparse", n_features)
+    W, b, _ = t.fit(Objective("logistic", n, reg=1.0, wpos=wpos, wneg=wneg, pos_class=positive), steps)
+    V, c, _ = t.fit(Objective("hinge", n, reg=0.001, wpos=wpos, wneg=wneg, pos_class=positive), steps)
+    t.release()
+    margin = linear_scores(rows, V, c, "margin", out_col="x").select("x", "y")
+    t = GradientTrainer.from_frame(margin, "dense", n)
+    A, B, _ = t.fit(Objective("logistic", n, reg=1.0, wpos=wpos, wneg=wneg, pos_class=positive, diagonal=True),
+                    Solver("adam", 0.1, 100))
+    t.release()
+    platt = np.stack([np.diag(A), B], axis=1)
+
+    def scorer(W, b, link, platt, point):
+        own = slice(point * K, (point + 1) * K)
+        return lambda blk: link_fn(link, margins(blk, W[own], b[own]), None if platt is None else platt[own])
+
+    return {"logistic": [scorer(W, b, "ovr_sigmoid", None, i) for i in range(len(grid))],
+            "svm": [scorer(V, c, "ovr_platt", platt, i) for i in range(len(grid))]}
+
+
+def search_adam_settings(spark: SparkSession, data_dir: str, beta1: tuple = (0.8, 0.9, 0.95),
+                         beta2: tuple = (0.99, 0.999), seed: int = 42) -> DataFrame:
+    """Cross-validated macro F1 of one-vs-rest models for each pair of Adam's decay rates.
+
+    The vocabulary is fitted once, on all training rows.
+    """
+    docs = materialize(cleaned_corpus(spark, data_dir).select(*CORPUS_KEY, "category", "cleaned_text"))
+    train = sampling.stratified_split(docs, 0.2, seed).where("split = 'train'").drop("split")
+    folds = materialize(sampling.stratified_folds(train, 3, seed))
+    classes = sorted_classes(folds)
+    features = TfidfFeaturizer.fit(folds, CORPUS_KEY, TfidfSettings((1, 2), 1, 30000, False))
+    rows = materialize(with_class_index(features.rows(folds, CORPUS_KEY), classes))
+    grid = [(a, b) for a in beta1 for b in beta2]
+    scores: dict[str, list] = {"logistic": [], "svm": []}
+    for fold in range(3):
+        fitted = fit_adam_grid(rows.where(F.col("fold") != fold), features.size, len(classes), grid)
+        for name, models in fitted.items():
+            scores[name].append([f1 for _, f1 in _scores(rows.where(F.col("fold") == fold), models, len(classes))])
+    out = []
+    for name, per_fold in scores.items():
+        means = np.mean(per_fold, axis=0)
+        top = int(np.argmax(np.round(means, 12)))
+        out += [(name, i, float(a), float(b), float(means[i]), i == top) for i, (a, b) in enumerate(grid)]
+    return spark.createDataFrame(out, "model string, grid_pos int, beta1 double, beta2 double, mean_macro_f1 double, best boolean")
+
+
 REPORTED = {"tfidf": {n: n for n in ("max_features", "ngram_range", "sublinear_tf", "min_df")}, "nb": {"alpha": "alpha"},
             "softmax": {"lr": "learning_rate", "epochs": "epochs"}, "svm": {"lambda_param": "lambda", "epochs": "epochs"}}
 
