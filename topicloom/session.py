@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from threading import Lock
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +131,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -140,18 +142,20 @@ def ship_package(spark: SparkSession) -> None:
     installed there), nothing is shipped; otherwise a zip of it is added with
     ``addPyFile``, Spark's standard way to distribute Python modules.
     """
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="topicloom-pyfiles-")
-    path = os.path.join(out_dir, "topicloom.zip")
-    with zipfile.ZipFile(path, "w") as z:
-        for root, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(path)
-    _SHIPPED.add(key)
+    # Jobs of one session may start side by side.
+    with _SHIPPING:
+        sc = spark.sparkContext
+        key = sc.applicationId
+        if key in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        out_dir = tempfile.mkdtemp(prefix="topicloom-pyfiles-")
+        path = os.path.join(out_dir, "topicloom.zip")
+        with zipfile.ZipFile(path, "w") as z:
+            for root, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        sc.addPyFile(path)
+        _SHIPPED.add(key)
