@@ -214,11 +214,17 @@ def search_adam_settings(spark: SparkSession, data_dir: str, beta1: tuple = (0.8
     features = TfidfFeaturizer.fit(folds, CORPUS_KEY, TfidfSettings((1, 2), 1, 30000, False))
     rows = materialize(with_class_index(features.rows(folds, CORPUS_KEY), classes))
     grid = [(a, b) for a in beta1 for b in beta2]
-    scores: dict[str, list] = {"logistic": [], "svm": []}
-    for fold in range(3):
+
+    def run_fold(fold: int) -> dict[str, list[float]]:
         fitted = fit_adam_grid(rows.where(F.col("fold") != fold), features.size, len(classes), grid)
-        for name, models in fitted.items():
-            scores[name].append([f1 for _, f1 in _scores(rows.where(F.col("fold") == fold), models, len(classes))])
+        held_out = rows.where(F.col("fold") == fold)
+        return {name: [f1 for _, f1 in _scores(held_out, models, len(classes))] for name, models in fitted.items()}
+
+    # the folds are independent; their jobs run side by side
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        per_fold = list(pool.map(run_fold, range(3)))
+    scores = {name: [f[name] for f in per_fold] for name in ("logistic", "svm")}
     out = []
     for name, per_fold in scores.items():
         means = np.mean(per_fold, axis=0)
