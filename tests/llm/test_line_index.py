@@ -49,6 +49,19 @@ def test_matches_brute_force(spark, monkeypatch):
     assert drop_repeated_lines(repeated).count() == 2 * len(rows) + 1
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    # Lines made up for the test.
+    common = "a line that stands in more than five of the documents"
+    rows = [(i, f"{common}\nown {i}", "x", i) for i in range(8)]
+    rows += [(3, f"first\nsecond\n{common}", "y", None), (3, "A\nB\nC", "z", None), (3, "A\nB\nC", "z", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc string, row int")
+    got = drop_repeated_lines(docs, total="lines", dropped="gone")
+    assert got.columns == ["doc_id", "text", "doc", "row", "lines", "gone"]
+    expected = [(i, f"own {i}" if i < 7 else f"{common}\nown {i}", "x", i, 2, int(i < 7)) for i in range(8)]
+    expected += [(3, "first\nsecond", "y", None, 3, 1)] + [(3, "A\nB\nC", "z", None, 3, 0)] * 2
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
+
+
 def test_documents(spark, tiny):
     docs = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()]
     got = {r["doc_id"]: (r["n_lines"], r["n_dropped"]) for r in line_index.dedup_document_lines(spark, tiny).collect()}

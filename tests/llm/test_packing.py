@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from topicloom.llm.packing import pack_documents, place_by_squares, token_pieces
+from topicloom.llm.packing import pack_documents, pack_pieces, place_by_squares, token_pieces
 from topicloom.llm.tokens import encoder, vocabulary_path
 
 
@@ -71,3 +71,12 @@ def test_every_token_is_packed_once(spark):
     assert got == {i: other.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
     assert pack_documents(df.union(df), capacity=64).count() == 2 * len(rows)
     assert pack_documents(df.limit(0)).count() == 0
+
+
+def test_an_earlier_placement_is_replaced(spark):
+    pieces = spark.createDataFrame([(i, 10 + i, "old", None) for i in range(5)],
+                                   "doc_id long, length long, sequence_id string, offset int")
+    placed = pack_pieces(pieces, 64)
+    assert placed.columns == ["doc_id", "length", "sequence_id", "offset"]
+    rows = placed.collect()
+    check(*zip(*[(r["sequence_id"], r["offset"], r["length"]) for r in rows]), 64)

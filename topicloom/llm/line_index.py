@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.llm.exchange import row_id
 from topicloom.llm.textblocks import SPACES, mix
 from topicloom.session import materialize, read_table, ship_package
 
@@ -94,14 +95,14 @@ def _build_shard(keys: pd.DataFrame) -> pd.DataFrame:
 def _probe(lines: pa.Table, index: pa.Table) -> pa.Table:
     """Rows of ``lines`` whose line is indexed and kept by another document."""
     if not index.num_rows or not lines.num_rows:
-        return lines.slice(0, 0).select(["doc", "place"])
+        return lines.slice(0, 0).select(["doc", "row", "place"])
     row = index.slice(0, 1).to_pylist()[0]
     read = lambda name, kind: np.frombuffer(row[name], kind)
     at = PerfectHash.from_bytes(row["sizes"], row["bits"]).find(
         lines["line"].to_numpy().view(np.uint64))
     known = (at >= 0) & (read("fingerprints", np.int32)[at] == lines["mark"].to_numpy())
     drop = known & (read("keepers", np.int64)[at] != lines["doc"].to_numpy())
-    return lines.filter(pa.array(drop)).select(["doc", "place"])
+    return lines.filter(pa.array(drop)).select(["doc", "row", "place"])
 
 
 def _is_set(words: str, i: Column) -> Column:
@@ -111,27 +112,29 @@ def _is_set(words: str, i: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                        min_docs: int = 5, min_chars: int = 40) -> DataFrame:
+                        min_docs: int = 5, min_chars: int = 40, total: str = "n_lines",
+                        dropped: str = "n_dropped") -> DataFrame:
     """Remove lines found in at least ``min_docs`` documents, but for one copy.
 
     Lines are equal when they match after stripping white space at both ends
     and lower-casing A-Z; shorter ones than ``min_chars`` code points always
     stay. The document with the largest ``key`` keeps all its copies. Returns
-    the input's rows with ``text`` rewritten and two added columns, ``n_lines``
-    (before) and ``n_dropped``. Null text has one empty line and stays null; a
+    the input's rows with ``text`` rewritten and two added columns, ``total``
+    (lines before) and ``dropped``. Null text has one empty line and stays null; a
     null ``key`` neither counts as a document nor loses lines; rows that repeat
-    a key count as one document. ``key`` must be an integer column. Columns
-    that already bear the added names are replaced.
+    a key count as one document, but each loses only lines of its own text.
+    ``key`` must be an integer column. Columns that already bear the added
+    names are replaced, all others stay.
     """
     spark = docs.sparkSession
     ship_package(spark)
     parts = F.split(F.col(text), "\n", -1)
     norm = F.translate(F.btrim("raw", F.lit(SPACES.decode())), _UPPER, _LOWER)
     lines = materialize(
-        docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"),
+        docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), row_id(key, text).alias("row"),
                                                   F.posexplode(parts).alias("place", "raw"))
-        .select("doc", "place", norm.alias("norm")).where(F.length("norm") >= min_chars)
-        .select("doc", "place", F.xxhash64("norm").alias("line"), F.hash("norm").alias("mark")))
+        .select("doc", "row", "place", norm.alias("norm")).where(F.length("norm") >= min_chars)
+        .select("doc", "row", "place", F.xxhash64("norm").alias("line"), F.hash("norm").alias("mark")))
 
     frequent = materialize(
         lines.groupBy("line", "mark").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("keeper"))
@@ -150,24 +153,25 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     copied = (index.join(copies, "shard")
               .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))))
     drops = (routed.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-             .applyInArrow(_probe, "doc long, place int")
-             .distinct().groupBy("doc", F.expr("place div 64").alias("word"))
+             .applyInArrow(_probe, "doc long, row long, place int")
+             .distinct().groupBy("doc", "row", F.expr("place div 64").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("bits"), F.count("*").alias("n"))
-             .groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("__words"),
+             .groupBy("doc", "row").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("__words"),
                                  F.sum("n").alias("__n")))
     # A bit per line, so that dropping takes one look per line.
-    drops = materialize(drops.select("doc", "__n", F.transform(
+    drops = materialize(drops.select(F.col("doc").alias("__doc"), F.col("row").alias("__row"), "__n", F.transform(
         F.sequence(F.lit(0), F.array_max(F.map_keys("__words"))),
         lambda w: F.coalesce(F.element_at("__words", w), F.lit(0).cast("long"))).alias("__drop")))
 
-    out = docs.drop("n_lines", "n_dropped")
-    out = out.join(drops.hint("shuffle_hash"), out[key] == drops["doc"], "left").drop("doc")
+    out = docs.drop(total, dropped)
+    same = (F.col(key) == F.col("__doc")) & (row_id(key, text) == F.col("__row"))
+    out = out.join(drops.hint("shuffle_hash"), same, "left")
     left = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda x, i: ~_is_set("__drop", i)), "\n")
-    return (out.withColumn("n_lines", F.when(F.col(text).isNull(), 1)
+    return (out.withColumn(total, F.when(F.col(text).isNull(), 1)
                            .otherwise(F.size(F.split(F.col(text), "\n", -1))).cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.when(F.col(text).isNotNull(), F.col("__n")), F.lit(0).cast("long")))
-            .withColumn(text, F.when(F.col("n_dropped") > 0, left).otherwise(F.col(text)))
-            .drop("__drop", "__n"))
+            .withColumn(dropped, F.coalesce(F.when(F.col(text).isNotNull(), F.col("__n")), F.lit(0).cast("long")))
+            .withColumn(text, F.when(F.col(dropped) > 0, left).otherwise(F.col(text)))
+            .drop("__doc", "__row", "__drop", "__n"))
 
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

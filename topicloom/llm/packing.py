@@ -107,9 +107,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Every sequence is filled from offset 0 without gaps. Sequence ids are
     unique but not consecutive. The input must be a stored table, since rows
     are grouped by a seeded draw that must come out alike when repeated. Null
-    keys and repeated rows are pieces like any other.
+    keys and repeated rows are pieces like any other. A placement that the rows
+    already have is replaced.
     """
     ship_package(pieces.sparkSession)
+    pieces = pieces.drop("sequence_id", "offset")
     whole = pieces.where(F.col("length") == capacity)
     parts = pieces.where(F.col("length") < capacity)
     groups = max(1, -(-parts.count() // GROUP_PIECES))

@@ -236,15 +236,16 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
     return model
 
 
-def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Classifier, score: str = "score", toxic: str = "toxic") -> DataFrame:
     """Add ``score`` (0 to 1) and ``toxic`` (score at or above the language's threshold).
 
     Whole texts are scored; null and empty ones get the score of a text without
-    words. Languages without a threshold use the shared one. Existing columns with the
-    added names are replaced.
+    words. Languages without a threshold use the shared one. Repeated rows are scored
+    alike and all stay. ``score`` and ``toxic`` name the added columns; existing ones
+    with these names are replaced.
     """
     ship_package(docs.sparkSession)
-    docs = docs.drop("score", "toxic")
+    docs = docs.drop(score, toxic)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,9 +255,9 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
             cut = [cuts.get(x or "", cuts.get(None, 0.5)) for x in block.batch["lang"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*block.batch.columns, pa.array(scores), pa.array(scores >= np.array(cut))],
-                [*block.batch.schema.names, "score", "toxic"])
+                [*block.batch.schema.names, score, toxic])
 
-    schema = docs.limit(0).withColumns({"score": F.lit(0.0), "toxic": F.lit(False)}).schema
+    schema = docs.limit(0).withColumns({score: F.lit(0.0), toxic: F.lit(False)}).schema
     return docs.mapInArrow(run, schema)
 
 
