@@ -73,8 +73,17 @@ def fit_vocabulary(terms: DataFrame, n_docs: int, min_df: int = 2,
     ``idx`` is the position of the term in alphabetical order and
     ``idf = ln((1 + n) / (1 + df)) + 1``.
     """
-    stats = terms.groupBy("term").agg(F.count("*").alias("df"),
-                                      F.sum("tf").alias("total"))
+    return select_terms(term_stats(terms), n_docs, min_df, max_features)
+
+
+def term_stats(terms: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Documents (``df``) and occurrences (``total``) of every term, in each group of ``by``."""
+    return terms.groupBy("term", *(by or [])).agg(F.count("*").alias("df"), F.sum("tf").alias("total"))
+
+
+def select_terms(stats: DataFrame, n_docs: int, min_df: int = 2,
+                 max_features: int | None = 50000) -> DataFrame:
+    """The vocabulary that ``fit_vocabulary`` describes, from counts per term."""
     kept = stats.filter(F.col("df") >= min_df)
     if max_features is not None:
         kept = kept.orderBy(F.desc("total"), F.col("term")).limit(max_features)

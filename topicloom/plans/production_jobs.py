@@ -79,21 +79,23 @@ def split_corpus(spark: SparkSession, data_dir: str, cap: int | None = 20000, se
 
 def fit_calibrated_svm(rows: DataFrame, classes: list, n_features: int, lam: float,
                        lr: float, epochs: int, beta1: float,
-                       trainer: GradientTrainer | None = None) -> LinearModel:
+                       trainer: GradientTrainer | None = None, balanced: bool = False) -> LinearModel:
     """One-vs-rest L2 hinge SVM by Adam, then per-class Platt scaling fitted
     on the training margins (balanced logistic, lr 0.1, 100 epochs).
 
-    ``trainer`` may hold the rows already; the caller releases it."""
+    ``trainer`` may hold the rows already; the caller releases it. ``balanced``
+    gives the SVM the weights that its calibration always has."""
     K = len(classes)
-    tr = trainer or GradientTrainer.from_frame(rows, "sparse", n_features)
-    W, b, _ = tr.fit(Objective("hinge", K, reg=lam), Solver("adam", lr, epochs, beta1=beta1))
-    if trainer is None:
-        tr.release()
-    m = linear_scores(rows, W, b, "margin", out_col="x").select("x", "y")
     counts = np.zeros(K)
     for r in rows.groupBy("y").count().collect():
         counts[r["y"]] = r["count"]
     wpos, wneg = balanced_ovr_weights(counts)
+    tr = trainer or GradientTrainer.from_frame(rows, "sparse", n_features)
+    hinge = Objective("hinge", K, reg=lam, wpos=wpos, wneg=wneg) if balanced else Objective("hinge", K, reg=lam)
+    W, b, _ = tr.fit(hinge, Solver("adam", lr, epochs, beta1=beta1))
+    if trainer is None:
+        tr.release()
+    m = linear_scores(rows, W, b, "margin", out_col="x").select("x", "y")
     pt = GradientTrainer.from_frame(m, "dense", K)
     A, B, _ = pt.fit(Objective("logistic", K, reg=1.0, wpos=wpos, wneg=wneg, diagonal=True),
                      Solver("adam", 0.1, 100))
