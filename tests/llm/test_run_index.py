@@ -2,6 +2,7 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 
 from topicloom.llm import run_index
 from topicloom.llm.run_index import drop_earlier_strings, match_lengths, suffix_array
@@ -84,3 +85,15 @@ def test_passage_in_many_contexts_spreads_over_bounded_units(spark, monkeypatch,
            for r in drop_earlier_strings(df).collect()}
     assert got == brute(rows)
     assert max(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) < 60_000
+
+
+def test_segments_that_share_only_their_anchor_are_not_indexed():
+    rng = random.Random(8)
+    own = lambda: "".join(rng.choices("abcdefgh ", k=120))
+    common = "a phrase found everywhere"
+    texts = [own() + common + own() for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "row": list(range(300)), "order": list(range(300))})
+    asked = pa.Table.from_batches(run_index._ask(1)([batch]))
+    anchors = run_index.joined(asked["anchors"], np.uint64)
+    assert len(np.unique(anchors)) < len(anchors)
+    assert run_index._settle(1, 1000)(asked).num_rows == 0

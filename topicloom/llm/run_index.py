@@ -3,7 +3,9 @@
 *Segments.* Every window of 100 bytes has an anchor: the 20 bytes in it with the
 smallest hash. Equal windows have equal anchors, so only segments (neighbouring
 windows with one anchor) whose anchor occurs elsewhere need comparing. Segments
-that repeat an earlier one byte for byte are settled by their hash.
+that repeat an earlier one byte for byte are settled by their hash. Equal windows
+also agree on the 40 bytes before their anchor or on the 40 after it, so segments
+that share only the anchor itself are left out.
 
 *Index.* The few others, which differ somewhere around a shared anchor, meet in
 units by anchor. Each unit builds the Burrows-Wheeler transform of its segments
@@ -35,6 +37,7 @@ from topicloom.llm.textblocks import Block, _byte_values, blocks, mix, span_hash
 from topicloom.session import read_table, ship_package
 
 SPAN, ANCHOR = 100, 20
+SIDE = (SPAN - ANCHOR) // 2
 UNIT_BYTES = 1 << 20
 COMPARED = 1 << 15
 VARIANTS = 1000
@@ -48,6 +51,7 @@ class Segments:
     doc: np.ndarray
     first: np.ndarray
     last: np.ndarray
+    place: np.ndarray
     anchor: np.ndarray
     content: np.ndarray
 
@@ -56,7 +60,7 @@ def segments(block: Block) -> Segments:
     values, n = _byte_values(False)[block.data], len(block.data)
     none = np.zeros(0, np.int64)
     if n < SPAN:
-        return Segments(none, none, none, none.view(np.uint64), none.view(np.uint64))
+        return Segments(none, none, none, none, none.view(np.uint64), none.view(np.uint64))
     at = np.arange(n - ANCHOR + 1)
     grams = span_hashes(values, at, at + ANCHOR)
     # Hash above, place below: the leftmost of equal anchors wins.
@@ -74,28 +78,52 @@ def segments(block: Block) -> Segments:
     new[1:] = (place[1:] != place[:-1]) | (doc[valid[1:]] != doc[valid[:-1]])
     heads = np.flatnonzero(new)
     first, last = valid[heads], valid[np.append(heads[1:], len(valid)) - 1] if len(valid) else none
-    return Segments(doc[first], first, last, grams[place[heads]], span_hashes(values, first, last + SPAN))
+    return Segments(doc[first], first, last, place[heads], grams[place[heads]], span_hashes(values, first, last + SPAN))
+
+
+def sides(block: Block, found: Segments) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of each anchor with the bytes before it and with those after it.
+
+    Zero where no window of the segment reaches so far. Two segments hold an equal
+    window only if they agree on one of the two.
+    """
+    values, place = _byte_values(False)[block.data], found.place
+    out = []
+    for reached, start, end in ((found.first <= place - SIDE, place - SIDE, place + ANCHOR),
+                                (found.last + SPAN >= place + ANCHOR + SIDE, place, place + ANCHOR + SIDE)):
+        hashes = np.zeros(len(place), np.uint32)
+        hashes[reached] = np.maximum(span_hashes(values, start[reached], end[reached]).astype(np.uint32), 1)
+        out.append(hashes)
+    return out[0], out[1]
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start of every suffix in sorted order, by doubling the sorted length."""
-    n, length = len(text), 8
+    """Start of every suffix in sorted order, by doubling the sorted length.
+
+    Each round sorts only the suffixes that still equal a neighbour so far.
+    """
+    n, length = len(text), 7
     key = np.zeros(n, np.uint64)
+    # Nine bits for a byte: the end of the text sorts before a zero byte.
     for i in range(min(length, n)):
-        key[:n - i] |= text[i:].astype(np.uint64) << np.uint64(56 - 8 * i)
-    # A suffix shorter than eight bytes sorts before those that go on with zeros.
-    short = np.arange(n) > n - length
-    order = np.lexsort((np.where(short, -np.arange(n), 0), key))
-    changed = np.ones(n, bool)
-    changed[1:] = (key[order[1:]] != key[order[:-1]]) | short[order[1:]] | short[order[:-1]]
-    rank = np.empty(n, np.int64)
-    rank[order] = np.cumsum(changed)
-    while rank.max(initial=0) < n:
-        key = rank.astype(np.uint64) << np.uint64(32)
-        key[:max(n - length, 0)] |= rank[length:].astype(np.uint64)
-        order = np.argsort(key)
-        changed[1:] = key[order[1:]] != key[order[:-1]]
-        rank[order] = np.cumsum(changed)
+        key[:n - i] |= (text[i:].astype(np.uint64) + np.uint64(1)) << np.uint64(9 * (length - 1 - i))
+    order = np.argsort(key)
+    key = key[order]
+    head = np.ones(n + 1, bool)
+    head[1:-1] = key[1:] != key[:-1]
+    # A suffix ranks by the first place of its group, which later rounds leave as it is.
+    rank = np.zeros(n + length, np.uint64)
+    rank[order] = np.maximum.accumulate(np.where(head[:-1], np.arange(n), 0)) + 1
+    open_at = np.flatnonzero(~(head[:-1] & head[1:]))
+    while len(open_at):
+        some = order[open_at]
+        key = rank[some] << np.uint64(32) | rank[np.minimum(some + length, n)]
+        by = np.argsort(key)
+        some, key = some[by], key[by]
+        order[open_at] = some
+        new = np.append(True, key[1:] != key[:-1])
+        rank[some] = np.maximum.accumulate(np.where(new, open_at, 0)) + 1
+        open_at = open_at[~(new & np.append(new[1:], True))]
         length *= 2
     return order
 
@@ -150,7 +178,7 @@ def later_windows(texts: list[bytes]) -> np.ndarray:
     return np.sort(order[first[np.cumsum(np.append(False, group[1:] != group[:-1]))] != order])
 
 
-_ASKED = ("rows", "order", "places", "anchors", "contents")
+_ASKED = ("rows", "order", "places", "anchors", "contents", "before", "after")
 
 
 def _ask(buckets: int):
@@ -158,6 +186,7 @@ def _ask(buckets: int):
         """Send every segment's anchor and content hash to the anchor's bucket."""
         for block in blocks(batches):
             found = segments(block)
+            before, after = sides(block, found)
             nth = np.arange(len(found.doc)) - np.searchsorted(found.doc, found.doc)
             rows, order = (block.batch[c].to_numpy()[found.doc] for c in ("row", "order"))
             # Of equal segments in the block only the earliest is sent.
@@ -173,13 +202,23 @@ def _ask(buckets: int):
                 for b in np.flatnonzero(np.diff(bounds)):
                     part = np.sort(own[bounds[b]:bounds[b + 1]])
                     out.append((b, known, rows[part].tobytes(), order[part].tobytes(), nth[part].astype(np.int32).tobytes(),
-                                found.anchor[part].tobytes(), found.content[part].tobytes()))
-            kinds = [pa.int32(), pa.bool_()] + [pa.binary()] * 5
+                                *(x[part].tobytes() for x in (found.anchor, found.content, before, after))))
+            kinds = [pa.int32(), pa.bool_()] + [pa.binary()] * len(_ASKED)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], k) for i, k in enumerate(kinds)],
                                              ["bucket", "known", *_ASKED])
     return run
 
 
+def _shared(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Which segments have the anchor and the bytes on one side of it in common with another."""
+    by = np.lexsort((side, anchor))
+    same = np.zeros(len(by) + 1, bool)
+    same[1:-1] = (anchor[by[1:]] == anchor[by[:-1]]) & (side[by[1:]] == side[by[:-1]])
+    out = np.zeros(len(by), bool)
+    out[by] = same[1:] | same[:-1]
+    return out & (side > 0)
+
+
 def _settle(parts: int, most: int):
     def run(bucket: pa.Table) -> pa.Table:
         """Four times the number of each segment that repeats an earlier one.
@@ -195,9 +234,12 @@ def _settle(parts: int, most: int):
         anchor, content = anchor[by], content[by]
         same_anchor = np.append(False, anchor[1:] == anchor[:-1]) if len(by) else np.zeros(0, bool)
         later = same_anchor & np.append(False, content[1:] == content[:-1])[:len(by)]
+        distinct = by[~later]
+        compare = np.zeros(len(by), bool)
+        compare[~later] = np.logical_or(*(_shared(anchor[~later], joined(asked[c], "u4")[distinct])
+                                          for c in ("before", "after")))
         group = np.cumsum(~same_anchor)
-        variants = np.bincount(group, weights=~later, minlength=1)[group]
-        compare = (variants > 1) & ~later
+        variants = np.bincount(group, weights=compare, minlength=1)[group]
         how = np.where(variants > most, 2, 1)[compare]
         return packed_answer(
             np.concatenate([rows[by[later]], rows[by[compare]], joined(known["rows"], "i8")]),
