@@ -1,7 +1,8 @@
-"""TF-IDF features of texts made up for the tests."""
+"""TF-IDF and word-vector features of texts made up for the tests."""
 
 import pytest
 
+from topicloom.operators import embeddings as emb
 from topicloom.operators import features as ft
 
 TEXTS = ["goal goal match", "goal match a far", "", "far away far away", None]
@@ -35,3 +36,20 @@ def test_vectors_need_no_shuffle_and_equal_joined_ones(spark, monkeypatch):
     for r in f.rows(docs, ["id"]).collect():
         assert found[r["id"]][0] == r["idx"] and found[r["id"]][1] == pytest.approx(r["val"])
     assert entries == pytest.approx({(r["id"], r["idx"], r["term"]): r["value"] for r in f.long(docs, ["id"]).collect()})
+
+
+def test_embeddings_need_no_shuffle_and_equal_joined_ones(spark, monkeypatch):
+    docs = _docs(spark)
+    vectors = spark.createDataFrame([("goal", [1.0, 2.0]), ("far", [0.5, -1.0]), ("a", [4.0, 4.0])],
+                                    "word string, vector array<float>")
+    f = ft.TfidfFeaturizer.fit(docs, ["id"], ft.TfidfSettings((1, 1), 2))
+    jobs = (lambda: emb.mean_embedding(docs, ["id"], vectors, 2), lambda: emb.weighted_embedding(docs, ["id"], vectors, f, 2),
+            lambda: emb.project_embedding(docs, ["id"], vectors, f, 2))
+    found = [job() for job in jobs]
+    assert [_shuffles(df) for df in found] == [0, 0, 0]
+    found = [{r["id"]: r for r in df.collect()} for df in found]
+    monkeypatch.setattr(emb, "MATRIX_MAX", 0)
+    for job, rows in zip(jobs, found):
+        for r in job().collect():
+            assert rows[r["id"]]["embedding"] == pytest.approx(r["embedding"])
+            assert rows[r["id"]][1] == pytest.approx(r[1])
