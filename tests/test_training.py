@@ -1,9 +1,11 @@
-"""Softmax training and AUC do not depend on how rows are partitioned."""
+"""Training and AUC do not depend on how rows are partitioned; steps leave nothing behind."""
+
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from topicloom.operators.linear import fit_multinomial
+from topicloom.operators.linear import GradientTrainer, Objective, Solver, fit_multinomial
 from topicloom.operators.metrics import roc_auc
 
 
@@ -40,3 +42,23 @@ def test_auc_of_many_distinct_scores(spark):
         assert abs(roc_auc(df).first()["auc"] - want) < 1e-9
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_steps_of_large_models_leave_no_weights_on_the_driver(spark):
+    rng = np.random.default_rng(5)
+    n, d = 60, 11_000
+    x = np.zeros((n, d))
+    x[np.arange(n), rng.integers(0, 50, n)] = rng.random(n)
+    y = np.arange(n) % 2
+    rows = [([int(np.flatnonzero(v)[0])], [float(v.sum())], int(k)) for v, k in zip(x, y)]
+    df = spark.createDataFrame(rows, "idx array<int>, val array<double>, y int").repartition(7)
+    trainer = GradientTrainer.from_frame(df, "sparse", d)
+    kept = len(os.listdir(spark.sparkContext._temp_dir))
+    W, b, _ = trainer.fit(Objective("logistic", 2, reg=1.0), Solver("gd", 0.5, 3))
+    trainer.release()
+    assert len(os.listdir(spark.sparkContext._temp_dir)) == kept
+    want, bias = np.zeros((2, d)), np.zeros(2)
+    for _ in range(3):
+        r = 1 / (1 + np.exp(-(x @ want.T + bias))) - np.eye(2)[y]
+        want, bias = want - 0.5 * (r.T @ x + want) / n, bias - 0.5 * r.mean(0)
+    assert np.abs(W - want).max() < 1e-8 and np.abs(b - bias).max() < 1e-8
