@@ -121,3 +121,22 @@ def test_approximate_recall_in_a_large_class(spark, tmp_path):
         got.setdefault(r["sample_id"], set()).add(r["neighbor_id"])
     hits = [len(got[i] & set(np.argsort(((x - x[i]) ** 2).sum(axis=1))[1:6])) for i in range(200)]
     assert np.mean(hits) / 5 >= 0.9
+
+
+def test_largest_cells_match_a_full_sort():
+    from topicloom.operators.neighbors import _largest_cells
+    rng = np.random.default_rng(5)
+    for n, k, values in ((7, 5, 3), (700, 5, 4), (4000, 3, 10**9), (640, 2, 1)):
+        S = rng.integers(0, values, (20, n)) / values
+        S[0, 3:] = -np.inf
+        want = np.argsort(-S, axis=1, kind="stable")[:, :k]
+        row, col, value = _largest_cells(S, k)
+        assert (row == np.repeat(np.arange(20), k)).all() and (col.reshape(20, k) == want).all()
+        assert (value == S[row, col]).all()
+
+
+def test_rows_are_copied_to_few_blocks():
+    from topicloom.operators.neighbors import BLOCKS, LARGEST_BLOCK, _n_blocks
+    assert [_n_blocks(n, 2000) for n in (0, 2000, 2001)] == [1, 1, 2]
+    assert _n_blocks(LARGEST_BLOCK * BLOCKS, 2000) == BLOCKS
+    assert _n_blocks(LARGEST_BLOCK * BLOCKS * 2, 2000) == BLOCKS * 2
