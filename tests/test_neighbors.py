@@ -140,3 +140,14 @@ def test_rows_are_copied_to_few_blocks():
     assert [_n_blocks(n, 2000) for n in (0, 2000, 2001)] == [1, 1, 2]
     assert _n_blocks(LARGEST_BLOCK * BLOCKS, 2000) == BLOCKS
     assert _n_blocks(LARGEST_BLOCK * BLOCKS * 2, 2000) == BLOCKS * 2
+
+
+def test_dense_neighbours_over_several_blocks(spark):
+    from topicloom.operators.neighbors import dense_knn_within_class
+    x = np.random.default_rng(6).normal(size=(900, 4)).round(1)
+    df = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(x)], "sample_id long, label int, x array<double>")
+    d = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    np.fill_diagonal(d, np.inf)
+    want = np.argsort(d, axis=1, kind="stable")[:, :3]
+    got = dense_knn_within_class(df, 3, block_rows=300).orderBy("sample_id", "rank").collect()
+    assert [r["neighbor_id"] for r in got] == want.ravel().tolist()
