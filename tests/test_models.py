@@ -215,3 +215,20 @@ def test_recorded_loss_is_the_plain_mean(spark, tiny):
     loss = -np.log(z[np.arange(len(y)), y] / z.sum(axis=1) + 1e-15).mean() + (W ** 2).sum() / 2 / len(y)
     first, last = model_jobs.training_loss_history(spark, tiny, epochs=10).collect()
     assert abs(first["loss"] - loss) < 1e-9 and last["loss"] < first["loss"]
+
+
+def test_nb_statistics_send_no_rows_to_the_driver(spark, monkeypatch):
+    from topicloom.operators.bayes import nb_statistics
+    rows = spark.createDataFrame([(i % 2, [0, i % 5 + 1], [1.0, 0.5]) for i in range(40)],
+                                 "y int, idx array<int>, val array<double>").repartition(6)
+    want = np.zeros((3, 7))
+    for i in range(40):
+        want[i % 2, [0, i % 5 + 1]] += (1.0, 0.5)
+    monkeypatch.delattr(type(rows), "collect")
+    S, counts = nb_statistics(rows, 3, 7)
+    assert np.allclose(S, want) and counts.tolist() == [20, 20, 0]
+    dense = rows.selectExpr("y", "array(val[0], 0D, val[1]) AS x")
+    S, counts = nb_statistics(dense, 2, 3, kind="dense")
+    assert np.allclose(S, [[20, 0, 10]] * 2) and counts.tolist() == [20, 20]
+    S, counts = nb_statistics(rows.where("y > 5"), 2, 7)
+    assert not S.any() and not counts.any()
