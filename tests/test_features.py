@@ -4,6 +4,7 @@ import pytest
 
 from topicloom.operators import embeddings as emb
 from topicloom.operators import features as ft
+from topicloom.plans import feature_jobs
 
 TEXTS = ["goal goal match", "goal match a far", "", "far away far away", None]
 
@@ -67,3 +68,17 @@ def test_embeddings_need_no_shuffle_and_equal_joined_ones(spark, monkeypatch):
         for r in job().collect():
             assert rows[r["id"]]["embedding"] == pytest.approx(r["embedding"])
             assert rows[r["id"]][1] == pytest.approx(r[1])
+
+
+def test_embedding_jobs_store_texts_without_their_raw_form(spark, monkeypatch):
+    docs = _docs(spark).selectExpr("'feed' AS source", "id AS record_id", "'Sport' AS category",
+                                   "upper(cleaned_text) AS text_raw", "cleaned_text")
+    vectors = spark.createDataFrame([("goal", [1.0, 2.0])], "word string, vector array<float>")
+    stored = []
+    monkeypatch.setattr(feature_jobs, "cleaned_corpus", lambda *_: docs)
+    monkeypatch.setattr(feature_jobs, "read_table", lambda *_: vectors)
+    monkeypatch.setattr(feature_jobs, "materialize", lambda df: stored.append(df.columns) or df)
+    monkeypatch.setattr(feature_jobs, "WORD_DIM", 2)
+    for job in (feature_jobs.project_embedding,):
+        assert job(spark, "").count() == len(TEXTS)
+    assert stored == [["source", "record_id", "cleaned_text"]]
