@@ -79,6 +79,6 @@ def test_embedding_jobs_store_texts_without_their_raw_form(spark, monkeypatch):
     monkeypatch.setattr(feature_jobs, "read_table", lambda *_: vectors)
     monkeypatch.setattr(feature_jobs, "materialize", lambda df: stored.append(df.columns) or df)
     monkeypatch.setattr(feature_jobs, "WORD_DIM", 2)
-    for job in (feature_jobs.project_embedding,):
+    for job in (feature_jobs.weighted_embedding, feature_jobs.project_embedding):
         assert job(spark, "").count() == len(TEXTS)
-    assert stored == [["source", "record_id", "cleaned_text"]]
+    assert stored == [["source", "record_id", "cleaned_text"]] * 2
