@@ -4,7 +4,10 @@ import pickle
 
 import numpy as np
 
+from topicloom.operators.linear import GradientTrainer
 from topicloom.operators.vectors import Block, build_blocks, margins
+from topicloom.plans import cascade_jobs, model_jobs
+from topicloom.session import materialize
 
 
 def test_blocks_that_do_not_fit_in_memory_are_kept_on_disk(spark):
@@ -34,3 +37,22 @@ def test_products_of_sparse_blocks_equal_dense_ones_and_blocks_stay_small(spark)
     exact = Block.from_sparse([r[0] for r in rows], [r[1] for r in rows])
     assert np.abs(margins(exact, W, b) - (x @ W.T + b)).max() < 1e-12
     assert len(pickle.dumps(block)) < 18 * np.count_nonzero(x) + 10_000
+
+
+def test_hybrid_cascade_stores_and_shuffles_no_embeddings(spark, monkeypatch):
+    # made-up texts: the word tells the class, 'plain' is in all of them
+    rows = [("feed", i, ("A", "B", "C")[min(i % 6, 4) // 2], f"word{min(i % 6, 4) // 2} plain") for i in range(60)]
+    docs = spark.createDataFrame(rows, "source string, record_id long, category string, cleaned_text string")
+    vectors = spark.createDataFrame([(f"word{k}", [float(k == j) for j in range(3)]) for k in range(3)],
+                                    "word string, vector array<float>")
+    stored, trained = [], []
+    keep = lambda df: stored.append(df.columns) or materialize(df)
+    build = GradientTrainer.from_frame
+    monkeypatch.setattr(model_jobs, "cleaned_corpus", lambda *_: docs)
+    monkeypatch.setattr(cascade_jobs, "read_table", lambda *_: vectors)
+    monkeypatch.setattr(cascade_jobs, "materialize", keep)
+    monkeypatch.setattr(GradientTrainer, "from_frame", lambda df, *a: trained.append(df) or build(df, *a))
+    found = cascade_jobs.hybrid_cascade(spark, "", threshold=20).orderBy("stage").collect()
+    assert [(r["target"], r["class_rows"], r["feature"], r["accuracy"]) for r in found] == [
+        ("A", 20, "embedding", 1.0), ("B", 20, "embedding", 1.0)]
+    assert not stored and "Exchange" not in trained[0]._jdf.queryExecution().executedPlan().toString()
